@@ -11,10 +11,16 @@ _TRAILING_WS = r"[\t\n\x0B\f\r ]+$"
 _LETTERS = r"\p{L}+"
 _ASTRAL = r"[^\x{10000}-\x{10FFFF}]"
 
-# Posts with a row id, then one row per sentence with its UTF-16 length and
-# class, then per-post scores and label. Later queries select from SCORED.
-SCORED_POSTS_CTE = f"""
-p AS (SELECT *, row_number() OVER () AS rid FROM posts),
+
+def scored_cte(source: str) -> str:
+    """CTEs scoring the ``text`` of every row of ``source``.
+
+    ``p`` is the source with a row id, ``sentences`` one row per sentence with
+    its UTF-16 length and class, ``scored`` the source rows with main_class,
+    average, weighted and label.
+    """
+    return f"""
+p AS (SELECT *, row_number() OVER () AS rid FROM ({source})),
 sl AS (SELECT rid, regexp_extract_all(text, '{_SENTENCE}') AS parts FROM p WHERE text IS NOT NULL),
 s1 AS (SELECT rid, unnest(parts) AS raw, generate_subscripts(parts, 1) AS pos FROM sl),
 s2 AS (SELECT rid, pos, regexp_replace(raw, '{_TRAILING_WS}', '') AS sentence FROM s1),
@@ -45,6 +51,9 @@ scored AS (SELECT p.*, coalesce(pp.main_class, -1) AS main_class,
            FROM p LEFT JOIN per_post pp ON pp.rid = p.rid)
 """
 
+
+SCORED_POSTS_CTE = scored_cte("SELECT * FROM posts")
+
 _HAS_HAPPY = f"list_contains(regexp_extract_all(lower(text), '{_LETTERS}'), 'happy')"
 
 POST_SENTIMENT_SCORES_SQL = f"""
