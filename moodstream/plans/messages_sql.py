@@ -11,13 +11,3 @@ MESSAGES_VS_LEXICON_SQL = f"""
 WITH {scored_cte("SELECT topic, decode(key) AS text, decode(value) AS published FROM messages")}
 SELECT topic, published, label AS rescored, count(*) AS records FROM scored GROUP BY topic, published, label
 """
-
-SENTIMENT_DASHBOARD_COUNTS_SQL = """
-SELECT topic, decode(value) AS label, count(*) AS messages FROM messages GROUP BY topic, decode(value)
-"""
-
-SENTIMENT_DASHBOARD_HOURLY_SQL = """
-SELECT topic, decode(value) AS label, date_trunc('hour', timestamp AT TIME ZONE 'UTC') AS window_start,
-       count(*) AS messages
-FROM messages GROUP BY ALL
-"""

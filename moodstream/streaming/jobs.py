@@ -174,14 +174,20 @@ def partition_progress(records: DataFrame) -> DataFrame:
                  F.max("offset").alias("max_offset"), F.max("timestamp").alias("max_timestamp")))
 
 
-def user_session_counts(posts_stream: DataFrame, lexicon: Lexicon, gap: str = "30 minutes") -> DataFrame:
-    """Activity sessions per author: posts closer than ``gap`` share a session.
-
-    Spark merges sessions inside each input partition before the shuffle, so
-    a prolific author's posts reach the final merge as a few partial sessions.
+def user_session_counts(posts_stream: DataFrame, lexicon: Lexicon, gap_seconds: int = 30 * 60) -> DataFrame:
+    """Activity sessions per author: posts less than ``gap_seconds`` apart share a session.
+
+    Spark joins two posts' sessions when one's window end reaches the other's
+    start, so a gap of exactly ``gap_seconds`` would merge; the windows are
+    made one microsecond (the timestamp precision) shorter and the session end
+    is the last post plus the full gap. Spark merges sessions inside each input
+    partition before the shuffle, so a prolific author's posts reach the final
+    merge as a few partial sessions.
     """
+    gap_us = gap_seconds * 1_000_000
     labelled = scoring.label_only(posts_stream.select("user_id", "created_at", "text"), lexicon)
-    return (labelled.groupBy("user_id", F.session_window("created_at", gap).alias("s"))
+    return (labelled.groupBy("user_id", F.session_window("created_at", f"{gap_us - 1} microseconds").alias("s"))
             .agg(F.count("*").alias("posts"), F.count_if(F.col("label") == NEGATIVE).alias("negative"))
-            .select("user_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
+            .select("user_id", F.col("s.start").alias("session_start"),
+                    (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
                     "posts", "negative"))
