@@ -25,17 +25,21 @@ def confusion(df: DataFrame, truth: str = "truth", prediction: str = "prediction
 
 
 def per_class(conf: DataFrame, group: list[str] | None = None) -> DataFrame:
-    """Per (group..., true class): support, predicted, tp, precision, recall, f1."""
+    """Per (group..., true class): support, predicted, tp, precision, recall, f1.
+
+    Each confusion cell counts once for its true class and once for its
+    predicted class; one grouping then gives all three counts, with null group
+    values kept as their own group.
+    """
     g = list(group or [])
-    support = conf.groupBy(*g, "truth").agg(F.sum("rows").alias("support"))
-    predicted = (conf.groupBy(*g, "prediction").agg(F.sum("rows").alias("predicted"))
-                 .withColumnRenamed("prediction", "truth"))
-    tp = (conf.where(F.col("truth") == F.col("prediction"))
-          .groupBy(*g, "truth").agg(F.sum("rows").alias("tp")))
-    out = (support.join(predicted, g + ["truth"], "left").join(tp, g + ["truth"], "left")
-           .withColumn("predicted", F.coalesce("predicted", F.lit(0)).cast("bigint"))
-           .withColumn("tp", F.coalesce("tp", F.lit(0)).cast("bigint"))
-           .withColumn("support", F.col("support").cast("bigint")))
+    as_truth = conf.select(*g, F.col("truth").alias("_class"), F.col("rows").alias("support"),
+                           F.lit(0).cast("bigint").alias("predicted"),
+                           F.when(F.col("truth") == F.col("prediction"), F.col("rows")).otherwise(0).alias("tp"))
+    as_pred = conf.select(*g, F.col("prediction").alias("_class"), F.lit(0).cast("bigint").alias("support"),
+                          F.col("rows").alias("predicted"), F.lit(0).cast("bigint").alias("tp"))
+    out = (as_truth.unionByName(as_pred).groupBy(*g, "_class")
+           .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("support", "predicted", "tp")])
+           .where(F.col("support") > 0).withColumnRenamed("_class", "truth"))
     p = F.when(F.col("predicted") > 0, F.col("tp") / F.col("predicted")).otherwise(F.lit(0.0))
     r = F.col("tp") / F.col("support")
     out = out.withColumn("precision", p).withColumn("recall", r)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodstream.operators import latest
 from moodstream.plans.common import lexicon
 from moodstream.session import work_path
 from moodstream.sources.tables import read_table, stream_table
@@ -123,3 +124,10 @@ def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Author activity sessions split by 30 minutes of silence, with negative posts."""
     agg = jobs.user_session_counts(stream_table(spark, tables_dir, "posts"), lexicon(spark, tables_dir))
     return _complete(spark, "user-sessions", agg)
+
+
+def posts_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed posts merged into a table holding each post's latest version and version count."""
+    ckpt, table = _paths(spark, "posts-latest", "table")
+    latest.upsert_stream(stream_table(spark, tables_dir, "posts"), table, ckpt)
+    return latest.as_posts(latest.read_state(spark, table))

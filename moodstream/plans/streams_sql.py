@@ -106,3 +106,12 @@ SELECT topic, decode(value) AS label, date_trunc('hour', timestamp AT TIME ZONE
        count(*) AS messages
 FROM messages GROUP BY ALL
 """
+
+POSTS_LATEST_UPSERT_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY received_at DESC,
+                                        encode(text) DESC NULLS LAST, created_at DESC, user_id DESC,
+                                        encode(lang) DESC NULLS LAST) AS rn,
+                  count(DISTINCT received_at) OVER (PARTITION BY post_id) AS versions
+           FROM posts)
+SELECT post_id, created_at, received_at, user_id, lang, text, versions FROM r WHERE rn = 1
+"""

@@ -95,3 +95,15 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     if _is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+
+
+def stream_json_posts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming scan of posts landed as JSON lines (one object per line).
+
+    Timestamps are ISO-8601 strings. A malformed line becomes a row of nulls,
+    which the language filter then drops.
+    """
+    reader = spark.readStream.schema(POSTS).option("mode", "PERMISSIVE")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.json(folder)
