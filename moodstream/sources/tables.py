@@ -69,9 +69,25 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Batch scan of one table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster's task
+    slots, so text work on a table stored as one large row group still runs
+    on every core. Scans of many files are left as they are.
+
+    Round-robin partitioning sorts rows before assigning them, so a retried
+    task sends every row where the first attempt did. Filters and column
+    pruning are still pushed below it into the scan.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, balance: bool = True) -> DataFrame:
+    """Batch scan of one table with its declared schema (spread over the task slots)."""
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spread(df) if balance else df
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
