@@ -56,6 +56,16 @@ class Tuned:
         return list(self.best.stages[3].labels)
 
 
+# Training rows per partition. Tree and gradient steps run one Spark job per
+# level or iteration, so small training sets are best held in few partitions.
+ROWS_PER_PARTITION = 50_000
+
+
+def sized(df: DataFrame, rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Repartition a training set to one partition per ``rows_per_partition`` rows."""
+    return df.repartition(max(1, -(-rows // rows_per_partition)))
+
+
 def fold_column(key_col: str, num_folds: int = NUM_FOLDS) -> Column:
     return keyed_bucket(F.col(key_col), FOLD_SALT, num_folds)
 

@@ -67,7 +67,6 @@ def evaluate(model: PipelineModel, test: DataFrame) -> DataFrame:
     pred = predict_classes(model, test).select(
         F.col("sentiment").alias("truth"), F.element_at(levels, F.col("class") + 1).alias("prediction"),
         (F.abs(F.col("class") - F.col("label")) <= 1).alias("_near"))
-    pred = pred.persist()
     summary = evaluation.summary(evaluation.confusion(pred))
     # The share within one level is a scalar subquery over the same rows.
     near = pred.agg(F.avg(F.col("_near").cast("double"))).scalar()

@@ -104,3 +104,8 @@ def feature_vectors(spark: SparkSession, tables_dir: str,
 def labelled_csv(spark: SparkSession, path: str) -> DataFrame:
     """Labelled tweets read from a headered CSV export, every column as text."""
     return csv_export.read_labelled_csv(spark, path)
+
+
+def non_null_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled tweets with text present; empty and blank texts stay."""
+    return labelled_posts(spark, tables_dir).where(F.col("text").isNotNull())

@@ -91,3 +91,5 @@ SELECT tweet_id,
        END AS words
 FROM labelled_posts WHERE text IS NOT NULL
 """
+
+NON_NULL_TEXT_SQL = "SELECT * FROM labelled_posts WHERE text IS NOT NULL"

@@ -26,11 +26,11 @@ def training_split(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Dat
     """
     rows = labelled_rows(spark, tables_dir).select("tweet_id", "text", "airline_sentiment")
     split = features.split_column("tweet_id")
-    train = (rows.where(split == "train").withColumn("fold", models.fold_column("tweet_id"))
-             .persist())
+    train = rows.where(split == "train").withColumn("fold", models.fold_column("tweet_id"))
+    stats = train.agg(F.count("*").alias("n"), F.count_distinct("airline_sentiment").alias("labels")).first()
+    train = models.sized(train, stats["n"]).persist()
     test = rows.where(split == "test")
-    num_labels = train.select("airline_sentiment").distinct().count()
-    return train, test, num_labels
+    return train, test, int(stats["labels"])
 
 
 def _tuned_predictions(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -116,7 +116,6 @@ def write_report(report: DataFrame, folder: str) -> None:
 def train_compare_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tune both classifiers, compare them on the test split and write the report once."""
     metrics, _ = _compare(spark, tables_dir)
-    metrics = metrics.persist()
     write_report(report_text(metrics), work_path(spark, "classifier-report"))
     return metrics
 
@@ -125,7 +124,7 @@ def classifier_report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The comparison report as one text row, also written as one text file."""
     metrics, _ = _compare(spark, tables_dir)
     folder = work_path(spark, "classifier-report")
-    write_report(report_text(metrics.persist()), folder)
+    write_report(report_text(metrics), folder)
     return spark.read.text(folder, wholetext=True)
 
 
@@ -178,3 +177,12 @@ def sentence_classifier_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = sentence_model.train(rows.where(bucket < features.TRAIN_BUCKETS))
     test = rows.where(bucket >= features.TRAIN_BUCKETS)
     return sentence_model.evaluate(model, test)
+
+
+def prediction_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(prediction, label) index pairs of the tuned logistic regression on the test split,
+    the input of the held-out metrics."""
+    train, test, num_labels = training_split(spark, tables_dir)
+    tuned = models.tune("logistic_regression", train, num_labels)
+    train.unpersist()
+    return tuned.best.transform(test).select("prediction", "label")

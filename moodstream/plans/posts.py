@@ -280,3 +280,9 @@ def track_sentiment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     matched = match_tracks(scored, read_table(spark, tables_dir, "tracks"))
     return matched.groupBy("track_id", "topic", "label").agg(F.count("*").alias("posts")).select(
         "track_id", "topic", "label", "posts")
+
+
+def message_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The messages the stream job publishes, computed as a batch: key = text, value = label."""
+    scored = _happy_scored(spark, tables_dir)
+    return scored.select(F.col("text").alias("key"), F.col("label").alias("value"))

@@ -195,3 +195,8 @@ WHERE (t.langs IS NULL OR (q.lang IS NOT NULL AND list_contains(t.langs, q.lang)
   AND (len(t.keywords) = 0 OR len(list_intersect(t.kws, q.ws)) > 0)
 GROUP BY t.track_id, t.topic, q.label
 """
+
+MESSAGE_PROJECTION_SQL = f"""
+WITH {SCORED_POSTS_CTE}
+SELECT text AS key, label AS value FROM scored WHERE lang = 'en' AND text IS NOT NULL AND {_HAS_HAPPY}
+"""

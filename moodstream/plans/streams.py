@@ -131,3 +131,21 @@ def posts_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     ckpt, table = _paths(spark, "posts-latest", "table")
     latest.upsert_stream(stream_table(spark, tables_dir, "posts"), table, ckpt)
     return latest.as_posts(latest.read_state(spark, table))
+
+
+def post_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts read as a stream with the declared schema and landed unchanged."""
+    ckpt, out = _paths(spark, "post-stream", "posts")
+    src = stream_table(spark, tables_dir, "posts")
+    sinks.run(src.writeStream.format("parquet").option("path", out).outputMode("append"), ckpt)
+    return spark.read.parquet(out)
+
+
+def topic_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published messages read back from their topics as text records."""
+    from pyspark.sql import functions as F
+    ckpt, out = _paths(spark, "topic-source", "messages")
+    msgs = jobs.decode_messages(stream_table(spark, tables_dir, "messages")).select(
+        "topic", "partition", "offset", "timestamp", F.col("text").alias("key"), F.col("label").alias("value"))
+    sinks.run(msgs.writeStream.format("parquet").option("path", out).outputMode("append"), ckpt)
+    return spark.read.parquet(out)

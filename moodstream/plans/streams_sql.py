@@ -115,3 +115,9 @@ WITH r AS (SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY received_a
            FROM posts)
 SELECT post_id, created_at, received_at, user_id, lang, text, versions FROM r WHERE rn = 1
 """
+
+POST_STREAM_SQL = "SELECT post_id, created_at, received_at, user_id, lang, text FROM posts"
+
+TOPIC_SOURCE_SQL = """
+SELECT topic, partition, "offset", timestamp, decode(key) AS key, decode(value) AS value FROM messages
+"""

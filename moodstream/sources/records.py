@@ -73,3 +73,16 @@ def decode_post_payload(records: DataFrame) -> DataFrame:
               .when(F.col("post_id").isNull(), F.lit("id is missing or not an integer"))
               .when(F.col("created_at").isNull(), F.lit("created_at is missing or malformed")))
     return out.withColumn("reason", reason).drop("_v")
+
+
+def topic_stream(spark, bootstrap_servers: str, topics: str, max_offsets_per_trigger: int | None = None):
+    """Records of live topics through Spark's Kafka source (needs its connector).
+
+    The result has the same columns as the landed topic tables, so every job
+    over ``post_feed`` or ``messages`` runs on a live topic unchanged.
+    """
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", topics).option("startingOffsets", "earliest"))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    return reader.load().select("topic", "partition", "offset", "timestamp", "key", "value")

@@ -78,10 +78,13 @@ def spread(df: DataFrame) -> DataFrame:
     task sends every row where the first attempt did. Filters and column
     pruning are still pushed below it into the scan.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local context (remote clients) keep the scan as is.
+        return df
+    return df.repartition(slots) if partitions < slots else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, balance: bool = True) -> DataFrame:

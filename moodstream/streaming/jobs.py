@@ -185,6 +185,8 @@ def user_session_counts(posts_stream: DataFrame, lexicon: Lexicon, gap_seconds:
     merge as a few partial sessions.
     """
     gap_us = gap_seconds * 1_000_000
+    posts_stream.sparkSession.conf.set(
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     labelled = scoring.label_only(posts_stream.select("user_id", "created_at", "text"), lexicon)
     return (labelled.groupBy("user_id", F.session_window("created_at", f"{gap_us - 1} microseconds").alias("s"))
             .agg(F.count("*").alias("posts"), F.count_if(F.col("label") == NEGATIVE).alias("negative"))
