@@ -32,14 +32,16 @@ def per_class(conf: DataFrame, group: list[str] | None = None) -> DataFrame:
     values kept as their own group.
     """
     g = list(group or [])
-    as_truth = conf.select(*g, F.col("truth").alias("_class"), F.col("rows").alias("support"),
-                           F.lit(0).cast("bigint").alias("predicted"),
-                           F.when(F.col("truth") == F.col("prediction"), F.col("rows")).otherwise(0).alias("tp"))
-    as_pred = conf.select(*g, F.col("prediction").alias("_class"), F.lit(0).cast("bigint").alias("support"),
-                          F.col("rows").alias("predicted"), F.lit(0).cast("bigint").alias("tp"))
-    out = (as_truth.unionByName(as_pred).groupBy(*g, "_class")
-           .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("support", "predicted", "tp")])
-           .where(F.col("support") > 0).withColumnRenamed("_class", "truth"))
+    zero = F.lit(0).cast("bigint")
+    rows = F.col("rows").cast("bigint")
+    as_truth = F.struct(F.col("truth").alias("cls"), rows.alias("support"), zero.alias("predicted"),
+                        F.when(F.col("truth") == F.col("prediction"), rows).otherwise(zero).alias("tp"))
+    as_pred = F.struct(F.col("prediction").alias("cls"), zero.alias("support"), rows.alias("predicted"),
+                       zero.alias("tp"))
+    cells = conf.select(*g, F.explode(F.array(as_truth, as_pred)).alias("_c"))
+    out = (cells.groupBy(*g, F.col("_c.cls").alias("truth"))
+           .agg(*[F.sum(f"_c.{c}").cast("bigint").alias(c) for c in ("support", "predicted", "tp")])
+           .where(F.col("support") > 0))
     p = F.when(F.col("predicted") > 0, F.col("tp") / F.col("predicted")).otherwise(F.lit(0.0))
     r = F.col("tp") / F.col("support")
     out = out.withColumn("precision", p).withColumn("recall", r)

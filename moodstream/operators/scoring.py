@@ -67,15 +67,32 @@ def load_lexicon(lexicon_df: DataFrame, max_inline_terms: int = MAX_INLINE_TERMS
     return Lexicon(None, lexicon_df.select("term", F.col("weight").cast("int").alias("weight")))
 
 
-def _lexicon_map(terms: dict) -> Column:
+def _usable(terms: dict) -> list[tuple[str, int]]:
     # Terms that are not letter runs can never equal a word; leave them out.
-    usable = sorted((t, w) for t, w in terms.items() if t and t.isalpha())
+    return sorted((t, w) for t, w in terms.items() if t and t.isalpha())
+
+
+def _lexicon_map(terms: dict) -> Column:
+    usable = _usable(terms)
     if not usable:
         return F.create_map().cast("map<string,int>")
     return F.map_from_arrays(F.array(*[F.lit(t) for t, _ in usable]),
                              F.array(*[F.lit(w) for _, w in usable]))
 
 
+def _weight(lex_map: Column, terms: dict, w: Column) -> Column:
+    """A word's lexicon weight, 0 if unknown.
+
+    Map lookups in a literal map scan its keys, so the word is first tested
+    against the terms as an IN list, which is planned as a hash-set lookup;
+    most words are not in the lexicon and stop there.
+    """
+    known = [t for t, _ in _usable(terms)]
+    if not known:
+        return F.lit(0)
+    return F.when(w.isin(*known), F.coalesce(F.try_element_at(lex_map, w), F.lit(0))).otherwise(F.lit(0))
+
+
 def _negated(words: Column, j: Column, negators: list[str]) -> Column:
     prev = F.get(words, j - 1)
     return F.when(prev.isin(*negators), F.lit(-1)).otherwise(F.lit(1))
@@ -94,7 +111,7 @@ def sentence_array(text, lexicon: Lexicon, pattern: str = tx.SENTENCE_PATTERN,
 
     def scored(x, i):
         ws = x["words"]
-        scores = F.transform(ws, lambda w, j: F.coalesce(F.try_element_at(lex, w), F.lit(0)) * _negated(ws, j, negators))
+        scores = F.transform(ws, lambda w, j: _weight(lex, lexicon.terms, w) * _negated(ws, j, negators))
         total = F.aggregate(scores, F.lit(0), lambda acc, v: acc + v)
         return F.struct((i + 1).alias("pos"), x["sentence"].alias("sentence"),
                         tx.utf16_length(x["sentence"]).alias("n"), _clamp_class(total).alias("class"))

@@ -116,8 +116,9 @@ def top_posting_users(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
     df = posts(spark, tables_dir).select("user_id")
     per_user = df.groupBy("user_id").agg(F.count("*").alias("posts"))
     top = top_k(per_user, k, [F.col("posts").desc(), F.col("user_id").asc()])
-    # The total is a scalar subquery: computed once, then used as a constant.
-    total = df.agg(F.count("*")).scalar()
+    # The total is a scalar subquery over the per-user counts, which reuses
+    # their shuffle instead of scanning the posts again.
+    total = per_user.agg(F.sum("posts")).scalar()
     return top.select("rank", "user_id", "posts", (F.col("posts") / total).alias("share"))
 
 
@@ -156,8 +157,9 @@ def approx_top_hashtags(spark: SparkSession, tables_dir: str, k: int = 50,
 def top_terms_by_label(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The k most frequent content words of English posts, per sentiment label."""
     scored = _english_scored(spark, tables_dir)
-    stop = F.array(*[F.lit(w) for w in english_stop_words()])
-    words = F.filter(tx.words("text"), lambda w: (F.length(w) > 1) & ~F.array_contains(stop, w))
+    stop = english_stop_words()
+    # A long IN list is planned as a hash-set lookup.
+    words = F.filter(tx.words("text"), lambda w: (F.length(w) > 1) & ~w.isin(*stop))
     exploded = scored.select("label", F.explode(words).alias("word"))
     counts = exploded.groupBy("label", "word").agg(F.count("*").alias("occurrences"))
     return top_k_per_group(counts, ["label"], k, [F.col("occurrences").desc(), F.col("word").asc()]).select(
@@ -234,8 +236,8 @@ def lexicon_term_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = filters.language_filter(posts(spark, tables_dir).select("lang", "text"))
     ws = tx.words("text")
     if lex.inline:
-        terms = F.array(*[F.lit(t) for t in sorted(lex.terms) if t and t.isalpha()]).cast("array<string>")
-        hits = df.select(F.filter(ws, lambda w: F.array_contains(terms, w)).alias("_h"))
+        terms = sorted(t for t in lex.terms if t and t.isalpha())
+        hits = df.select(F.filter(ws, lambda w: w.isin(*terms)).alias("_h"))
     else:
         hits = df.select(ws.alias("_h"))
     per_row = hits.select(F.explode(F.transform(
