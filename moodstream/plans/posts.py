@@ -23,10 +23,11 @@ from moodstream.operators.tracks import match_tracks
 from moodstream.plans.common import lexicon, posts
 from moodstream.sources.tables import read_table
 
-# Sketch sizes of the approximate jobs: HyperLogLog++ relative standard
-# deviation, quantile sketch accuracy (rank error about 1/accuracy), and the
-# number of items the frequent-items sketch tracks.
-DISTINCT_RSD = 0.01
+# Sketch sizes of the approximate jobs: theta sketch nominal entries (log2;
+# exact up to 16,384 distinct values per group, about 0.8% relative standard
+# error beyond), quantile sketch accuracy (rank error about 1/accuracy), and
+# the number of items the frequent-items sketch tracks.
+DISTINCT_LG_ENTRIES = 14
 QUANTILE_ACCURACY = 10_000
 TOP_K_TRACKED = 20_000
 
@@ -196,11 +197,17 @@ def keyed_sample_posts(spark: SparkSession, tables_dir: str, bucket: int = 0) ->
     return df.where(keyed_bucket(F.col("post_id")) == bucket)
 
 
+def _distinct_estimate(col: str):
+    """Distinct non-null values from a mergeable theta sketch: partial sketches
+    are built in every task and merged, so memory per group stays bounded."""
+    return F.theta_sketch_estimate(F.theta_sketch_agg(col, DISTINCT_LG_ENTRIES)).cast("double")
+
+
 def approx_distinct_users_by_label_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct authors of English posts per (UTC day, label)."""
     scored = _english_scored(spark, tables_dir, "created_at", "user_id")
     return (scored.groupBy(utc_day("created_at").alias("day"), "label")
-            .agg(F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("users")))
+            .agg(_distinct_estimate("user_id").alias("users")))
 
 
 def approx_distinct_texts_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,7 +215,7 @@ def approx_distinct_texts_per_day(spark: SparkSession, tables_dir: str) -> DataF
     df = posts(spark, tables_dir).select("created_at", "text")
     return (df.groupBy(utc_day("created_at").alias("day"))
             .agg(F.count("*").alias("rows"),
-                 F.approx_count_distinct("text", DISTINCT_RSD).cast("double").alias("texts")))
+                 _distinct_estimate("text").alias("texts")))
 
 
 def approx_text_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
