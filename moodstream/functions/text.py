@@ -22,6 +22,9 @@ WORD_PATTERN = r"\p{L}+"
 # A hashtag is '#' and a maximal run of Unicode letters, digits and underscores.
 HASHTAG_PATTERN = r"#[\p{L}\p{Nd}_]+"
 
+# A mention is '@' and a maximal run of Unicode letters, digits and underscores.
+MENTION_PATTERN = r"@[\p{L}\p{Nd}_]+"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -54,6 +57,11 @@ def hashtags(text) -> Column:
     return F.regexp_extract_all(F.lower(_col(text)), F.lit(HASHTAG_PATTERN), 0)
 
 
+def mentions(text) -> Column:
+    """Lower-cased account mentions of a text, with their '@', in order, repeats kept."""
+    return F.regexp_extract_all(F.lower(_col(text)), F.lit(MENTION_PATTERN), 0)
+
+
 def normalise_keywords(keywords: list[str] | None) -> list[str]:
     """Keywords as they are matched: trimmed and lower-cased, empties dropped."""
     return sorted({k.strip().lower() for k in (keywords or []) if k and k.strip()})

@@ -295,3 +295,15 @@ def message_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The messages the stream job publishes, computed as a batch: key = text, value = label."""
     scored = _happy_scored(spark, tables_dir)
     return scored.select(F.col("text").alias("key"), F.col("label").alias("value"))
+
+
+def airline_mention_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per mentioned account (such as an airline's handle): English posts
+    mentioning it, their labels, and the negative share.
+
+    A post counts once per distinct account it mentions; repeats count.
+    """
+    scored = _english_scored(spark, tables_dir)
+    per = scored.select("label", F.explode(F.array_distinct(tx.mentions("text"))).alias("mention"))
+    out = per.groupBy("mention").agg(F.count("*").alias("posts"), *_label_counts())
+    return out.withColumn("negative_share", F.col("negative") / F.col("posts"))

@@ -200,3 +200,16 @@ MESSAGE_PROJECTION_SQL = f"""
 WITH {SCORED_POSTS_CTE}
 SELECT text AS key, label AS value FROM scored WHERE lang = 'en' AND text IS NOT NULL AND {_HAS_HAPPY}
 """
+
+AIRLINE_MENTION_SENTIMENT_SQL = f"""
+WITH {SCORED_POSTS_CTE},
+m AS (SELECT DISTINCT rid, label, unnest(regexp_extract_all(lower(text), '@[\\p{{L}}\\p{{Nd}}_]+')) AS mention
+      FROM scored WHERE lang = 'en' AND text IS NOT NULL)
+SELECT mention, count(*) AS posts,
+       count(*) FILTER (WHERE label = 'NEGATIVE') AS negative,
+       count(*) FILTER (WHERE label = 'NEUTRAL') AS neutral,
+       count(*) FILTER (WHERE label = 'POSITIVE') AS positive,
+       count(*) FILTER (WHERE label = 'NOT_UNDERSTOOD') AS not_understood,
+       (count(*) FILTER (WHERE label = 'NEGATIVE'))::DOUBLE / count(*) AS negative_share
+FROM m GROUP BY mention
+"""

@@ -113,7 +113,10 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     path = table_path(tables_dir, name)
     if _is_directory(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    # A single-file table arrives as one micro-batch of one file, read by one
+    # task; spread it over the task slots like a batch scan.
+    stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return stream.repartition(spark.sparkContext.defaultParallelism)
 
 
 def stream_json_posts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

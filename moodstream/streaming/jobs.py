@@ -174,7 +174,8 @@ def partition_progress(records: DataFrame) -> DataFrame:
                  F.max("offset").alias("max_offset"), F.max("timestamp").alias("max_timestamp")))
 
 
-def user_session_counts(posts_stream: DataFrame, lexicon: Lexicon, gap_seconds: int = 30 * 60) -> DataFrame:
+def user_session_counts(posts_stream: DataFrame, lexicon: Lexicon, gap_seconds: int = 30 * 60,
+                        watermark: str | None = None) -> DataFrame:
     """Activity sessions per author: posts less than ``gap_seconds`` apart share a session.
 
     Spark joins two posts' sessions when one's window end reaches the other's
@@ -183,11 +184,18 @@ def user_session_counts(posts_stream: DataFrame, lexicon: Lexicon, gap_seconds:
     is the last post plus the full gap. Spark merges sessions inside each input
     partition before the shuffle, so a prolific author's posts reach the final
     merge as a few partial sessions.
+
+    Without a watermark every session stays in the state and the query runs in
+    complete mode, which keeps late posts exact. With a watermark on
+    created_at, run it in append mode: each session is emitted once, after the
+    watermark passes its end, and its state is dropped.
     """
     gap_us = gap_seconds * 1_000_000
     posts_stream.sparkSession.conf.set(
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     labelled = scoring.label_only(posts_stream.select("user_id", "created_at", "text"), lexicon)
+    if watermark:
+        labelled = labelled.withWatermark("created_at", watermark)
     return (labelled.groupBy("user_id", F.session_window("created_at", f"{gap_us - 1} microseconds").alias("s"))
             .agg(F.count("*").alias("posts"), F.count_if(F.col("label") == NEGATIVE).alias("negative"))
             .select("user_id", F.col("s.start").alias("session_start"),
