@@ -29,7 +29,8 @@ def tokenizer(input_col: str = "text", output_col: str = "words") -> Tokenizer:
 
 
 def stop_words_remover(input_col: str = "words", output_col: str = "without_stopwords") -> StopWordsRemover:
-    return StopWordsRemover(inputCol=input_col, outputCol=output_col, caseSensitive=False)
+    # Case is folded with a fixed locale, so results do not depend on the JVM's default.
+    return StopWordsRemover(inputCol=input_col, outputCol=output_col, caseSensitive=False, locale="en_US")
 
 
 def hashing_tf(num_features: int = DEFAULT_NUM_FEATURES, input_col: str = "without_stopwords",

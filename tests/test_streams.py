@@ -98,3 +98,44 @@ def test_session_gap_is_strict(spark):
     assert got == [(1, base, base + half, 1, 1),
                    (1, base + half, base + dt.timedelta(minutes=59, seconds=59) + half, 2, 0),
                    (2, base, base + dt.timedelta(minutes=29, seconds=59, microseconds=999999) + half, 2, 1)]
+
+
+def _records(spark, rows):
+    schema = "topic string, partition int, offset long, timestamp timestamp, key binary, value binary"
+    return spark.createDataFrame(rows, schema)
+
+
+def test_feed_landing_restart_lands_each_record_once(spark):
+    import datetime as dt
+    from moodstream.sources.tables import TOPIC_RECORDS
+    root = tempfile.mkdtemp(prefix="feed-")
+    land, posts_out, bad_out, ckpt = (os.path.join(root, d) for d in ("land", "posts", "bad", "ckpt"))
+    ts = dt.datetime(2026, 3, 1, 10, 0)
+    # Made-up raw topic records for the test, one of them malformed.
+    good = '{"id":1,"created_at":"2026-03-01T10:00:00.000Z","lang":"en","text":"happy"}'
+    first = [("posts-raw", 0, 0, ts, None, good.encode()), ("posts-raw", 0, 1, ts, None, b"{oops")]
+    second = [("posts-raw", 0, 2, ts, None, good.replace('"id":1', '"id":2').encode())]
+    _records(spark, first).write.parquet(os.path.join(land, "part=1"))
+
+    def run():
+        stream = spark.readStream.schema(TOPIC_RECORDS).parquet(os.path.join(land, "*"))
+        jobs.land_post_feed(stream, posts_out, bad_out, ckpt)
+        return sinks.read_batches(spark, posts_out).count(), sinks.read_batches(spark, bad_out).count()
+
+    assert run() == (1, 1)
+    _records(spark, second).write.parquet(os.path.join(land, "part=2"))
+    assert run() == (2, 1)
+    assert run() == (2, 1)
+    reasons = [r["reason"] for r in sinks.read_batches(spark, bad_out).collect()]
+    assert reasons and all(reasons)
+
+
+def test_audit_table_equals_messages(spark, small_dir):
+    from moodstream.sources.tables import read_table, stream_table
+    lex = scoring.load_lexicon(read_table(spark, small_dir, "lexicon"))
+    root = tempfile.mkdtemp(prefix="audit-")
+    msgs, audit, ckpt = (os.path.join(root, d) for d in ("msgs", "audit", "ckpt"))
+    jobs.publish_with_audit(stream_table(spark, small_dir, "posts"), lex, msgs, audit, ckpt)
+    a = sinks.read_batches(spark, audit).select("key", "value")
+    m = sinks.read_batches(spark, msgs)
+    assert a.count() > 0 and a.exceptAll(m).count() == 0 and m.exceptAll(a).count() == 0
