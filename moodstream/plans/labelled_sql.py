@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the labelled-tweet jobs return."""
+"""Expected-result SQL (DuckDB dialect) stating what the labelled-tweet jobs return."""
 
 from moodstream.plans.posts_sql import scored_cte
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the post jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the post jobs return.
 
 Each constant is a complete query over views named after the tables. They are
 written in the row form (one row per sentence, then per word, joined to the

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating the final results of the stream jobs.
+"""Expected-result SQL (DuckDB dialect) stating the final results of the stream jobs.
 
 A stream job's final result over a whole table equals a batch query over it;
 these are those batch queries.

@@ -1,4 +1,4 @@
-"""Jobs without an exact reference query, checked against brute force, error
+"""Jobs without an exact expected-result query, checked against brute force, error
 bounds of their sketches, or the laws their results must obey."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as the SQL does in DuckDB.
+"""Every job with expected-result SQL returns the same rows as the SQL does in DuckDB.
 
 Jobs are found by name: function ``name`` in ``moodstream.plans.<module>``
 and constant ``NAME_SQL`` in ``moodstream.plans.<module>_sql``. They run on
@@ -32,15 +32,15 @@ def _cases():
 CASES = _cases()
 
 
-def test_every_reference_query_has_a_job():
+def test_every_expected_result_query_has_a_job():
     assert len(CASES) >= 40
 
 
 @pytest.mark.parametrize("job,sql", CASES)
-def test_matches_reference_sql_small(spark, small_dir, job, sql):
+def test_matches_expected_sql_small(spark, small_dir, job, sql):
     assert_same_rows(job(spark, small_dir), duck(small_dir).execute(sql).df())
 
 
 @pytest.mark.parametrize("job,sql", CASES)
-def test_matches_reference_sql_odd(spark, odd_dir, job, sql):
+def test_matches_expected_sql_odd(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), duck(odd_dir).execute(sql).df())
