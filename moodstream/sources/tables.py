@@ -87,9 +87,19 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(slots) if partitions < slots else df
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, balance: bool = True) -> DataFrame:
-    """Batch scan of one table with its declared schema (spread over the task slots)."""
+# Small configuration tables, read whole into the plan; never spread.
+CONFIG_TABLES = {"lexicon", "tracks"}
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, balance: bool | None = None) -> DataFrame:
+    """Batch scan of one table with its declared schema.
+
+    Data tables are spread over the task slots (see ``spread``); configuration
+    tables are not, unless ``balance`` says otherwise.
+    """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    if balance is None:
+        balance = name not in CONFIG_TABLES
     return spread(df) if balance else df
 
 
