@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodstream.functions.hashing import keyed_bucket
+from moodstream.functions.timeutil import utc_day
 from moodstream.operators import evaluation, features, scoring
 from moodstream.plans.common import labelled_posts, labelled_rows, lexicon
 from moodstream.sources import csv_export
@@ -109,3 +110,22 @@ def labelled_csv(spark: SparkSession, path: str) -> DataFrame:
 def non_null_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled tweets with text present; empty and blank texts stay."""
     return labelled_posts(spark, tables_dir).where(F.col("text").isNotNull())
+
+
+# Export format of tweet_created: local time with a numeric UTC offset.
+TWEET_CREATED_FORMAT = "yyyy-MM-dd HH:mm:ss Z"
+
+
+def airline_daily_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Human labels per airline and UTC day of the tweet, from the labelled tweets.
+
+    tweet_created is parsed with its offset; rows whose time does not parse
+    keep a null day. Rows without a label are left out; repeats count.
+    """
+    df = labelled_posts(spark, tables_dir).select("airline", "airline_sentiment", "tweet_created").where(
+        F.col("airline_sentiment").isNotNull())
+    ts = F.try_to_timestamp(F.col("tweet_created"), F.lit(TWEET_CREATED_FORMAT))
+    s = F.col("airline_sentiment")
+    return (df.withColumn("day", utc_day(ts)).groupBy("airline", "day")
+            .agg(F.count("*").alias("rows"), F.count_if(s == "negative").alias("negative"),
+                 F.count_if(s == "neutral").alias("neutral"), F.count_if(s == "positive").alias("positive")))

@@ -93,3 +93,12 @@ FROM labelled_posts WHERE text IS NOT NULL
 """
 
 NON_NULL_TEXT_SQL = "SELECT * FROM labelled_posts WHERE text IS NOT NULL"
+
+AIRLINE_DAILY_LABELS_SQL = """
+SELECT airline, CAST(try_strptime(tweet_created, '%Y-%m-%d %H:%M:%S %z') AT TIME ZONE 'UTC' AS DATE) AS day,
+       count(*) AS rows,
+       count(*) FILTER (WHERE airline_sentiment = 'negative') AS negative,
+       count(*) FILTER (WHERE airline_sentiment = 'neutral') AS neutral,
+       count(*) FILTER (WHERE airline_sentiment = 'positive') AS positive
+FROM labelled_posts WHERE airline_sentiment IS NOT NULL GROUP BY ALL
+"""

@@ -307,3 +307,27 @@ def airline_mention_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame
     per = scored.select("label", F.explode(F.array_distinct(tx.mentions("text"))).alias("mention"))
     out = per.groupBy("mention").agg(F.count("*").alias("posts"), *_label_counts())
     return out.withColumn("negative_share", F.col("negative") / F.col("posts"))
+
+
+def lexicon_coverage_by_lang(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per language tag: posts, posts with at least one lexicon word, and that share.
+
+    Shows how much text the English lexicon can score in each language; a post
+    with no lexicon word can only be neutral or not understood.
+    """
+    lex = lexicon(spark, tables_dir)
+    df = posts(spark, tables_dir).select("lang", "text")
+    if lex.inline:
+        terms = sorted(t for t in lex.terms if t and t.isalpha())
+        hit = F.exists(tx.words("text"), lambda w: w.isin(*terms))
+        flagged = df.withColumn("_hit", F.coalesce(hit, F.lit(False)))
+    else:
+        # Distinct texts holding a lexicon term, found by a semi-join on the
+        # words, then flagged on every post row by a join on the text.
+        texts = df.select("text").where(F.col("text").isNotNull()).distinct()
+        terms = read_table(spark, tables_dir, "lexicon").select("term")
+        hits = (texts.select("text", F.explode(F.array_distinct(tx.words("text"))).alias("term"))
+                .join(terms, "term", "left_semi").select("text").distinct().withColumn("_hit", F.lit(True)))
+        flagged = df.join(hits, "text", "left").withColumn("_hit", F.coalesce("_hit", F.lit(False)))
+    out = flagged.groupBy("lang").agg(F.count("*").alias("posts"), F.count_if("_hit").alias("covered"))
+    return out.withColumn("share", F.col("covered") / F.col("posts"))

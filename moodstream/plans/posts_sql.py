@@ -213,3 +213,12 @@ SELECT mention, count(*) AS posts,
        (count(*) FILTER (WHERE label = 'NEGATIVE'))::DOUBLE / count(*) AS negative_share
 FROM m GROUP BY mention
 """
+
+LEXICON_COVERAGE_BY_LANG_SQL = f"""
+WITH t AS (SELECT list(term) AS terms FROM lexicon),
+f AS (SELECT lang, coalesce(len(list_intersect(regexp_extract_all(lower(text), '{_LETTERS}'), t.terms)) > 0, false) AS hit
+      FROM posts, t)
+SELECT lang, count(*) AS posts, count(*) FILTER (WHERE hit) AS covered,
+       (count(*) FILTER (WHERE hit))::DOUBLE / count(*) AS share
+FROM f GROUP BY lang
+"""
