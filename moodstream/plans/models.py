@@ -125,7 +125,9 @@ def classifier_report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     metrics, _ = _compare(spark, tables_dir)
     folder = work_path(spark, "classifier-report")
     write_report(report_text(metrics), folder)
-    return spark.read.text(folder, wholetext=True)
+    # The file holds the report and the one line feed the text sink appends.
+    written = spark.read.text(folder, wholetext=True)
+    return written.select(F.expr("substring(value, 1, length(value) - 1)").alias("value"))
 
 
 CV_SCORES = T.StructType([

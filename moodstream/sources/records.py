@@ -9,6 +9,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Declared schema of a raw post payload. Leaves are read as text, so a member
+# of an unexpected JSON type never voids the rest of the record; each member's
+# JSON type is checked separately before it is used.
+POST_PAYLOAD = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("created_at", T.StringType()),
+    T.StructField("lang", T.StringType()),
+    T.StructField("text", T.StringType()),
+    T.StructField("user", T.StructType([T.StructField("id", T.StringType()),
+                                        T.StructField("screen_name", T.StringType())])),
+    T.StructField("retweet_count", T.StringType()),
+])
 
 # Integer JSON values, as the variant parser types them.
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
@@ -33,13 +47,9 @@ def _member_type(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
 
 
-def _string_member(v: Column, path: str) -> Column:
-    """A JSON member when it is a string, else null."""
-    return F.when(_member_type(v, path) == F.lit("STRING"), F.try_variant_get(v, path, "string"))
-
-
-def _integer_member(v: Column, path: str) -> Column:
-    return F.when(_member_type(v, path).isin(*_INTEGER_TYPES), F.try_variant_get(v, path, "bigint"))
+def _typed(v: Column, path: str, value: Column, types: list[str]) -> Column:
+    """``value`` where the JSON member at ``path`` has one of ``types``, else null."""
+    return F.when(_member_type(v, path).isin(*types), value)
 
 
 def decode_post_payload(records: DataFrame) -> DataFrame:
@@ -52,27 +62,28 @@ def decode_post_payload(records: DataFrame) -> DataFrame:
     """
     raw = utf8("value")
     valid_utf8 = F.coalesce(F.is_valid_utf8(raw), F.lit(False))
-    v = F.when(valid_utf8, F.try_parse_json(raw))
-    with_v = records.withColumn("_v", v)
-    vv = F.col("_v")
+    text_json = F.when(valid_utf8, raw)
+    with_v = records.withColumns({"_v": F.try_parse_json(text_json),
+                                  "_p": F.from_json(text_json, POST_PAYLOAD, {"mode": "PERMISSIVE"})})
+    vv, pp = F.col("_v"), F.col("_p")
     is_object = F.coalesce(F.startswith(F.schema_of_variant(vv), F.lit("OBJECT")), F.lit(False))
-    created_raw = _string_member(vv, "$.created_at")
+    created_raw = _typed(vv, "$.created_at", pp["created_at"], ["STRING"])
     created_ok = F.coalesce(F.regexp_like(created_raw, F.lit(CREATED_AT_PATTERN)), F.lit(False))
     created_at = F.when(created_ok, F.try_to_timestamp(created_raw, F.lit(CREATED_AT_FORMAT)))
-    post_id = _integer_member(vv, "$.id")
+    post_id = _typed(vv, "$.id", pp["id"].try_cast("bigint"), _INTEGER_TYPES)
     out = with_v.withColumns({
         "is_object": is_object,
         "post_id": F.when(is_object, post_id),
         "created_at": F.when(is_object, created_at),
-        "user_id": F.when(is_object, _integer_member(vv, "$.user.id")),
-        "lang": F.when(is_object, _string_member(vv, "$.lang")),
-        "text": F.when(is_object, _string_member(vv, "$.text")),
+        "user_id": F.when(is_object, _typed(vv, "$.user.id", pp["user"]["id"].try_cast("bigint"), _INTEGER_TYPES)),
+        "lang": F.when(is_object, _typed(vv, "$.lang", pp["lang"], ["STRING"])),
+        "text": F.when(is_object, _typed(vv, "$.text", pp["text"], ["STRING"])),
     })
     reason = (F.when(~valid_utf8, F.lit("value is not valid UTF-8"))
               .when(~F.col("is_object"), F.lit("value is not a JSON object"))
               .when(F.col("post_id").isNull(), F.lit("id is missing or not an integer"))
               .when(F.col("created_at").isNull(), F.lit("created_at is missing or malformed")))
-    return out.withColumn("reason", reason).drop("_v")
+    return out.withColumn("reason", reason).drop("_v", "_p")
 
 
 def topic_stream(spark, bootstrap_servers: str, topics: str, max_offsets_per_trigger: int | None = None):

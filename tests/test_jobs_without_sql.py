@@ -157,12 +157,12 @@ def test_sentence_classifier_eval_laws(spark, small_dir):
 REPORT = re.compile(
     r"^ Random Forest:\n    Accuracy - (\S+)\n    Precision - (\S+)\n    Recall - (\S+)\n    Score - (\S+)\n\n"
     r" Logistic Regression::\n    Accuracy - (\S+)\n    Precision - (\S+)\n    Recall - (\S+)\n    Score - (\S+)\n\n\n"
-    r"\nThe best accuracy is of  (\S+)\n$")
+    r"\nThe best accuracy is of  (\S+)\n\Z")
 
 
 def test_report_layout_and_agreement(spark, small_dir):
     text = models.classifier_report_text(spark, small_dir).first()["value"]
-    m = REPORT.match(text.removesuffix("\n") if text.endswith("\n\n") else text)
+    m = REPORT.match(text)
     assert m, text
     nums = [float(x) for x in m.groups()]
     metrics = {r["model"]: r for r in models.train_compare_classifiers(spark, small_dir).collect()}
