@@ -7,25 +7,38 @@ received_at values seen, whose size is the number of versions. Merging is an
 aggregation over the union of the table and a batch, so it is idempotent,
 and any split of the input into batches, in any order, gives the same table.
 
-Streams write each merged result as a new version folder named after the
-micro-batch id; a replayed batch rewrites its own version from the one
-before, so each record counts once across restarts.
+The table is partitioned into post-id range buckets. A micro-batch reads only
+the buckets it touches (partition pruning), merges them with its rows, stages
+the merged buckets under a folder named after the batch id, and replaces just
+those buckets in the table (dynamic partition overwrite). Post ids carry their
+creation time in the high bits, so a batch of new posts and late edits touches
+the few most recent buckets rather than the whole table. A replayed batch
+whose staged copy is complete finishes from that copy, so a failure between
+staging and replacing loses nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodstream.streaming import sinks
 
 POST_COLUMNS = ["post_id", "created_at", "received_at", "user_id", "lang", "text"]
-VERSION_PREFIX = "version="
-
 
 # Preference order among a post's rows; a null counts lowest in every field.
 ORDER_COLUMNS = ["received_at", "text", "created_at", "user_id", "lang"]
 
+# Post ids shifted right by this many bits give the bucket: with ids that hold
+# milliseconds above bit 22, about 1.1 days per bucket. Any id is merged
+# correctly; the shift only sets how much a batch rewrites.
+BUCKET_SHIFT = 48
+BUCKET_COLUMN = "bucket"
+
+
+def bucket_of(post_id: Column, shift: int = BUCKET_SHIFT) -> Column:
+    return F.shiftright(post_id, shift)
+
 
 def _state(batch: DataFrame) -> DataFrame:
     row = F.struct(*POST_COLUMNS)
@@ -51,35 +64,57 @@ def as_posts(state: DataFrame) -> DataFrame:
                         F.size("seen").cast("bigint").alias("versions"))
 
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        done = fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-        if st.isDirectory() and name.startswith(VERSION_PREFIX) and done:
-            out.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(out)
-
-
-def read_state(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    """The newest complete version (older than ``before`` if given), or None."""
-    versions = [v for v in _versions(spark, table) if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table}/{VERSION_PREFIX}{versions[-1]}")
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def upsert_stream(posts_stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> None:
-    """Merge every micro-batch of landed posts into the versioned table."""
+def _complete(spark: SparkSession, folder: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p, fs = _fs(spark, folder)
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
+
+
+def _exists(spark: SparkSession, folder: str) -> bool:
+    p, fs = _fs(spark, folder)
+    return fs.exists(p)
+
+
+def read_state(spark: SparkSession, table: str) -> DataFrame | None:
+    """The merged state table, or None before the first batch."""
+    if not _exists(spark, table):
+        return None
+    return spark.read.parquet(table)
+
+
+def upsert_batch(batch: DataFrame, table: str, staging: str, batch_id: int) -> None:
+    """Merge one batch of post rows into the bucketed table."""
+    spark = batch.sparkSession
+    staged = f"{staging}/batch_id={batch_id}"
+    if not _complete(spark, staged):
+        rows = batch.select(*POST_COLUMNS).withColumn(BUCKET_COLUMN, bucket_of(F.col("post_id"))).persist()
+        try:
+            # Distinct bucket ids of the batch: at most one per id range.
+            touched = [r[0] for r in rows.select(BUCKET_COLUMN).distinct().collect()]
+            if not touched:
+                return
+            current = read_state(spark, table)
+            if current is not None:
+                current = current.where(F.col(BUCKET_COLUMN).isin(touched))
+            merged = merge(current, rows).withColumn(BUCKET_COLUMN, bucket_of(F.col("post_id")))
+            merged.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(staged)
+        finally:
+            rows.unpersist()
+    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET_COLUMN).parquet(table))
+
+
+def upsert_stream(posts_stream: DataFrame, table: str, checkpoint: str, staging: str,
+                  trigger: dict | None = None) -> None:
+    """Merge every micro-batch of landed posts into the bucketed table."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        merged = merge(read_state(spark, table, before=batch_id), batch)
-        merged.write.mode("overwrite").parquet(f"{table}/{VERSION_PREFIX}{batch_id}")
+        upsert_batch(batch, table, staging, batch_id)
 
     sinks.run(posts_stream.writeStream.foreachBatch(handle), checkpoint, trigger)

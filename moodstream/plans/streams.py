@@ -128,8 +128,8 @@ def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def posts_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed posts merged into a table holding each post's latest version and version count."""
-    ckpt, table = _paths(spark, "posts-latest", "table")
-    latest.upsert_stream(stream_table(spark, tables_dir, "posts"), table, ckpt)
+    ckpt, table, staging = _paths(spark, "posts-latest", "table", "staging")
+    latest.upsert_stream(stream_table(spark, tables_dir, "posts"), table, ckpt, staging)
     return latest.as_posts(latest.read_state(spark, table))
 
 

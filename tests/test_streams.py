@@ -139,3 +139,22 @@ def test_audit_table_equals_messages(spark, small_dir):
     a = sinks.read_batches(spark, audit).select("key", "value")
     m = sinks.read_batches(spark, msgs)
     assert a.count() > 0 and a.exceptAll(m).count() == 0 and m.exceptAll(a).count() == 0
+
+
+def test_bucketed_upsert_replays_and_splits(spark):
+    import datetime as dt
+    t = lambda m: dt.datetime(2026, 3, 1, 10, m)
+    big = 1 << 48
+    rows = [(1, t(0), t(1), 7, "en", "a"), (1, t(0), t(4), 7, "en", "b"), (big + 2, t(0), t(2), 8, "es", "c"),
+            (big + 2, t(0), t(2), 8, "es", "c"), (3 * big + 5, t(0), t(3), 9, None, None)]
+    root = tempfile.mkdtemp(prefix="upsert-")
+    table, staging = os.path.join(root, "table"), os.path.join(root, "staging")
+    latest.upsert_batch(_rows(spark, rows[3:]), table, staging, 0)
+    latest.upsert_batch(_rows(spark, rows[:2]), table, staging, 1)
+    latest.upsert_batch(_rows(spark, rows[:2]), table, staging, 1)
+    latest.upsert_batch(_rows(spark, rows[2:3]), table, staging, 2)
+    got = latest.as_posts(latest.read_state(spark, table))
+    want = latest.as_posts(latest.merge(None, _rows(spark, rows)))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    buckets = {r[0] for r in latest.read_state(spark, table).select("bucket").distinct().collect()}
+    assert buckets == {0, 1, 3}
