@@ -42,8 +42,6 @@ NEUTRAL_CLASS = 2
 MIN_CLASS = 0
 MAX_CLASS = 4
 
-SENTENCE_FIELDS = ["pos", "sentence", "n", "class"]
-
 
 @dataclass(frozen=True)
 class Lexicon:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from moodstream.functions.hashing import keyed_bucket
 from moodstream.functions.timeutil import utc_day
-from moodstream.operators import evaluation, features, scoring
+from moodstream.operators import evaluation, features, filters, scoring
 from moodstream.plans.common import labelled_posts, labelled_rows, lexicon
 from moodstream.sources import csv_export
 
@@ -109,7 +109,7 @@ def labelled_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def non_null_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled tweets with text present; empty and blank texts stay."""
-    return labelled_posts(spark, tables_dir).where(F.col("text").isNotNull())
+    return filters.non_null_text(labelled_posts(spark, tables_dir))
 
 
 # Export format of tweet_created: local time with a numeric UTC offset.

@@ -67,6 +67,7 @@ def _rows(spark, rows):
 def test_latest_merge_is_idempotent_and_order_free(spark):
     import datetime as dt
     t = lambda m: dt.datetime(2026, 3, 1, 10, m)
+    # Made-up post versions for the test: a copy, an edit and a tie with null text.
     r1 = (1, t(0), t(1), 7, "en", "first")
     r1_copy = r1
     r1_edit = (1, t(0), t(5), 7, "en", "edited")
@@ -87,6 +88,7 @@ def test_session_gap_is_strict(spark):
     from pyspark.sql import types as T
     lex = scoring.load_lexicon(spark.createDataFrame([("bad", -1)], "term string, weight int"))
     base = dt.datetime(2026, 3, 1, 0, 0)
+    # Made-up posts for the test, placed at and just inside the session gap.
     rows = [(1, base, "bad"), (1, base + dt.timedelta(minutes=30), "ok"),
             (1, base + dt.timedelta(minutes=59, seconds=59), "ok"), (2, base, "ok"),
             (2, base + dt.timedelta(minutes=29, seconds=59, microseconds=999999), "bad")]
@@ -145,6 +147,7 @@ def test_bucketed_upsert_replays_and_splits(spark):
     import datetime as dt
     t = lambda m: dt.datetime(2026, 3, 1, 10, m)
     big = 1 << 48
+    # Made-up posts for the test, spread over three id-range buckets.
     rows = [(1, t(0), t(1), 7, "en", "a"), (1, t(0), t(4), 7, "en", "b"), (big + 2, t(0), t(2), 8, "es", "c"),
             (big + 2, t(0), t(2), 8, "es", "c"), (3 * big + 5, t(0), t(3), 9, None, None)]
     root = tempfile.mkdtemp(prefix="upsert-")
