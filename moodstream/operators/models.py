@@ -115,13 +115,28 @@ def selection_metric() -> MulticlassClassificationEvaluator:
     return MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="f1")
 
 
+# Parallel fits run on threads that, unless the context clones job properties,
+# share one properties object; a query finishing on one thread can then clear
+# the execution id another is reading. Spark reports that as this message, and
+# only that failure is retried.
+_SHARED_PROPERTIES_RACE = "Cannot parse null string"
+TUNING_ATTEMPTS = 3
+
+
 def tune(name: str, train: DataFrame, num_labels: int, fold_col: str = "fold",
          parallelism: int = TUNING_PARALLELISM) -> Tuned:
     """Cross-validate every grid point on ``train`` and refit the best on all of it."""
     pipeline, grid, cols = build(name, num_labels)
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=selection_metric(),
                         numFolds=NUM_FOLDS, foldCol=fold_col, parallelism=parallelism, seed=SEED)
-    return Tuned(name, cv.fit(train), cols)
+    attempt = 1
+    while True:
+        try:
+            return Tuned(name, cv.fit(train), cols)
+        except Exception as error:
+            if _SHARED_PROPERTIES_RACE not in str(error) or attempt >= TUNING_ATTEMPTS:
+                raise
+            attempt += 1
 
 
 def predicted_names(tuned: Tuned, df: DataFrame, out: str = "prediction_name") -> DataFrame:

@@ -20,6 +20,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Threads started by a thread (such as the tuner's parallel fits) get their
+    # own copy of the job properties instead of sharing the parent's.
+    "spark.localProperties.clone": "true",
 }
 
 
