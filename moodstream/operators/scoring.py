@@ -169,9 +169,17 @@ def _sentences_by_join(df: DataFrame, text_col: str, lexicon: Lexicon, pattern:
 
 def with_sentences(df: DataFrame, lexicon: Lexicon, text_col: str = "text", out: str = "sentences",
                    pattern: str = tx.SENTENCE_PATTERN, negators: list[str] = NEGATORS) -> DataFrame:
-    """Add the scored sentence array of ``text_col`` as column ``out``."""
+    """Add the scored sentence array of ``text_col`` as column ``out``.
+
+    The join form groups rows, so on a stream it would hold state; streams
+    with a lexicon too large to inline score each micro-batch in
+    ``foreachBatch`` instead.
+    """
     if lexicon.inline:
         return df.withColumn(out, sentence_array(F.col(text_col), lexicon, pattern, negators))
+    if df.isStreaming:
+        raise ValueError("a lexicon too large to inline cannot score a stream directly; "
+                         "score each micro-batch with foreachBatch")
     return _sentences_by_join(df, text_col, lexicon, pattern, negators).withColumnRenamed("_sentences", out)
 
 

@@ -24,8 +24,6 @@ def scored_messages(posts_stream: DataFrame, lexicon: Lexicon, keywords: list[st
                     lang: str = filters.DEFAULT_LANG, keep: list[str] | None = None) -> DataFrame:
     """English posts with a keyword, as messages: key = text, value = label."""
     kept = filters.keyword_filter(filters.language_filter(posts_stream, lang), keywords)
-    if not lexicon.inline:
-        raise ValueError("streaming scoring needs a lexicon small enough to inline")
     labelled = scoring.label_only(kept, lexicon)
     return labelled.select(*(keep or []), F.col("text").alias("key"), F.col("label").alias("value"))
 
