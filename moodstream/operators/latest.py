@@ -81,9 +81,17 @@ def _exists(spark: SparkSession, folder: str) -> bool:
     return fs.exists(p)
 
 
-def read_state(spark: SparkSession, table: str) -> DataFrame | None:
-    """The merged state table, or None before the first batch."""
+def _has_buckets(spark: SparkSession, table: str) -> bool:
     if not _exists(spark, table):
+        return False
+    p, fs = _fs(spark, table)
+    return any(st.isDirectory() and st.getPath().getName().startswith(f"{BUCKET_COLUMN}=")
+               for st in fs.listStatus(p))
+
+
+def read_state(spark: SparkSession, table: str) -> DataFrame | None:
+    """The merged state table, or None before any bucket has been written."""
+    if not _has_buckets(spark, table):
         return None
     return spark.read.parquet(table)
 
@@ -100,8 +108,14 @@ def upsert_batch(batch: DataFrame, table: str, staging: str, batch_id: int) -> N
             if not touched:
                 return
             current = read_state(spark, table)
-            if current is not None:
-                current = current.where(F.col(BUCKET_COLUMN).isin(touched))
+            if current is None:
+                # Nothing to protect yet: a replay re-merges whatever this
+                # attempt wrote, and merging is idempotent.
+                merged = merge(None, rows).withColumn(BUCKET_COLUMN, bucket_of(F.col("post_id")))
+                (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy(BUCKET_COLUMN).parquet(table))
+                return
+            current = current.where(F.col(BUCKET_COLUMN).isin(touched))
             merged = merge(current, rows).withColumn(BUCKET_COLUMN, bucket_of(F.col("post_id")))
             merged.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(staged)
         finally:
