@@ -125,11 +125,13 @@ def complete_counts(aggregated: DataFrame, output: str, checkpoint: str, trigger
 
 
 def message_label_counts(messages_stream: DataFrame) -> DataFrame:
+    """Records per (topic, label); state is one count per pair."""
     return (decode_messages(messages_stream).groupBy("topic", "label")
             .agg(F.count("*").alias("messages")))
 
 
 def message_hourly_counts(messages_stream: DataFrame) -> DataFrame:
+    """Records per (topic, label, UTC hour of the record timestamp); late records update their hour."""
     msgs = decode_messages(messages_stream)
     return (msgs.groupBy("topic", "label", F.window("timestamp", "1 hour").alias("w"))
             .agg(F.count("*").alias("messages"))
@@ -137,12 +139,19 @@ def message_hourly_counts(messages_stream: DataFrame) -> DataFrame:
 
 
 def english_labelled(posts_stream: DataFrame, lexicon: Lexicon, scores: bool = False) -> DataFrame:
+    """Posts tagged ``en`` with their label (and all scores when ``scores``)."""
     en = filters.language_filter(posts_stream)
     return scoring.score_posts(en, lexicon) if scores else scoring.label_only(en, lexicon)
 
 
 def window_label_counts(posts_stream: DataFrame, lexicon: Lexicon, width: str = "10 minutes",
                         watermark: str | None = None) -> DataFrame:
+    """English posts per (tumbling event-time window, label).
+
+    Without a watermark every window stays in the state and late posts update
+    it (complete mode); with one, windows are final once it passes their end
+    (append mode) and posts behind it are dropped.
+    """
     labelled = english_labelled(posts_stream, lexicon)
     if watermark:
         labelled = labelled.withWatermark("created_at", watermark)
@@ -153,6 +162,7 @@ def window_label_counts(posts_stream: DataFrame, lexicon: Lexicon, width: str =
 
 def sliding_average(posts_stream: DataFrame, lexicon: Lexicon, width: str = "1 hour",
                     slide: str = "15 minutes") -> DataFrame:
+    """Posts and mean weighted score of English posts with sentences, per sliding window."""
     scored = english_labelled(posts_stream, lexicon, scores=True).where(F.col("main_class") >= 0)
     return (scored.groupBy(F.window("created_at", width, slide).alias("w"))
             .agg(F.count("*").alias("posts"), F.avg("weighted").alias("avg_weighted"))
@@ -160,6 +170,7 @@ def sliding_average(posts_stream: DataFrame, lexicon: Lexicon, width: str = "1 h
 
 
 def track_hourly_counts(posts_stream: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Matching posts per (track, UTC hour of creation)."""
     matched = match_tracks(posts_stream.select("created_at", "lang", "text"), tracks)
     return (matched.groupBy("track_id", "topic", F.window("created_at", "1 hour").alias("w"))
             .agg(F.count("*").alias("posts"))
@@ -167,6 +178,7 @@ def track_hourly_counts(posts_stream: DataFrame, tracks: DataFrame) -> DataFrame
 
 
 def partition_progress(records: DataFrame) -> DataFrame:
+    """Records, offset range and newest timestamp per topic partition."""
     return (records.groupBy("topic", "partition")
             .agg(F.count("*").alias("records"), F.min("offset").alias("min_offset"),
                  F.max("offset").alias("max_offset"), F.max("timestamp").alias("max_timestamp")))
