@@ -83,7 +83,10 @@ def build(name: str, num_labels: int) -> tuple[Pipeline, list, list[str]]:
     stages = [features.tokenizer(), features.stop_words_remover(), hashing, features.label_indexer()]
     grid = ParamGridBuilder().addGrid(hashing.numFeatures, NUM_FEATURES_GRID)
     if name == "random_forest":
-        model = RandomForestClassifier(numTrees=10, featuresCol="rawFeatures", labelCol="label", seed=SEED)
+        # Deep trees: caching each row's node id avoids shipping the growing
+        # trees to every task at every level; the trees are the same.
+        model = RandomForestClassifier(numTrees=10, featuresCol="rawFeatures", labelCol="label", seed=SEED,
+                                       cacheNodeIds=True)
         grid = grid.addGrid(model.maxDepth, FOREST_DEPTHS)
         cols = ["num_features", "max_depth"]
         stages.append(model)
