@@ -8,25 +8,34 @@ from pyspark.sql import functions as F
 from moodstream.llm.common import stored
 
 
+def follow(parents: DataFrame) -> DataFrame:
+    """(node, root) with every node led along its parents to the last one; the way left halves with each step."""
+    while True:
+        onward = parents.select(F.col("node").alias("parent"), F.col("root").alias("onward"))
+        stepped = stored(parents.join(onward, F.col("root") == F.col("parent"))
+                         .select("node", F.col("onward").alias("root"), (F.col("onward") != F.col("root")).alias("moved")), "parents")
+        parents = stepped.select("node", "root")
+        if not stepped.where("moved").head(1):
+            return parents
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (a, b); root is the smallest node reachable.
 
-    Every node repeatedly takes the smallest label among itself and its
-    neighbours, then its label's own label, which about halves the remaining
-    distance each time. Labels are stored after each step; an empty link table
-    gives an empty result.
+    Every node takes its smallest neighbour, if smaller, as its parent. The trees
+    this makes are contracted to their roots, and the links left between them are
+    treated alike, until none is left. Each round at least halves the nodes and
+    drops all links inside a tree. An empty link table gives an empty result.
     """
-    both = stored(links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), "links")
-    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("a")).alias("root")), "labels")
-    while True:
-        heard = (both.join(labels, both["a"] == labels["node"])
-                 .groupBy(F.col("b").alias("heard_by")).agg(F.min("root").alias("heard")))
-        nearer = (labels.join(heard, F.col("node") == F.col("heard_by"), "left")
-                  .select("node", "root", F.least("root", "heard").alias("next")))
-        parents = labels.select(F.col("node").alias("parent"), F.col("root").alias("parent_root"))
-        stepped = stored(nearer.join(parents, F.col("next") == F.col("parent"), "left")
-                         .select("node", F.least("next", "parent_root").alias("root"),
-                                 (F.least("next", "parent_root") != F.col("root")).alias("moved")), "labels")
-        labels = stepped.select("node", "root")
-        if not stepped.where("moved").head(1):
-            return labels
+    placed = None
+    ordered = lambda a, b: [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+    links = stored(links.select(*ordered("a", "b")).distinct(), "links")
+    while placed is None or links.head(1):
+        both = links.union(links.select("b", "a"))
+        roots = follow(stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("a")).alias("root")), "parents"))
+        of = lambda end: roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
+        links = stored(links.join(of("a"), "a").join(of("b"), "b").where("root_a != root_b")
+                       .select(*ordered("root_a", "root_b")).distinct(), "links")
+        placed = roots if placed is None else placed.join(of("a"), F.col("root") == F.col("a"), "left").select(
+            "node", F.coalesce("root_a", "root").alias("root"))
+    return placed
