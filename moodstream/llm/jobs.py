@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodstream.llm import mixing, packing, pitman_yor, secret_spans, simhash, url_filter
+from moodstream.llm import (dimension_scan, metric_tree, mixing, packing, pitman_yor, repeated_passages, secret_spans, simhash, toxicity,
+                            url_filter)
 from moodstream.sources.tables import table_path
 
 
@@ -50,3 +51,24 @@ def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's probability under a language model of the training folds."""
     return pitman_yor.score_texts(table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest neighbours found for every twentieth embedding."""
+    return dimension_scan.nearest_neighbours(table(spark, tables_dir, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def highest_embedding_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 highest integer inner products of every fiftieth embedding."""
+    return metric_tree.highest_products(table(spark, tables_dir, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity score."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return toxicity.score_toxicity(docs, table(spark, tables_dir, "labels")).select("row.doc_id", "held_out", "score", "predicted")
+
+
+def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of each document that other documents hold too."""
+    return repeated_passages.repeated_passages(table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
