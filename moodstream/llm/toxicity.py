@@ -25,7 +25,7 @@ from moodstream.llm.common import fold, stored
 INSULTS = frozenset("""idiot idiots stupid moron morons loser losers pathetic scum worthless trash clown disgusting dumb imbecile
     jerk filthy vermin garbage freak""".split())
 SECOND_PERSON = frozenset("you your you're yourself u ur du dein tu ton toi usted vous vosotros".split())
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (4, 5, 6, 7, 8)
 # Characters that stand for letters in obfuscated words.
 LOOKALIKES = str.maketrans("013457@$!*", "oieastasi?")
 # At most this many labelled texts are used for learning.
