@@ -7,14 +7,10 @@ received_at values seen, whose size is the number of versions. Merging is an
 aggregation over the union of the table and a batch, so it is idempotent,
 and any split of the input into batches, in any order, gives the same table.
 
-The table is partitioned into post-id range buckets. A micro-batch reads only
-the buckets it touches (partition pruning), merges them with its rows, stages
-the merged buckets under a folder named after the batch id, and replaces just
-those buckets in the table (dynamic partition overwrite). Post ids carry their
-creation time in the high bits, so a batch of new posts and late edits touches
-the few most recent buckets rather than the whole table. A replayed batch
-whose staged copy is complete finishes from that copy, so a failure between
-staging and replacing loses nothing.
+A micro-batch only appends the merged state of its own rows, and readers merge
+what was appended. A batch applied again, in any order and under any checkpoint,
+adds states that are already there, so it changes no result. The table grows with
+the rows that arrive; ``compact`` brings it back to one row per post.
 """
 
 from __future__ import annotations
@@ -29,16 +25,6 @@ POST_COLUMNS = ["post_id", "created_at", "received_at", "user_id", "lang", "text
 # Preference order among a post's rows; a null counts lowest in every field.
 ORDER_COLUMNS = ["received_at", "text", "created_at", "user_id", "lang"]
 
-# Post ids shifted right by this many bits give the bucket: with ids that hold
-# milliseconds above bit 22, about 1.1 days per bucket. Any id is merged
-# correctly; the shift only sets how much a batch rewrites.
-BUCKET_SHIFT = 48
-BUCKET_COLUMN = "bucket"
-
-
-def bucket_of(post_id: Column, shift: int = BUCKET_SHIFT) -> Column:
-    return F.shiftright(post_id, shift)
-
 
 def _state(batch: DataFrame) -> DataFrame:
     row = F.struct(*POST_COLUMNS)
@@ -52,8 +38,11 @@ def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     new = _state(batch.select(*POST_COLUMNS))
     if current is None:
         return new
-    both = current.select("post_id", "latest", "seen").unionByName(new)
-    return (both.groupBy("post_id")
+    return _merged(current.select("post_id", "latest", "seen").unionByName(new))
+
+
+def _merged(states: DataFrame) -> DataFrame:
+    return (states.groupBy("post_id")
             .agg(F.max_by("latest", F.struct(*[F.col(f"latest.{c}") for c in ORDER_COLUMNS])).alias("latest"),
                  F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen")))
 
@@ -64,71 +53,23 @@ def as_posts(state: DataFrame) -> DataFrame:
                         F.size("seen").cast("bigint").alias("versions"))
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _complete(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p, fs = _fs(spark, folder)
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
-
-
-def _exists(spark: SparkSession, folder: str) -> bool:
-    p, fs = _fs(spark, folder)
-    return fs.exists(p)
-
-
-def _has_buckets(spark: SparkSession, table: str) -> bool:
-    if not _exists(spark, table):
-        return False
-    p, fs = _fs(spark, table)
-    return any(st.isDirectory() and st.getPath().getName().startswith(f"{BUCKET_COLUMN}=")
-               for st in fs.listStatus(p))
-
-
-def read_state(spark: SparkSession, table: str) -> DataFrame | None:
-    """The merged state table, or None before any bucket has been written."""
-    if not _has_buckets(spark, table):
-        return None
-    return spark.read.parquet(table)
-
-
-def upsert_batch(batch: DataFrame, table: str, staging: str, batch_id: int) -> None:
-    """Merge one batch of post rows into the bucketed table."""
-    spark = batch.sparkSession
-    staged = f"{staging}/batch_id={batch_id}"
-    if not _complete(spark, staged):
-        rows = batch.select(*POST_COLUMNS).withColumn(BUCKET_COLUMN, bucket_of(F.col("post_id"))).persist()
-        try:
-            # Distinct bucket ids of the batch: at most one per id range.
-            touched = [r[0] for r in rows.select(BUCKET_COLUMN).distinct().collect()]
-            if not touched:
-                return
-            current = read_state(spark, table)
-            if current is None:
-                # Nothing to protect yet: a replay re-merges whatever this
-                # attempt wrote, and merging is idempotent.
-                merged = merge(None, rows).withColumn(BUCKET_COLUMN, bucket_of(F.col("post_id")))
-                (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy(BUCKET_COLUMN).parquet(table))
-                return
-            current = current.where(F.col(BUCKET_COLUMN).isin(touched))
-            merged = merge(current, rows).withColumn(BUCKET_COLUMN, bucket_of(F.col("post_id")))
-            merged.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(staged)
-        finally:
-            rows.unpersist()
-    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET_COLUMN).parquet(table))
-
-
-def upsert_stream(posts_stream: DataFrame, table: str, checkpoint: str, staging: str,
-                  trigger: dict | None = None) -> None:
-    """Merge every micro-batch of landed posts into the bucketed table."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, table, staging, batch_id)
-
-    sinks.run(posts_stream.writeStream.foreachBatch(handle), checkpoint, trigger)
+def upsert_batch(batch: DataFrame, table: str) -> None:
+    """Add one batch of post rows to the table; adding it again changes nothing that a reader sees."""
+    merge(None, batch).write.mode("append").parquet(table)
+
+
+def read_state(spark: SparkSession, table: str) -> DataFrame:
+    """The merged state table: post_id, latest, seen."""
+    return _merged(spark.read.parquet(table))
+
+
+def compact(spark: SparkSession, table: str, into: str) -> None:
+    """Write the merged state of ``table`` to the new folder ``into``, one row per post, to go on from there."""
+    read_state(spark, table).write.parquet(into)
+
+
+def upsert_stream(posts_stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> None:
+    """Add every micro-batch of landed posts to the table."""
+    # With an empty first batch the table exists even if no post ever arrives.
+    upsert_batch(posts_stream.sparkSession.createDataFrame([], posts_stream.schema), table)
+    sinks.run(posts_stream.writeStream.foreachBatch(lambda batch, batch_id: upsert_batch(batch, table)), checkpoint, trigger)
