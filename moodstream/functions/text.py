@@ -67,13 +67,21 @@ def normalise_keywords(keywords: list[str] | None) -> list[str]:
     return sorted({k.strip().lower() for k in (keywords or []) if k and k.strip()})
 
 
+def clean_keywords(keywords) -> Column:
+    """An array column of keywords as they are matched: trimmed of white space and lower-cased, empties dropped."""
+    trimmed = F.transform(_col(keywords), lambda k: F.lower(F.regexp_replace(k, r"(?U)^\s+|\s+$", "")))
+    return F.array_distinct(F.filter(trimmed, lambda k: k != ""))
+
+
 def mentions_any(text, keywords: list[str] | None) -> Column:
     """True when some keyword equals a word of the text; an empty list is always true.
 
-    Null text never matches a non-empty list.
+    Null text never matches a non-empty list, and a list of blank keywords matches no text.
     """
+    if not keywords:
+        return F.lit(True)
     kws = normalise_keywords(keywords)
     if not kws:
-        return F.lit(True)
+        return F.lit(False)
     return F.coalesce(F.arrays_overlap(words(text), F.array(*[F.lit(k) for k in kws])), F.lit(False))
 

@@ -23,13 +23,12 @@ _TRACK_TYPE = "struct<track_id:bigint,topic:string,match_all:boolean,keywords:ar
 def _track_literal(rows) -> Column:
     items = []
     for r in rows:
-        kws = tx.normalise_keywords(r["keywords"])
         langs = r["langs"]
         items.append(F.struct(
             F.lit(int(r["track_id"])).cast("bigint").alias("track_id"),
             F.lit(r["topic"]).alias("topic"),
-            F.lit(len(r["keywords"] or []) == 0).alias("match_all"),
-            F.array(*[F.lit(k) for k in kws]).cast("array<string>").alias("keywords"),
+            F.lit(r["match_all"]).alias("match_all"),
+            F.array(*[F.lit(k) for k in r["keywords"]]).cast("array<string>").alias("keywords"),
             (F.array(*[F.lit(x) for x in langs]).cast("array<string>") if langs is not None
              else F.lit(None).cast("array<string>")).alias("langs"),
         ))
@@ -53,27 +52,25 @@ def _inline_matches(df: DataFrame, rows, lang_col: str, text_col: str) -> DataFr
 
 
 def _join_matches(df: DataFrame, tracks: DataFrame, lang_col: str, text_col: str) -> DataFrame:
-    norm = F.array_distinct(F.filter(F.transform("keywords", lambda k: F.lower(F.trim(k))), lambda k: k != ""))
-    t = tracks.select("track_id", "topic", "langs", norm.alias("_kws"),
-                      (F.size("keywords") == 0).alias("_all"))
-    keyed = t.where(~F.col("_all")).select("track_id", "topic", "langs", "_kws", F.explode("_kws").alias("_kw"))
+    keyed = tracks.where(~F.col("match_all")).select("track_id", "topic", "langs", F.col("keywords").alias("_kws"),
+                                                     F.explode("keywords").alias("_kw"))
     rows = df.withColumn("_dw", F.array_distinct(F.coalesce(tx.words(F.col(text_col)), F.array().cast("array<string>"))))
     exploded = rows.withColumn("_kw", F.explode("_dw"))
     joined = exploded.join(keyed, "_kw")
     first_hit = F.get(F.array_intersect(F.col("_dw"), F.col("_kws")), 0)
     keyed_matches = (joined.where(_lang_ok(F.col("langs"), F.col(lang_col)) & (F.col("_kw") == first_hit))
                      .drop("_kw", "_kws", "_dw", "langs"))
-    all_rows = t.where(F.col("_all")).limit(MAX_INLINE_TRACKS + 1).collect()
-    if len(all_rows) > MAX_INLINE_TRACKS:
-        raise ValueError(f"more than {MAX_INLINE_TRACKS} tracks without keywords; each copies every post")
-    all_rows = [{"track_id": r["track_id"], "topic": r["topic"], "keywords": [], "langs": r["langs"]} for r in all_rows]
-    match_all = _inline_matches(df, all_rows, lang_col, text_col)
+    # A track without keywords copies every post in its languages, so there are few of them.
+    match_all = _inline_matches(df, tracks.where("match_all").collect(), lang_col, text_col)
     return keyed_matches.unionByName(match_all)
 
 
 def match_tracks(df: DataFrame, tracks: DataFrame, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
     """One row per (input row, matching track): the input columns plus track_id and topic."""
-    rows = tracks.select("track_id", "topic", "keywords", "langs").limit(MAX_INLINE_TRACKS + 1).collect()
+    keywords = F.coalesce("keywords", F.array().cast("array<string>"))
+    tracks = tracks.select("track_id", "topic", "langs", tx.clean_keywords(keywords).alias("keywords"),
+                           (F.size(keywords) == 0).alias("match_all"))
+    rows = tracks.limit(MAX_INLINE_TRACKS + 1).collect()
     if len(rows) <= MAX_INLINE_TRACKS:
         return _inline_matches(df, rows, lang_col, text_col)
     return _join_matches(df, tracks, lang_col, text_col)

@@ -63,10 +63,29 @@ def test_inline_and_join_matching_agree(spark, monkeypatch):
     assert inline.count((5, 1)) == 1
 
 
-def test_tracks_table_matches(spark, small_dir):
+def test_blank_keywords_match_no_text(spark):
+    from moodstream.functions import text as tx
+    # Made-up texts for the test.
+    df = spark.createDataFrame([("crew here",), (None,)], "text string")
+    assert df.where(tx.mentions_any("text", ["  "])).count() == 0 and df.where(tx.mentions_any("text", [])).count() == 2
+
+
+def test_keywords_are_trimmed_of_all_white_space_in_both_forms(spark, monkeypatch):
+    import moodstream.operators.tracks as tr
+    # Made-up tracks and text for the test; the last two have no keywords.
+    tracks = spark.createDataFrame([(1, "a", ["\tCrew\n"], None), (2, "b", ["  "], None), (3, "c", [], ["en"]), (4, "d", None, None)],
+                                   "track_id long, topic string, keywords array<string>, langs array<string>")
+    df = spark.createDataFrame([("en", "the crew")], "lang string, text string")
+    for bound in (256, 1):
+        monkeypatch.setattr(tr, "MAX_INLINE_TRACKS", bound)
+        assert sorted(r.track_id for r in tr.match_tracks(df, tracks).collect()) == [1, 3, 4]
+
+
+def test_tracks_table_matches(spark, small_dir, monkeypatch):
     posts = read_table(spark, small_dir, "posts").select("post_id", "received_at", "lang", "text")
     tracks = read_table(spark, small_dir, "tracks")
     import moodstream.operators.tracks as tr
     a = match_tracks(posts, tracks).select("track_id", "post_id", "received_at")
-    b = tr._join_matches(posts, tracks, "lang", "text").select("track_id", "post_id", "received_at")
+    monkeypatch.setattr(tr, "MAX_INLINE_TRACKS", 1)
+    b = tr.match_tracks(posts, tracks).select("track_id", "post_id", "received_at")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
