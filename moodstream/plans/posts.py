@@ -125,8 +125,10 @@ def top_posting_users(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
 
 def top_negative_users(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The k authors with the most negative English posts."""
-    scored = _english_scored(spark, tables_dir, "user_id").where(F.col("label") == NEGATIVE)
-    per_user = scored.groupBy("user_id").agg(F.count("*").alias("negative_posts"))
+    # The label is tested inside the aggregate: a filter on it would repeat the scorer.
+    negative = F.count_if(F.col("label") == NEGATIVE)
+    per_user = (_english_scored(spark, tables_dir, "user_id").groupBy("user_id")
+                .agg(negative.alias("negative_posts")).where(F.col("negative_posts") > 0))
     return top_k(per_user, k, [F.col("negative_posts").desc(), F.col("user_id").asc()]).select(
         "rank", "user_id", "negative_posts")
 
@@ -215,7 +217,8 @@ def approx_distinct_texts_per_day(spark: SparkSession, tables_dir: str) -> DataF
     df = posts(spark, tables_dir).select("created_at", "text")
     return (df.groupBy(utc_day("created_at").alias("day"))
             .agg(F.count("*").alias("rows"),
-                 _distinct_estimate("text").alias("texts")))
+                 # The sketch passes over the empty text.
+                 (_distinct_estimate("text") + F.max(F.when(F.col("text") == "", 1).otherwise(0))).alias("texts")))
 
 
 def approx_text_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
