@@ -29,30 +29,31 @@ def scored_messages(posts_stream: DataFrame, lexicon: Lexicon, keywords: list[st
 
 
 def publish_to_folder(messages: DataFrame, output: str, checkpoint: str,
-                      trigger: dict | None = None) -> None:
+                      trigger: dict | None = None, keep_running: bool = False) -> None:
     """Append messages to a Parquet folder; exactly-once with the checkpoint."""
     sinks.run(messages.writeStream.format("parquet").option("path", output).outputMode("append"),
-              checkpoint, trigger)
+              checkpoint, trigger, keep_running=keep_running)
 
 
 def publish_to_topic(messages: DataFrame, topic: str, bootstrap_servers: str, checkpoint: str,
-                     trigger: dict | None = None) -> None:
+                     trigger: dict | None = None, keep_running: bool = False) -> None:
     """Publish messages to a topic with Spark's Kafka sink (at-least-once)."""
     writer = (messages.select(F.col("key").cast("string"), F.col("value").cast("string"))
               .writeStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
               .option("topic", topic))
-    sinks.run(writer, checkpoint, trigger)
+    sinks.run(writer, checkpoint, trigger, keep_running=keep_running)
 
 
-def print_batches(messages: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
-                  rows_per_batch: int = 20) -> None:
-    """Print every micro-batch to the console and keep a copy of what was scored."""
+def print_batches(messages: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> None:
+    """Print every row of each micro-batch to the console and keep a copy of what was scored."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            (batch.write.format("console").option("numRows", str(rows_per_batch))
-             .option("truncate", "false").save())
+            print(f"Batch {batch_id}: {', '.join(batch.columns)}")
+            # One partition at a time is held here.
+            for row in batch.toLocalIterator():
+                print(*row, sep="\t")
             sinks.write_batch(batch, output, batch_id)
         finally:
             batch.unpersist()
@@ -163,9 +164,12 @@ def window_label_counts(posts_stream: DataFrame, lexicon: Lexicon, width: str =
 def sliding_average(posts_stream: DataFrame, lexicon: Lexicon, width: str = "1 hour",
                     slide: str = "15 minutes") -> DataFrame:
     """Posts and mean weighted score of English posts with sentences, per sliding window."""
-    scored = english_labelled(posts_stream, lexicon, scores=True).where(F.col("main_class") >= 0)
+    scored = english_labelled(posts_stream, lexicon, scores=True)
+    has = F.col("main_class") >= 0
+    # Posts without sentences are left out inside the aggregate: a filter would repeat the scorer.
     return (scored.groupBy(F.window("created_at", width, slide).alias("w"))
-            .agg(F.count("*").alias("posts"), F.avg("weighted").alias("avg_weighted"))
+            .agg(F.count_if(has).alias("posts"), F.avg(F.when(has, F.col("weighted"))).alias("avg_weighted"))
+            .where(F.col("posts") > 0)
             .select(F.col("w.start").alias("window_start"), "posts", "avg_weighted"))
 
 

@@ -63,20 +63,20 @@ def overwrite_table(table: str, fmt: str = "parquet") -> Callable[[DataFrame, in
 
 
 def run(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None,
-        query_name: str | None = None) -> StreamingQuery:
+        query_name: str | None = None, keep_running: bool = False) -> StreamingQuery:
     """Start a checkpointed stream and wait until it has drained its input.
 
     With the drain trigger the query stops by itself; with a processing-time
     trigger it runs micro-batches at that interval until all input available
-    at start has been processed, then stops. Without waiting, return the
-    running query instead by calling ``start`` yourself.
+    at start has been processed, then stops. With ``keep_running`` it goes on
+    with whatever arrives until it is stopped.
     """
     trig = trigger or DRAIN_TRIGGER
     w = writer.option("checkpointLocation", checkpoint).trigger(**trig)
     if query_name:
         w = w.queryName(query_name)
     q = w.start()
-    if trig.get("availableNow"):
+    if keep_running or trig.get("availableNow"):
         q.awaitTermination()
     else:
         q.processAllAvailable()

@@ -9,7 +9,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from moodstream.operators import filters, latest, scoring
-from moodstream.sources.tables import POSTS, stream_json_posts
+from moodstream.plans.common import lexicon
+from moodstream.sources.tables import POSTS, read_table, stream_json_posts, stream_table
 from moodstream.streaming import jobs, sinks
 
 
@@ -143,21 +144,39 @@ def test_audit_table_equals_messages(spark, small_dir):
     assert a.count() > 0 and a.exceptAll(m).count() == 0 and m.exceptAll(a).count() == 0
 
 
-def test_bucketed_upsert_replays_and_splits(spark):
+def test_upsert_applied_again_changes_nothing(spark):
     import datetime as dt
     t = lambda m: dt.datetime(2026, 3, 1, 10, m)
-    big = 1 << 48
-    # Made-up posts for the test, spread over three id-range buckets.
-    rows = [(1, t(0), t(1), 7, "en", "a"), (1, t(0), t(4), 7, "en", "b"), (big + 2, t(0), t(2), 8, "es", "c"),
-            (big + 2, t(0), t(2), 8, "es", "c"), (3 * big + 5, t(0), t(3), 9, None, None)]
+    # Made-up posts for the test.
+    rows = [(1, t(0), t(1), 7, "en", "a"), (1, t(0), t(4), 7, "en", "b"), (2, t(0), t(2), 8, "es", "c"),
+            (2, t(0), t(2), 8, "es", "c"), (5, t(0), t(3), 9, None, None)]
     root = tempfile.mkdtemp(prefix="upsert-")
-    table, staging = os.path.join(root, "table"), os.path.join(root, "staging")
-    latest.upsert_batch(_rows(spark, rows[3:]), table, staging, 0)
-    latest.upsert_batch(_rows(spark, rows[:2]), table, staging, 1)
-    latest.upsert_batch(_rows(spark, rows[:2]), table, staging, 1)
-    latest.upsert_batch(_rows(spark, rows[2:3]), table, staging, 2)
-    got = latest.as_posts(latest.read_state(spark, table))
+    table, small = os.path.join(root, "table"), os.path.join(root, "small")
+    for part in (rows[:1], rows[1:3], rows[3:], rows[1:3], rows[:1]):
+        latest.upsert_batch(_rows(spark, part), table)
+    latest.compact(spark, table, small)
     want = latest.as_posts(latest.merge(None, _rows(spark, rows)))
+    for folder in (table, small):
+        got = latest.as_posts(latest.read_state(spark, folder))
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert spark.read.parquet(small).count() == 3
+
+
+def test_console_prints_every_row(spark, small_dir, capsys):
+    root = tempfile.mkdtemp(prefix="console-")
+    jobs.print_batches(stream_table(spark, small_dir, "posts").select("post_id"), f"{root}/printed", f"{root}/_checkpoint")
+    printed = [line for line in capsys.readouterr().out.splitlines() if not line.startswith("Batch ")]
+    assert len(printed) == read_table(spark, small_dir, "posts").count()
+
+
+def test_live_publishing_resumes(spark, small_dir):
+    """New files between two runs are published once, and nothing is published again."""
+    from moodstream import live
+    root = tempfile.mkdtemp(prefix="live-")
+    posts = read_table(spark, small_dir, "posts")
+    for part in (0, 1):
+        posts.where(F.pmod("post_id", F.lit(2)) == part).write.mode("append").parquet(f"{root}/posts")
+        live.main([f"{root}/posts", small_dir, f"{root}/_checkpoint", "--out", f"{root}/messages", "--drain"])
+    got = spark.read.parquet(f"{root}/messages").select("key", "value")
+    want = jobs.scored_messages(posts, lexicon(spark, small_dir))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    buckets = {r[0] for r in latest.read_state(spark, table).select("bucket").distinct().collect()}
-    assert buckets == {0, 1, 3}
