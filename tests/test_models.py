@@ -68,6 +68,16 @@ def test_rounded_regressor_stays_in_label_range(spark, split):
     assert all(p in (0.0, 1.0, 2.0) for p in preds)
 
 
+def test_boosted_trees_predict_label_indexes(spark, split):
+    train, test = split
+    pipeline, grid, _ = models.build("gbt_regression", 3)
+    assert len(grid) == 12
+    smallest = min(grid, key=lambda point: sum(point.values()))
+    rows = pipeline.fit(train, smallest).transform(test).select("prediction", "label").collect()
+    assert {r["prediction"] for r in rows} <= {0.0, 1.0, 2.0}
+    assert sum(r["prediction"] == r["label"] for r in rows) / len(rows) > 0.6
+
+
 def test_sentence_model_scores_posts(spark):
     levels = sentence_model.LEVELS
     # Made-up labelled sentences for the test.
