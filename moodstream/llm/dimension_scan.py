@@ -118,7 +118,8 @@ def nearest_neighbours(table: DataFrame, id_col: str = "vec_id", vector_col: str
             for query_id, query, turned_query in zip(asking["id"], wanted, np.column_stack([wanted, np.zeros(len(wanted))]) @ rotation):
                 near = scan(turned_query, blocks, k + 1)
                 near = near[ids[near] != query_id]
-                scores = plain[near] @ query
+                # Summed row by row, so that equal vectors get equal scores wherever they stand.
+                scores = (plain[near] * query).sum(axis=1)
                 best = np.lexsort((ids[near], -scores))[:k]
                 out.append(pd.DataFrame({"query_id": query_id, "id": ids[near[best]], "score": scores[best]}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "id": [], "score": []})

@@ -1,14 +1,17 @@
 """Find passages that repeat across documents by content-defined chunking.
 
-A gear hash rolls over the text; a chunk ends with the word at which the hash
-falls below a limit. The hash sees only the last 16 bytes, so the same passage is
-cut alike wherever it stands, and insertions shift nothing. Chunks with equal
-digests in several documents are repeated; runs of them make up passages.
+A gear hash rolls over the text and sets a cut after each word at which it falls
+below a limit. The hash sees only the last 16 bytes, so the same passage is cut
+alike wherever it stands, and insertions shift nothing. From every cut a chunk
+reaches to the first cut that gives it enough words to be no chance match, so
+chunks overlap. Chunks with equal digests in several documents are repeated;
+runs of them make up passages.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,66 +20,74 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 GEAR = np.random.default_rng(97).integers(0, 2 ** 32, 256, dtype=np.uint32)
-WORDS_PER_CHUNK = 4
-# Chunks cut off at both ends of a passage leave this many words of one with over 50.
+WORDS_PER_CUT = 4
+# Fewer words in a row recur by chance in a large corpus.
+CHUNK_WORDS = 16
+# The words before the first and after the last cut of a passage are lost; this many are left of one with over 50.
 LEAST_WORDS = 25
 
 
-def chunk_ends(text: bytes) -> np.ndarray:
-    """Positions of the spaces after which a new chunk starts."""
+def cuts(text: bytes, spaces: np.ndarray) -> np.ndarray:
+    """Those of the text's ``spaces`` (positions) at which it is cut."""
     # Each byte's gear value is shifted by two bits for every later byte; doubling adds 1, 2, 4 and 8 earlier bytes.
     rolled = GEAR[np.frombuffer(text, dtype=np.uint8)]
     for reach in (1, 2, 4, 8):
         earlier = rolled[:-reach] << np.uint32(2 * reach)
         rolled = rolled.copy()
         rolled[reach:] += earlier
-    spaces = np.flatnonzero(np.frombuffer(text, dtype=np.uint8) == 32)
-    return spaces[rolled[spaces] < 2 ** 32 // WORDS_PER_CHUNK]
+    return spaces[rolled[spaces] < 2 ** 32 // WORDS_PER_CUT]
 
 
-def chunks_of(text: str | None) -> tuple[list[int], list[int]]:
-    """Digest and number of words of every chunk of a whole text, in order; white space and case A-Z don't count."""
+def chunks_of(text: str | None) -> tuple[list[int], np.ndarray, np.ndarray]:
+    """Digest, first word and number of words of every chunk of a whole text, in order; white space and case A-Z don't count."""
     plain = b" ".join((text or "").encode().lower().split())
-    if not plain:
-        return [], []
-    edges = [0, *(chunk_ends(plain) + 1).tolist(), len(plain) + 1]
-    parts = [plain[a:b - 1] for a, b in zip(edges, edges[1:])]
-    return [xxhash.xxh64_intdigest(p) - 2 ** 63 for p in parts], [p.count(b" ") + 1 for p in parts]
+    spaces = np.flatnonzero(np.frombuffer(plain, dtype=np.uint8) == ord(" "))
+    if len(spaces) + 1 < CHUNK_WORDS:
+        return [], np.zeros(0, np.int64), np.zeros(0, np.int64)
+    edges = np.concatenate([[0], cuts(plain, spaces) + 1, [len(plain) + 1]])
+    word = np.searchsorted(spaces, edges)
+    last = np.searchsorted(word, word + CHUNK_WORDS)
+    last = last[last < len(edges)]
+    first = np.arange(len(last))
+    digests = [xxhash.xxh64_intdigest(plain[a:b]) - 2 ** 63 for a, b in zip(edges[first].tolist(), (edges[last] - 1).tolist())]
+    return digests, word[first], word[last] - word[first]
 
 
 def document_chunks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, digest, chunk, first_word, words) for every chunk of every row with an id."""
+    """(id, digest, first_word, words) for every chunk of every row with an id."""
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                rows = batch.slice(first, 500)
-                cut = [chunks_of(t.as_py()) for t in rows.column(1)]
-                counts = np.array([len(d) for d, _ in cut], dtype=np.int64)
-                words = [np.array(w, dtype=np.int32) for _, w in cut]
-                joined = lambda arrays, kind: pa.array(np.concatenate([*arrays, np.zeros(0, np.int32)]).astype(np.int32), kind)
+            for start in range(0, batch.num_rows, 500):
+                rows = batch.slice(start, 500)
+                digests, first, words = zip(*[chunks_of(t.as_py()) for t in rows.column(1)])
+                owner = np.repeat(np.arange(rows.num_rows), [len(d) for d in digests])
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0).take(pa.array(np.repeat(np.arange(rows.num_rows), counts))),
-                     pa.array([d for digests, _ in cut for d in digests], pa.int64()),
-                     joined([np.arange(n) for n in counts], pa.int32()), joined([np.cumsum(w) - w for w in words], pa.int32()),
-                     joined(words, pa.int32())], ["id", "digest", "chunk", "first_word", "words"])
+                    [rows.column(0).take(pa.array(owner)), pa.array(chain.from_iterable(digests), pa.int64()),
+                     pa.array(np.concatenate(first), pa.int32()), pa.array(np.concatenate(words), pa.int32())],
+                    ["id", "digest", "first_word", "words"])
 
     return (docs.select(F.col(id_col).cast("long"), F.col(text_col)).where(F.col(id_col).isNotNull())
-            .mapInArrow(chunks, "id long, digest long, chunk int, first_word int, words int"))
+            .mapInArrow(chunks, "id long, digest long, first_word int, words int"))
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
-    """(id, first_word, words, first_id): each stretch of a document whose chunks all stand in other documents too.
+    """(id, first_word, words, first_id): each stretch of a document covered by chunks that stand in other documents too.
 
     Stretches under ``least_words`` words are left out; a passage of over 50
-    words that repeats keeps more than that of itself in whole chunks. first_id
-    is the smallest id among the documents that hold its chunks. Null ids and
-    texts have no passages; a row repeated with its id isn't another document.
+    words that repeats keeps more than that of itself between its outer cuts.
+    first_id is the smallest id among the documents that hold its chunks. Null
+    ids and texts have no passages; a row repeated with its id isn't another
+    document.
     """
     chunks = document_chunks(docs, id_col, text_col)
     shared = (chunks.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
               .where("first_id < last_id").select("digest", "first_id"))
-    found = chunks.join(shared, "digest").groupBy("id", "chunk", "first_word", "words").agg(F.min("first_id").alias("first_id"))
-    run = F.col("chunk") - F.row_number().over(Window.partitionBy("id").orderBy("chunk", "first_word"))
-    return (found.withColumn("run", run).groupBy("id", "run")
-            .agg(F.min("first_word").alias("first_word"), F.sum("words").alias("words"), F.min("first_id").alias("first_id"))
+    found = chunks.join(shared, "digest").groupBy("id", "first_word", "words").agg(F.min("first_id").alias("first_id"))
+    in_order = Window.partitionBy("id").orderBy("first_word", "words")
+    end = F.col("first_word") + F.col("words")
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(F.col("first_word") > reached, F.lit(True)).cast("int")
+    return (found.withColumn("starts", starts).withColumn("run", F.sum("starts").over(in_order))
+            .groupBy("id", "run").agg(F.min("first_word").alias("first_word"), (F.max(end) - F.min("first_word")).alias("words"),
+                                      F.min("first_id").alias("first_id"))
             .where(F.col("words") >= least_words).select("id", "first_word", "words", "first_id"))

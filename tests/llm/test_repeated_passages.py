@@ -22,11 +22,19 @@ def test_planted_passages_are_found_despite_insertions(spark):
     assert found <= expected and len(found) >= 0.97 * len(expected)
 
 
+def test_phrases_that_recur_by_chance_are_no_passages(spark):
+    rng = random.Random(6)
+    rows = [(i, " ".join(rng.choice(["the", "a", "sea", "runs", "to", "wide", "old"]) for _ in range(400))) for i in range(300)]
+    assert repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+
+
 def test_chunks_cover_the_text():
     text = " ".join(str(i * i) for i in range(3000))
-    digests, words = repeated_passages.chunks_of(text)
-    assert sum(words) == 3000 and len(digests) == len(words) and 2 < 3000 / len(words) < 6
-    assert repeated_passages.chunks_of(None) == repeated_passages.chunks_of(" \n") == ([], [])
+    digests, first, words = repeated_passages.chunks_of(text)
+    assert len(digests) == len(first) == len(words) and 2 < 3000 / len(words) < 6
+    assert {w for f, n in zip(first, words) for w in range(f, f + n)} >= set(range(2950))
+    assert first[0] == 0 and min(words) >= repeated_passages.CHUNK_WORDS
+    assert repeated_passages.chunks_of(None)[0] == repeated_passages.chunks_of(" \n")[0] == []
 
 
 def test_odd_rows(odd_docs, no_docs):
