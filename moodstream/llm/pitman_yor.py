@@ -28,8 +28,10 @@ PARENT = CONTEXTS
 STRENGTH = 1.0
 # Distinct (word, context) pairs that a task counts before it passes them on.
 PAIRS_HELD = 1 << 20
-# Words with at least this share of all tokens, so at most this many, are looked up in every task; others by a join.
-COMMON_WORDS = 1 << 17
+# At most this many of the most frequent words are looked up in every task; others by a join.
+COMMON_WORDS = 1 << 18
+# Texts whose rare words a task holds at once.
+TEXTS_HELD = 500
 
 OF_BYTE = np.full(256, CONTEXTS - 1, dtype=np.int8)
 OF_BYTE[ord("a"):ord("z") + 1] = np.arange(1, 27)
@@ -171,6 +173,18 @@ def predictive(words: DataFrame, samples: list[tuple[Restaurants, int]]) -> Data
     return words.mapInArrow(predict, "word binary, count long, shared double, contexts array<int>, extra array<float>")
 
 
+def most_frequent(vocabulary: DataFrame, most: int) -> DataFrame:
+    """The words above the least frequency that at most ``most`` words reach, in steps of a twelfth or so."""
+    step = F.floor(F.log2("count") * 8)
+    least, words = None, 0
+    for r in vocabulary.groupBy(step.alias("step")).agg(F.count("*").alias("words")).orderBy(F.desc("step")).collect():
+        words += r["words"]
+        if words > most:
+            break
+        least = r["step"]
+    return vocabulary.where(F.lit(False) if least is None else step >= least)
+
+
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", folds: int = 7, held_out_fold: int = 2,
                 burn_in: int = 1, samples: int = 3) -> DataFrame:
     """log10 probability of every whole text, learned from all rows outside the held-out fold.
@@ -195,7 +209,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     to_new = np.mean([now.to_new_table for now, _ in kept], axis=0)
     floor = train_tokens + distinct + 1
 
-    common = vocabulary.where(F.col("count") >= max(1, train_tokens / COMMON_WORDS)).toArrow()
+    common = most_frequent(vocabulary, COMMON_WORDS).toArrow()
     index = {w: i for i, w in enumerate(common.column("word").to_pylist())}
     chances = np.outer(common.column("shared").to_numpy(), to_new[:CONTEXTS])
     for i, (contexts, extra) in enumerate(zip(common.column("contexts"), common.column("extra"))):
@@ -207,31 +221,32 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         index, log_chances, log_known = lookup.value
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            columns: list[list] = [[] for _ in range(7)]
-            rare = []
-            for text in batch.column(1):
-                tokens, contexts = tokens_of(text.as_py())
-                at = np.fromiter((index.get(t, -1) for t in tokens), dtype=np.int64, count=len(tokens))
-                missing = np.flatnonzero(at < 0)
-                # The text's own row joins no word, as no word holds white space.
-                rare.append([{"word": b" %d" % row, "context": -1}, *[{"word": tokens[i], "context": contexts[i]} for i in missing]])
-                for column, value in zip(columns, (row, len(tokens), len(tokens) - len(missing), float(log_known[at].sum()),
-                                                   float(log_chances[at, contexts].sum(dtype=np.float64)))):
-                    column.append(value)
-                row += 1
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), *[pa.array(c, pa.int64()) for c in columns[:3]],
-                 *[pa.array(c, pa.float64()) for c in columns[3:5]],
-                 pa.array(rare, pa.list_(pa.struct([("word", pa.binary()), ("context", pa.int32())])))],
-                ["id", "held_out", "row", "n_tokens", "n_known", "base_score", "score", "rare"])
+            for start in range(0, batch.num_rows, TEXTS_HELD):
+                texts = batch.slice(start, TEXTS_HELD)
+                words, word_contexts, own, totals = [], [], [], []
+                for number, text in enumerate(texts.column(1), row):
+                    tokens, contexts = tokens_of(text.as_py())
+                    at = np.fromiter((index.get(t, -1) for t in tokens), dtype=np.int64, count=len(tokens))
+                    missing = np.flatnonzero(at < 0).tolist()
+                    # The text's own row joins no word, as no word holds white space.
+                    own.append(len(words))
+                    words += [b" %d" % number, *[tokens[i] for i in missing]]
+                    word_contexts += [-1, *[contexts[i] for i in missing]]
+                    totals.append((len(tokens), len(tokens) - len(missing), float(log_known[at].sum()),
+                                   float(log_chances[at, contexts].sum(dtype=np.float64))))
+                text_of = np.repeat(np.arange(len(own)), np.diff([*own, len(words)]))
+                # What belongs to the whole text stands in its own row only.
+                once = pa.array(text_of, mask=np.array(word_contexts) >= 0)
+                yield pa.RecordBatch.from_arrays(
+                    [texts.column(0).take(once), texts.column(2).take(once), pa.array(text_of + row), pa.array(words, pa.binary()),
+                     pa.array(word_contexts, pa.int32()), *[pa.array(c).take(once) for c in zip(*totals)]],
+                    ["id", "held_out", "row", "word", "context", "n_tokens", "n_known", "base_score", "score"])
+                row += len(own)
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    partly = (docs.select(F.col(id_col), F.col(text_col), held_out.alias("held_out"))
-              .mapInArrow(score, f"id {id_type}, held_out boolean, row long, n_tokens long, n_known long, base_score double, "
-                                 "score double, rare array<struct<word: binary, context: int>>"))
-    own = F.col("r.context") < 0
-    local = [F.when(own, F.col(c)).alias(c) for c in ("id", "held_out", "n_tokens", "n_known", "base_score", "score")]
-    entries = partly.select("*", F.explode("rare").alias("r")).select("row", "r.word", "r.context", *local)
+    entries = (docs.select(F.col(id_col), F.col(text_col), held_out.alias("held_out"))
+               .mapInArrow(score, f"id {id_type}, held_out boolean, row long, word binary, context int, n_tokens long, n_known long, "
+                                  "base_score double, score double"))
     new_table = F.element_at(F.array(*[F.lit(float(p)) for p in to_new[:CONTEXTS]]), F.greatest("context", F.lit(0)) + 1)
     at = F.nullif(F.array_position("contexts", F.col("context")).cast("int"), F.lit(0))
     chance = F.coalesce(new_table * F.col("shared") + F.coalesce(F.element_at("extra", at), F.lit(0.0)),
