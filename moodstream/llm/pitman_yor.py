@@ -212,8 +212,9 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     common = most_frequent(vocabulary, COMMON_WORDS).toArrow()
     index = {w: i for i, w in enumerate(common.column("word").to_pylist())}
     chances = np.outer(common.column("shared").to_numpy(), to_new[:CONTEXTS])
-    for i, (contexts, extra) in enumerate(zip(common.column("contexts"), common.column("extra"))):
-        chances[i, contexts.as_py()] += extra.as_py()
+    seen, extra = common.column("contexts").combine_chunks(), common.column("extra").combine_chunks()
+    word = np.repeat(np.arange(len(seen)), seen.value_lengths().to_numpy())
+    chances[word, seen.flatten().to_numpy()] += extra.flatten().to_numpy()
     known = np.append(np.log10((common.column("count").to_numpy() + 1) / floor), 0.0)
     lookup = spark.sparkContext.broadcast((index, np.append(np.log10(chances), np.zeros((1, CONTEXTS)), axis=0).astype(np.float32), known))
 
