@@ -18,17 +18,26 @@ ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX_STRING = r"[0-9a-f]{24,}"
 KINDS = ("assign", "access", "hex")
 
-# Candidates for the entropy test: long runs of the characters that keys are written in.
+# Candidates for the entropy test: long runs of the characters that keys are written in. A string of a
+# known format is a match of its own, so what stands before and after it is tested by itself.
 SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = rf"{ACCESS_KEY}|{HEX_STRING}|(?=[A-Za-z0-9+/_=-]{{20}})(?:(?!AKIA[A-Z0-9]{{16}}|[0-9a-f]{{24}})[A-Za-z0-9+/_=-]){{20,}}+"
 WINDOW = 20
 # Bits per character that a window must reach, by the characters of its candidate.
-# A window of 20 has at most 4.32 bits; random hex digits have about 3.3.
-LEAST_BITS = ((r"^[0-9a-fA-F]+$", 3.0), (r"^[A-Za-z0-9]+$", 3.75), (r"", 3.85))
-# Strings that look random but are no secrets: words without digits, numbers,
-# UUIDs, content digests, and strings already found by their format.
-ALLOWED = (r"^[A-Za-z+/_=-]+$", r"^[0-9+/_=-]+$", r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-           r"^(sha(1|256|384|512)|md5)[-=_]", f"{ACCESS_KEY}|{HEX_STRING}")
+# A window of 20 has at most 4.32 bits; random hex digits have about 3.3, random letters of one case 3.7.
+LEAST_BITS = ((r"^[0-9a-fA-F]+$", 3.0), (r"^[A-Za-z+/_=-]+$", 3.2), (r"^[A-Za-z0-9]+$", 3.75), (r"", 3.85))
+# Strings that look random but are no secrets: numbers, UUIDs, content digests,
+# and strings already found by their format. Each pattern covers the whole string.
+ALLOWED = (r"^[0-9+/_=-]+$", r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
+           r"^md5[-=_]([0-9a-fA-F]{32}|[A-Za-z0-9+/_-]{22}(==)?)$", r"^sha1[-=_]([0-9a-fA-F]{40}|[A-Za-z0-9+/_-]{27}=?)$",
+           r"^sha256[-=_]([0-9a-fA-F]{64}|[A-Za-z0-9+/_-]{43}=?)$", r"^sha384[-=_]([0-9a-fA-F]{96}|[A-Za-z0-9+/_-]{64})$",
+           r"^sha512[-=_]([0-9a-fA-F]{128}|[A-Za-z0-9+/_-]{86}(==)?)$", f"^({ACCESS_KEY}|{HEX_STRING})$")
+# Pairs of letters that are common in words. They make up most pairs of a word
+# in European languages, and about a quarter of those of random letters.
+WORD_PAIRS = """th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de hi ri ro ic ne ea ra
+    ce li ch ll be ma si om ur ca el ta la ns di fo ho pe ec pr no ct us ac ot il tr ly nc et ut ss so rs un lo wa ge ie wh ee wi em ad ol
+    rt po we na ul ni ts mo ow pa im mi ai sh ir su id os iv ia am fi ci vi pl ig tu ev ld ry mp fe bl ab gh ty op wo sa ay ex ke fr oo av
+    ag if ap gr od bo sp rd do uc bu ei ov rm ep tt oc fa ef cu sc gi da cr cl du ga qu ue ba ls va um up lu ht au ck br ru""".split()
 BLOCK = 256
 
 
@@ -64,11 +73,22 @@ def random_part(word: Column) -> Column:
 
     A window slides over the word. The counts of its characters, and with them
     its entropy, are updated for the character that enters and the one that leaves.
+    Without digits in ``word``, windows that read like words don't count: those
+    in which at least half of the pairs of letters are common in words.
     """
-    codes = F.transform(F.split(word, ""), lambda c: F.instr(F.lit(SYMBOLS), c))
+    letters = F.split(word, "")
+    codes = F.transform(letters, lambda c: F.instr(F.lit(SYMBOLS), c))
+    digits = word.rlike("[0-9]")
+    common = [p for pair in WORD_PAIRS for p in (pair, pair.title(), pair.upper())]
+    # 1 for each character that makes an uncommon pair with the one before it, -1 for a common pair.
+    strange = F.when(digits, F.array_repeat(F.lit(0), F.length(word))).otherwise(F.zip_with(
+        F.slice(F.concat(F.array(F.lit("")), letters), F.lit(1), F.length(word)), letters,
+        lambda before, c: F.when(F.concat(before, c).isin(common), -1).when(F.concat(before, c).rlike("^[A-Za-z]{2}$"), 1).otherwise(0)))
     weigh = lambda n: F.when(n > 0, n * F.log2(n.cast("double"))).otherwise(0.0)
     least = F.coalesce(*[F.when(word.rlike(p), F.lit(bits)) for p, bits in LEAST_BITS])
-    start = F.struct(F.array_repeat(F.lit(0), len(SYMBOLS)).alias("counts"), F.lit(0.0).alias("sum"),
+    start = F.struct(F.array_repeat(F.lit(0), len(SYMBOLS)).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0).alias("strange"),
+                     # Held in the state, so that they are worked out once for a word and not for each window.
+                     digits.alias("digits"), least.alias("least"),
                      F.lit(0).alias("first"), F.lit(0).alias("last"))
 
     def slide(state: Column, move: Column) -> Column:
@@ -78,14 +98,17 @@ def random_part(word: Column) -> Column:
         total = state["sum"] + F.when(moved, weigh(count(enters) + 1) - weigh(count(enters))
                                       + weigh(F.greatest(count(leaves) - 1, F.lit(0))) - weigh(count(leaves))).otherwise(0.0)
         counts = F.transform(state["counts"], lambda n, i: n + (i == enters - 1).cast("int") - (i == leaves - 1).cast("int"))
-        random = (move["at"] >= WINDOW) & (F.log2(F.lit(float(WINDOW))) - total / WINDOW >= least)
-        return F.struct(counts.alias("counts"), total.alias("sum"),
+        strangeness = state["strange"] + move["strange"] - move["no_longer"]
+        random = (move["at"] >= WINDOW) & (state["digits"] | (strangeness > 0)) & (F.log2(F.lit(float(WINDOW))) - total / WINDOW >= state["least"])
+        return F.struct(counts.alias("counts"), total.alias("sum"), strangeness.alias("strange"), state["digits"].alias("digits"), state["least"].alias("least"),
                         F.when(random & (state["first"] == 0), move["at"]).otherwise(state["first"]).alias("first"),
                         F.when(random, move["at"]).otherwise(state["last"]).alias("last"))
 
     leaving = F.slice(F.concat(F.array_repeat(F.lit(0), WINDOW), codes), F.lit(1), F.length(word))
-    moves = F.transform(F.arrays_zip(codes.alias("enters"), leaving.alias("leaves")), lambda m, i: F.struct(
-        m["enters"].alias("enters"), m["leaves"].alias("leaves"), (i + 1).alias("at")))
+    # A window has one pair less than characters.
+    no_longer = F.slice(F.concat(F.array_repeat(F.lit(0), WINDOW - 1), strange), F.lit(1), F.length(word))
+    moves = F.transform(F.arrays_zip(codes.alias("enters"), leaving.alias("leaves"), strange.alias("strange"), no_longer.alias("no_longer")),
+                        lambda m, i: F.struct(*[m[c].alias(c) for c in ("enters", "leaves", "strange", "no_longer")], (i + 1).alias("at")))
     return F.aggregate(moves, start, slide, lambda s: F.struct(s["first"], s["last"]))
 
 
