@@ -1,9 +1,9 @@
 """Score texts with a hierarchical Pitman-Yor language model.
 
-Each word is drawn in the restaurant of its context, the last letter of the word
-before it. All contexts share one parent restaurant. In a restaurant a word's
-occurrences (customers) sit at tables; every table sends one customer to the
-parent. Seatings are sampled by Gibbs sweeps over all words of the corpus, and a
+Each word is drawn in the restaurant of its context, the whole word before it.
+All contexts share one parent restaurant. In a restaurant a word's occurrences
+(customers) sit at tables; every table sends one customer to the parent. In each
+sweep all customers are seated anew given the totals of the sweep before, and a
 word's probability is averaged over the last sweeps. The parent's base measure
 has no atoms: what it gives to new tables is the chance of a word never seen.
 """
@@ -17,71 +17,56 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodstream.llm.common import fold, stored
 
 END = b"\n"  # closes every text; no word holds white space
-CONTEXTS = 28  # start of text, a to z, anything else
-PARENT = CONTEXTS
 STRENGTH = 1.0
-# Distinct (word, context) pairs that a task counts before it passes them on.
+# Distinct pairs of words that a task counts before it passes them on.
 PAIRS_HELD = 1 << 20
-# At most this many of the most frequent words are looked up in every task; others by a join.
-COMMON_WORDS = 1 << 18
-# Texts whose rare words a task holds at once.
+# At most this many of the most frequent pairs are looked up in every task; others by a join.
+COMMON_PAIRS = 1 << 18
+# Texts whose rare pairs a task holds at once.
 TEXTS_HELD = 500
 
-OF_BYTE = np.full(256, CONTEXTS - 1, dtype=np.int8)
-OF_BYTE[ord("a"):ord("z") + 1] = np.arange(1, 27)
-CONTEXT_OF = OF_BYTE.tolist()
 
-
-def tokens_of(text: str | None) -> tuple[list[bytes], list[int]]:
-    """Lower-cased words and the end of a text, and the context of each."""
+def pairs_of(text: str | None) -> list[bytes]:
+    """Each lower-cased word, and the end of the text, after the word before it and a space; nothing stands before the first."""
     # On bytes, lower() and split() touch only A-Z and the six ASCII white-space characters.
     words = (text or "").encode().lower().split()
-    return [*words, END], [0, *[CONTEXT_OF[w[-1]] for w in words]]
+    return [b"%b %b" % pair for pair in zip([b"", *words], [*words, END])]
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """(word, contexts, counts) over every row of the one-column ``texts``, one row per distinct word."""
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """(context, word, uses, n) of every distinct pair in ``texts`` (text, held_out); ``n`` counts rows not held out only."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs: Counter = Counter()
+        counts = {False: Counter(), True: Counter()}
 
-        def drained() -> pa.RecordBatch:
+        def drained(held_out: bool) -> pa.RecordBatch:
+            pairs = counts[held_out]
+            split, uses = [p.split(b" ") for p in pairs], pa.array(pairs.values(), pa.int64())
             rows = pa.RecordBatch.from_arrays(
-                [pa.array([w for w, _ in pairs], pa.binary()), pa.array([c for _, c in pairs], pa.int32()),
-                 pa.array(pairs.values(), pa.int64())], ["word", "context", "n"])
+                [pa.array([c for c, _ in split], pa.binary()), pa.array([w for _, w in split], pa.binary()), uses,
+                 pa.array(np.zeros(len(pairs), dtype=np.int64)) if held_out else uses], ["context", "word", "uses", "n"])
             pairs.clear()
             return rows
 
         for batch in batches:
-            for text in batch.column(0):
-                pairs.update(zip(*tokens_of(text.as_py())))
-                if len(pairs) > PAIRS_HELD:
-                    yield drained()
-        yield drained()
-
-    counted = texts.mapInArrow(count, "word binary, context int, n long").repartition("word")
-    return (counted.groupBy("word", "context").agg(F.sum("n").alias("n"))
-            .groupBy("word").agg(F.sort_array(F.collect_list(F.struct("context", "n"))).alias("seen"))
-            .select("word", F.col("seen.context").alias("contexts"), F.col("seen.n").alias("counts")))
+            for text, held_out in zip(batch.column(0), batch.column(1).to_pylist()):
+                counts[held_out].update(pairs_of(text.as_py()))
+                if len(counts[held_out]) > PAIRS_HELD:
+                    yield drained(held_out)
+        yield from map(drained, counts)
 
+    return (texts.mapInArrow(count, "context binary, word binary, uses long, n long")
+            .groupBy("context", "word").agg(F.sum("uses").alias("uses"), F.sum("n").alias("n")))
 
-@dataclass
-class Restaurants:
-    """Customers, tables and discount of each context's restaurant and, last, of the parent."""
-
-    customers: np.ndarray
-    tables: np.ndarray
-    discounts: np.ndarray
 
-    @property
-    def to_new_table(self) -> np.ndarray:
-        """The chance that a customer opens a table."""
-        return (STRENGTH + self.discounts * self.tables) / (STRENGTH + self.customers)
+def discount(ones: float, twos: float) -> float:
+    """The discount of restaurants in which so many words have one and two customers."""
+    return float(np.clip((ones + 0.5) / (ones + 2 * twos + 1), 0.05, 0.95))
 
 
 def seat(customers: np.ndarray, pull: np.ndarray, discount: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -102,87 +87,100 @@ def seat(customers: np.ndarray, pull: np.ndarray, discount: np.ndarray, rng: np.
     return tables
 
 
-def sample_tables(batch: pa.RecordBatch, now: Restaurants, seed: int) -> tuple[np.ndarray, ...]:
-    """(word index, context, customers, tables) of every pair in a batch of words, seated anew given the totals ``now``."""
-    contexts = batch.column("contexts")
-    word = np.repeat(np.arange(batch.num_rows), np.diff(contexts.offsets.to_numpy()))
-    context, customers = contexts.flatten().to_numpy(), batch.column("counts").flatten().to_numpy()
-    # The batch's own words seed its draws, so a repeated task seats them alike.
-    rng = np.random.default_rng([seed, batch.num_rows, *batch.column("word")[0].as_py()])
-    tables, discount = np.ones(len(word), dtype=np.int64), now.discounts[context]
-    weight = STRENGTH + discount * now.tables[context]
-    for _ in range(2):
-        sent = np.bincount(word, tables, batch.num_rows)
-        shared = (sent - now.discounts[PARENT]) / (STRENGTH + now.customers[PARENT])
-        tables = seat(customers, weight * shared[word], discount, rng)
-    return word, context, customers, tables
-
-
-def sweep(words: DataFrame, now: Restaurants | None, seed: int) -> Restaurants:
-    """One Gibbs sweep over all words; without a state, every pair starts with a single table."""
-    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((CONTEXTS + 1, 4), dtype=np.int64)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            start = now or Restaurants(np.ones(CONTEXTS + 1), np.ones(CONTEXTS + 1), np.full(CONTEXTS + 1, 0.5))
-            word, context, customers, tables = sample_tables(batch, start, seed)
-            if now is None:
-                tables = np.ones_like(tables)
-            sent = np.bincount(word, tables, batch.num_rows).astype(np.int64)
-            for at, c, t in ((context, customers, tables), (np.full(len(sent), PARENT), sent, np.ones_like(sent))):
-                for column, values in enumerate((c, t, c == 1, c == 2)):
-                    sums[:, column] += np.bincount(at, values, CONTEXTS + 1).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CONTEXTS + 1), pa.int32()), *map(pa.array, sums.T)],
-                                         ["restaurant", "customers", "tables", "ones", "twos"])
-
-    rows = (words.mapInArrow(totals, "restaurant int, customers long, tables long, ones long, twos long")
-            .groupBy("restaurant").agg(*[F.sum(c).alias(c) for c in ("customers", "tables", "ones", "twos")]).collect())
-    found = np.zeros((CONTEXTS + 1, 4))
-    for r in rows:
-        found[r["restaurant"]] = r["customers"], r["tables"], r["ones"], r["twos"]
-    customers, tables, ones, twos = found.T
-    return Restaurants(customers, tables, np.clip((ones + 0.5) / (ones + 2 * twos + 1), 0.05, 0.95))
-
-
-def predictive(words: DataFrame, samples: list[tuple[Restaurants, int]]) -> DataFrame:
-    """(word, count, shared, contexts, extra): P(word | context) averaged over the sampled seatings.
-
-    It is ``shared`` times the context's chance of a new table, plus ``extra``
-    where the word was seen in the context.
+def with_tables(totals: DataFrame, key: str, repeated: DataFrame, tables: list[Column]) -> DataFrame:
+    """``totals`` with ``tables``, the sums of each of ``tables`` by ``key``; a pair seen once always has one table."""
+    sums = repeated.groupBy(key).agg(F.array(*[F.sum(t) for t in tables]).alias("sums"))
+    more = F.coalesce("sums", F.array_repeat(F.lit(0).cast("long"), len(tables)))
+    return totals.join(sums, key, "left").withColumn("tables", F.transform(more, lambda t: t + F.col("singles"))).drop("sums")
+
+
+def parent_shares(words: DataFrame, number: int) -> tuple[Column, float]:
+    """Each word's probability in the parent, and that of a word never seen, averaged over ``number`` seatings.
+
+    A word has as many customers there as tables in all contexts, at one table.
     """
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            shared, extra = np.zeros(batch.num_rows), 0.0
-            for now, seed in samples:
-                word, context, customers, tables = sample_tables(batch, now, seed)
-                sent = np.bincount(word, tables, batch.num_rows)
-                shared += (sent - now.discounts[PARENT]) / (STRENGTH + now.customers[PARENT]) / len(samples)
-                extra = extra + ((customers - now.discounts[context] * tables)
-                                 / (STRENGTH + now.customers[context]) / len(samples))
-            offsets = batch.column("contexts").offsets
-            offsets = pa.array(offsets.to_numpy() - offsets[0].as_py(), pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("word"), pa.array(np.bincount(word, customers, batch.num_rows).astype(np.int64)), pa.array(shared),
-                 pa.ListArray.from_arrays(offsets, pa.array(context, pa.int32())),
-                 pa.ListArray.from_arrays(offsets, pa.array(extra, pa.float32()))],
-                ["word", "count", "shared", "contexts", "extra"])
-
-    return words.mapInArrow(predict, "word binary, count long, shared double, contexts array<int>, extra array<float>")
-
-
-def most_frequent(vocabulary: DataFrame, most: int) -> DataFrame:
-    """The words above the least frequency that at most ``most`` words reach, in steps of a twelfth or so."""
-    step = F.floor(F.log2("count") * 8)
-    least, words = None, 0
-    for r in vocabulary.groupBy(step.alias("step")).agg(F.count("*").alias("words")).orderBy(F.desc("step")).collect():
-        words += r["words"]
-        if words > most:
+    sums = words.agg(F.count("*"), *[f for i in range(number) for t in [F.get("tables", i)]
+                                     for f in (F.coalesce(F.sum(t), F.lit(0)), F.count_if(t == 1), F.count_if(t == 2))]).first()
+    shares, unseen = F.lit(0.0), 0.0
+    for i in range(number):
+        customers, ones, twos = sums[1 + 3 * i:4 + 3 * i]
+        taken = discount(ones, twos)
+        shares += (F.get("tables", i) - taken) / ((STRENGTH + customers) * number)
+        unseen += (STRENGTH + taken * sums[0]) / ((STRENGTH + customers) * number)
+    return shares, unseen
+
+
+@dataclass
+class Model:
+    """P(word | context) is the context's ``new_table`` times the word's ``shared``, plus the pair's ``extra``.
+
+    An unknown context has a ``new_table`` of 1, an unknown word the chance ``unseen``.
+    """
+
+    pairs: DataFrame  # context, word, uses, own: customers less discounts
+    contexts: DataFrame  # context, customers, new_table
+    words: DataFrame  # word, count, shared
+    unseen: float
+
+    def scored_pairs(self, floor: float) -> DataFrame:
+        """(pair, uses, known, base_score, score) of every pair; ``floor`` divides the add-one word frequencies."""
+        extra = F.coalesce(F.col("own") / (STRENGTH + F.col("customers")), F.lit(0.0))
+        chance = F.coalesce("new_table", F.lit(1.0)) * F.coalesce("shared", F.lit(self.unseen)) + extra
+        return self.pairs.join(self.contexts, "context", "left").join(self.words, "word", "left").select(
+            F.concat("context", F.lit(b" "), "word").alias("pair"), "uses", F.col("count").isNotNull().cast("long").alias("known"),
+            F.log10((F.coalesce("count", F.lit(0)) + 1) / F.lit(float(floor))).alias("base_score"), F.log10(chance).alias("score"))
+
+
+def learn(pairs: DataFrame, burn_in: int, samples: int) -> Model:
+    """Seat the customers of all ``pairs`` (see ``count_pairs``) in ``burn_in`` and ``samples`` sweeps; the latter are averaged."""
+    seen = pairs.where("n > 0")
+    totals = lambda key, name: seen.groupBy(key).agg(F.sum("n").alias(name), F.count_if(F.col("n") == 1).alias("singles"))
+    words, contexts = stored(totals("word", "count"), "word-counts"), stored(totals("context", "customers"), "context-counts")
+    taken = discount(*seen.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
+    # Only pairs seen more than once can have more than one table.
+    repeated = seen.where("n > 1").withColumn("seatings", F.array(F.lit(1).cast("long")))
+
+    def sweep(number: int):
+        def seated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rng = np.random.default_rng([number, TaskContext.get().partitionId()])
+            for batch in batches:
+                customers = batch.column("n").to_numpy()
+                tables = seat(customers, batch.column("pull").to_numpy(), np.full(len(customers), taken), rng)
+                yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(tables)], [*batch.schema.names[:5], "tables"])
+        return seated
+
+    for number in range(burn_in + samples):
+        last = [F.element_at("seatings", -1)]
+        parent = stored(with_tables(words, "word", repeated, last), "word-tables")
+        shared, _ = parent_shares(parent, 1)
+        opened = with_tables(contexts, "context", repeated, last).select("context", (STRENGTH + taken * F.get("tables", 0)).alias("weight"))
+        rows = (repeated.join(opened, "context").join(parent.select("word", shared.alias("shared")), "word")
+                .select("context", "word", "uses", "n", "seatings", (F.col("weight") * F.col("shared")).alias("pull")))
+        repeated = stored(rows.mapInArrow(sweep(number), "context binary, word binary, uses long, n long, seatings array<long>, tables long")
+                          .withColumn("seatings", F.concat("seatings", F.array("tables"))).drop("tables"), "seatings")
+
+    kept = [F.element_at("seatings", -i) for i in range(1, samples + 1)]
+    mean = sum(kept[1:], kept[0]) / samples
+    parent = stored(with_tables(words, "word", repeated, kept), "word-tables")
+    shared, unseen = parent_shares(parent, samples)
+    opened = F.aggregate("tables", F.lit(0).cast("long"), lambda a, b: a + b) / samples
+    new_table = (STRENGTH + taken * opened) / (STRENGTH + F.col("customers"))
+    own = repeated.select("context", "word", "uses", (F.col("n") - taken * mean).alias("own")).unionByName(
+        pairs.where("n <= 1").select("context", "word", "uses", (F.col("n") * (1 - taken)).alias("own")))
+    return Model(own, with_tables(contexts, "context", repeated, kept).select("context", "customers", new_table.alias("new_table")),
+                 parent.select("word", "count", shared.alias("shared")), unseen)
+
+
+def most_frequent(pairs: DataFrame, most: int) -> DataFrame:
+    """The pairs above the least frequency that at most ``most`` pairs reach, in steps of a twelfth or so."""
+    step = F.floor(F.log2("uses") * 8)
+    least, found = None, 0
+    for r in pairs.groupBy(step.alias("step")).agg(F.count("*").alias("pairs")).orderBy(F.desc("step")).collect():
+        found += r["pairs"]
+        if found > most:
             break
         least = r["step"]
-    return vocabulary.where(F.lit(False) if least is None else step >= least)
+    return pairs.where(F.lit(False) if least is None else step >= least)
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", folds: int = 7, held_out_fold: int = 2,
@@ -197,67 +195,48 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     spark = docs.sparkSession
     held_out = fold(F.col(id_col), folds) == held_out_fold
-    words = stored(count_words(docs.where(~held_out).select(text_col)), "word-counts")
-    state, kept = sweep(words, None, 0), []
-    for number in range(1, burn_in + samples + 1):
-        if number > burn_in:
-            kept.append((state, number))
-        if number < burn_in + samples:
-            state = sweep(words, state, number)
-    vocabulary = stored(predictive(words, kept), "word-probabilities")
-    train_tokens, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    to_new = np.mean([now.to_new_table for now, _ in kept], axis=0)
-    floor = train_tokens + distinct + 1
-
-    common = most_frequent(vocabulary, COMMON_WORDS).toArrow()
-    index = {w: i for i, w in enumerate(common.column("word").to_pylist())}
-    chances = np.outer(common.column("shared").to_numpy(), to_new[:CONTEXTS])
-    seen, extra = common.column("contexts").combine_chunks(), common.column("extra").combine_chunks()
-    word = np.repeat(np.arange(len(seen)), seen.value_lengths().to_numpy())
-    chances[word, seen.flatten().to_numpy()] += extra.flatten().to_numpy()
-    known = np.append(np.log10((common.column("count").to_numpy() + 1) / floor), 0.0)
-    lookup = spark.sparkContext.broadcast((index, np.append(np.log10(chances), np.zeros((1, CONTEXTS)), axis=0).astype(np.float32), known))
+    model = learn(stored(count_pairs(docs.select(F.col(text_col), held_out.alias("held_out"))), "pair-counts"), burn_in, samples)
+    train_tokens, distinct = model.words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    pairs = stored(model.scored_pairs(train_tokens + distinct + 1), "pair-probabilities")
+
+    common = most_frequent(pairs, COMMON_PAIRS).toArrow()
+    index = {p: i for i, p in enumerate(common.column("pair").to_pylist())}
+    # The last row stands for pairs that aren't common.
+    lookup = spark.sparkContext.broadcast((index, np.array([np.append(common.column(c).to_numpy(), 0.0) for c in ("known", "base_score", "score")])))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, log_chances, log_known = lookup.value
+        index, values = lookup.value
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_HELD):
                 texts = batch.slice(start, TEXTS_HELD)
-                words, word_contexts, own, totals = [], [], [], []
+                rare, own, totals = [], [], []
                 for number, text in enumerate(texts.column(1), row):
-                    tokens, contexts = tokens_of(text.as_py())
-                    at = np.fromiter((index.get(t, -1) for t in tokens), dtype=np.int64, count=len(tokens))
-                    missing = np.flatnonzero(at < 0).tolist()
-                    # The text's own row joins no word, as no word holds white space.
-                    own.append(len(words))
-                    words += [b" %d" % number, *[tokens[i] for i in missing]]
-                    word_contexts += [-1, *[contexts[i] for i in missing]]
-                    totals.append((len(tokens), len(tokens) - len(missing), float(log_known[at].sum()),
-                                   float(log_chances[at, contexts].sum(dtype=np.float64))))
-                text_of = np.repeat(np.arange(len(own)), np.diff([*own, len(words)]))
+                    found = pairs_of(text.as_py())
+                    at = np.fromiter((index.get(p, -1) for p in found), dtype=np.int64, count=len(found))
+                    # The text's own row joins no pair, as no pair holds two spaces.
+                    own.append(len(rare))
+                    rare += [b"  %d" % number, *[found[i] for i in np.flatnonzero(at < 0).tolist()]]
+                    known, base_score, total = values[:, at].sum(axis=1).tolist()
+                    totals.append((len(found), int(known), base_score, total))
+                text_of = np.repeat(np.arange(len(own)), np.diff([*own, len(rare)]))
                 # What belongs to the whole text stands in its own row only.
-                once = pa.array(text_of, mask=np.array(word_contexts) >= 0)
+                others = np.ones(len(rare), dtype=bool)
+                others[own] = False
+                once = pa.array(text_of, mask=others)
                 yield pa.RecordBatch.from_arrays(
-                    [texts.column(0).take(once), texts.column(2).take(once), pa.array(text_of + row), pa.array(words, pa.binary()),
-                     pa.array(word_contexts, pa.int32()), *[pa.array(c).take(once) for c in zip(*totals)]],
-                    ["id", "held_out", "row", "word", "context", "n_tokens", "n_known", "base_score", "score"])
+                    [texts.column(0).take(once), texts.column(2).take(once), pa.array(text_of + row), pa.array(rare, pa.binary()),
+                     *[pa.array(c).take(once) for c in zip(*totals)]],
+                    ["id", "held_out", "row", "pair", "n_tokens", "n_known", "text_base_score", "text_score"])
                 row += len(own)
 
     id_type = docs.schema[id_col].dataType.simpleString()
     entries = (docs.select(F.col(id_col), F.col(text_col), held_out.alias("held_out"))
-               .mapInArrow(score, f"id {id_type}, held_out boolean, row long, word binary, context int, n_tokens long, n_known long, "
-                                  "base_score double, score double"))
-    new_table = F.element_at(F.array(*[F.lit(float(p)) for p in to_new[:CONTEXTS]]), F.greatest("context", F.lit(0)) + 1)
-    at = F.nullif(F.array_position("contexts", F.col("context")).cast("int"), F.lit(0))
-    chance = F.coalesce(new_table * F.col("shared") + F.coalesce(F.element_at("extra", at), F.lit(0.0)),
-                        new_table * float(to_new[PARENT]))
-    rare_word = F.col("context") >= 0
-    joined = entries.join(vocabulary, "word", "left").select(
-        "row", "id", "held_out", "n_tokens",
-        F.coalesce("n_known", F.col("count").isNotNull().cast("long")).alias("n_known"),
-        F.when(rare_word, F.log10((F.coalesce("count", F.lit(0)) + 1) / F.lit(float(floor)))).otherwise(F.col("base_score")).alias("base_score"),
-        F.when(rare_word, F.log10(F.when(rare_word, chance).otherwise(1.0))).otherwise(F.col("score")).alias("score"))
+               .mapInArrow(score, f"id {id_type}, held_out boolean, row long, pair binary, n_tokens long, n_known long, "
+                                  "text_base_score double, text_score double"))
+    joined = entries.join(pairs.drop("uses"), "pair", "left").select(
+        "row", "id", "held_out", "n_tokens", F.coalesce("n_known", "known").alias("n_known"),
+        F.coalesce("text_base_score", "base_score").alias("base_score"), F.coalesce("text_score", "score").alias("score"))
     return (joined.groupBy("row").agg(F.max("id").alias("id"), F.max("held_out").alias("held_out"), F.max("n_tokens").alias("n_tokens"),
                                       F.sum("n_known").alias("n_known"), F.sum("base_score").alias("base_score"), F.sum("score").alias("score"))
             .select("id", "held_out", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"), "base_score", "score"))

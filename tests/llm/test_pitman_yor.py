@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from moodstream.llm import pitman_yor
 
@@ -23,7 +24,7 @@ def plain_scores(rows):
 
 @pytest.mark.parametrize("common", [1 << 17, 50])
 def test_base_score_equals_plain_sum(odd_docs, common, monkeypatch):
-    monkeypatch.setattr(pitman_yor, "COMMON_WORDS", common)
+    monkeypatch.setattr(pitman_yor, "COMMON_PAIRS", common)
     rows = [(r.doc_id, r.text) for r in odd_docs.select("doc_id", "text").collect()]
     got = sorted(pitman_yor.score_texts(odd_docs).collect(), key=lambda r: (str(r.id), r.n_tokens))
     expected = sorted(plain_scores(rows), key=lambda r: (str(r[0]), r[2]))
@@ -38,15 +39,25 @@ def test_held_out_texts_score_above_word_frequencies(spark, small_dir):
 
 
 def test_probabilities_sum_to_one(spark, small_dir):
-    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("text")
-    words = pitman_yor.count_words(docs).persist()
-    state = pitman_yor.sweep(words, pitman_yor.sweep(words, None, 0), 1)
-    table = pitman_yor.predictive(words.coalesce(1), [(state, 2)]).collect()
-    shared = sum(r["shared"] for r in table)
-    for context in (0, 5, 27):
-        seen = sum(e for r in table for c, e in zip(r["contexts"], r["extra"]) if c == context)
-        total = seen + state.to_new_table[context] * (shared + state.to_new_table[pitman_yor.PARENT])
-        assert total == pytest.approx(1, abs=0.03)  # the seating is drawn anew after its totals
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("text", F.lit(False).alias("held_out"))
+    model = pitman_yor.learn(pitman_yor.count_pairs(docs).persist(), 1, 2)
+    shared = model.words.agg(F.sum("shared")).first()[0] + model.unseen
+    own = model.pairs.groupBy("context").agg(F.sum("own").alias("own"))
+    rows = model.contexts.join(own, "context").collect()
+    assert len(rows) > 100
+    for r in rows:
+        assert r["own"] / (pitman_yor.STRENGTH + r["customers"]) + r["new_table"] * shared == pytest.approx(1, abs=1e-6)
+
+
+def test_fluent_text_scores_above_its_words_shuffled(spark):
+    # Made-up words that all end alike, so that only whole words tell what follows.
+    words = [f"{a}{b}o" for a in "bdfgk" for b in "aeiu"]
+    shuffled = words[::2] + words[1::2][::-1]
+    docs = [(i, " ".join(words[i % 20:] + words[:i % 20])) for i in range(200)]
+    held = [i for i in range(1000, 1100) if zlib.crc32(str(i).encode()) % 7 == 2][:2]
+    docs += [(held[0], " ".join(words)), (held[1], " ".join(shuffled))]
+    scores = {r.id: r.score for r in pitman_yor.score_texts(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert scores[held[0]] > scores[held[1]] + 10
 
 
 def test_seating_follows_the_restaurant_process():
