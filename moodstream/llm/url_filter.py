@@ -17,8 +17,8 @@ from moodstream.llm.common import ascii_lower, stored
 RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
          ("net/es/", "block"), ("net/fr/", "block"))
 LONGEST = 4  # characters of the longest sequences counted
-# A sequence keeps a probability of its own if it makes up at least this share of
-# all places; so each length has at most 50,000, which can be broadcast.
+# Sequences that make up at least this share of all places, 50,000 at most, are
+# broadcast to the places they stand at; the others are joined by a shuffle.
 LEAST_SHARE = 1 / 50_000
 SMOOTHING = 4.0
 CHARACTERS = 128.0
@@ -50,42 +50,45 @@ def sequences(urls: DataFrame) -> DataFrame:
             .withColumn("seen", F.substr("padded", F.col("place"), F.lit(LONGEST))).drop("padded", "place"))
 
 
-def character_models(settled: DataFrame) -> list[DataFrame]:
-    """(seen, gain) for sequences of 1 to ``LONGEST`` characters of (url, allowed).
+def character_models(urls: DataFrame) -> DataFrame:
+    """(seen, uses, gain) for every sequence of ``LONGEST`` characters in (url, allowed); null ``allowed`` teaches nothing.
 
     gain: log-probability of the last character after the others among allowed
     URLs, less that among blocked ones. Each length is smoothed by the one below.
+    A sequence that no URL teaches has the gain of its longest end that one does.
     """
-    longest = stored(sequences(settled).groupBy("seen").agg(F.count_if("allowed").alias("allow"), F.count_if(~F.col("allowed")).alias("block")),
-                     "url-sequences")
-    models, shorter = [], None
+    longest = stored(sequences(urls).groupBy("seen").agg(
+        F.count("*").alias("uses"), F.count_if("allowed").alias("allow"), F.count_if(~F.col("allowed")).alias("block")), "url-sequences")
+    model = None
     for length in range(1, LONGEST + 1):
-        counts = longest.groupBy(F.right("seen", F.lit(length)).alias("seen")).agg(F.sum("allow").alias("allow"), F.sum("block").alias("block"))
-        places = counts.agg(F.sum(F.col("allow") + F.col("block")).alias("places"))
-        context = F.left("seen", F.lit(length - 1)) if length > 1 else F.lit("")
-        table = counts.withColumn("context", context)
+        table = longest.groupBy(F.right("seen", F.lit(length)).alias("seen")).agg(*[F.sum(c).alias(c) for c in ("uses", "allow", "block")])
+        table = table.withColumn("context", F.left("seen", F.lit(length - 1)))
         totals = table.groupBy("context").agg(F.sum("allow").alias("of_allow"), F.sum("block").alias("of_block"))
-        least = (places.first()["places"] or 0) * LEAST_SHARE
-        table = table.where(F.col("allow") + F.col("block") >= least).join(totals, "context")
-        if shorter is None:
-            table = table.withColumn("p_allow", F.lit(1 / CHARACTERS)).withColumn("p_block", F.lit(1 / CHARACTERS))
+        table = table.join(totals, "context")
+        if model is None:
+            table = table.withColumns({"p_allow": F.lit(1 / CHARACTERS), "p_block": F.lit(1 / CHARACTERS), "gain": F.lit(0.0)})
         else:
             table = table.withColumn("shorter", F.right("seen", F.lit(length - 1))).join(
-                F.broadcast(shorter.select(F.col("seen").alias("shorter"), "p_allow", "p_block")), "shorter")
-        smooth = lambda side: ((F.col(side) + SMOOTHING * F.col(f"p_{side}")) / (F.col(f"of_{side}") + SMOOTHING)).alias(f"p_{side}")
-        shorter = stored(table.select("seen", smooth("allow"), smooth("block")), "url-model")
-        models.append(shorter.select("seen", F.log(F.col("p_allow") / F.col("p_block")).alias("gain")))
-    return models
-
-
-def score_urls(urls: DataFrame, models: list[DataFrame]) -> DataFrame:
-    """(url, score) for each distinct ``url``: the mean gain of its characters, each after the longest known sequence."""
-    places = sequences(urls.select("url").distinct())
-    for length, model in enumerate(models, 1):
-        places = places.join(F.broadcast(model.select(F.col("seen").alias(f"seen_{length}"), F.col("gain").alias(f"gain_{length}"))),
-                             F.right("seen", F.lit(length)) == F.col(f"seen_{length}"), "left")
-    gain = F.coalesce(*[F.col(f"gain_{n}") for n in range(len(models), 0, -1)], F.lit(0.0))
-    return places.groupBy("url").agg(F.avg(gain).alias("score"))
+                model.select(F.col("seen").alias("shorter"), "p_allow", "p_block", "gain"), "shorter")
+        smooth = lambda side: (F.col(side) + SMOOTHING * F.col(f"p_{side}")) / (F.col(f"of_{side}") + SMOOTHING)
+        gain = F.when(F.col("allow") + F.col("block") > 0, F.log(smooth("allow") / smooth("block"))).otherwise(F.col("gain"))
+        model = stored(table.select("seen", "uses", smooth("allow").alias("p_allow"), smooth("block").alias("p_block"), gain.alias("gain")), "url-model")
+    return model.select("seen", "uses", "gain")
+
+
+def score_urls(urls: DataFrame, model: DataFrame) -> DataFrame:
+    """(url, score) for each distinct ``url``: the mean gain of its characters. ``model`` must know all their sequences."""
+    least = (model.agg(F.sum("uses")).first()[0] or 0) * LEAST_SHARE
+    gains = model.select(F.col("seen").alias("known"), "gain")
+    places = sequences(urls.select("url").distinct()).join(F.broadcast(gains.where(F.col("uses") >= least)), F.col("seen") == F.col("known"), "left")
+    # One row for all frequent sequences of a URL, and one for each other sequence.
+    parts = (places.groupBy("url", F.when(F.col("known").isNull(), F.col("seen")).alias("rare"))
+             .agg(F.count("*").alias("places"), F.sum("gain").alias("frequent_gain")))
+    # The row of the frequent ones joins nothing: its key is longer than any sequence.
+    key = F.coalesce("rare", F.concat(F.lit("-" * LONGEST), F.xxhash64("url").cast("string")))
+    scored = parts.withColumn("key", key).join(gains.where(F.col("uses") < least), F.col("key") == F.col("known"), "left")
+    total = F.sum(F.coalesce("frequent_gain", F.col("gain") * F.col("places")))
+    return scored.groupBy("url").agg((total / F.sum("places")).alias("score"))
 
 
 def best_threshold(scored: DataFrame) -> float:
@@ -114,11 +117,12 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     rule, verdict = fitting_rule(F.col("host"), F.col("path"), rules)
     judged = (pages.select(F.col(id_col).alias("id"), F.coalesce(F.col(url_col), F.lit("")).alias("url"), host.alias("host"), path.alias("path"))
               .withColumn("rule", rule).withColumn("settled", verdict))
-    settled = judged.where("settled IS NOT NULL").select("url", (F.col("settled") == "allow").alias("allowed"))
+    urls = judged.select("url", (F.col("settled") == "allow").alias("allowed"))
+    settled = urls.where("allowed IS NOT NULL")
     calibration = F.abs(F.xxhash64("url") % 5) == 0
-    models = character_models(settled.where(~calibration))
-    threshold = best_threshold(score_urls(settled.where(calibration), models).join(settled.where(calibration).distinct(), "url"))
-    scores = score_urls(judged.where("settled IS NULL"), models).withColumnRenamed("url", "scored_url")
+    model = character_models(urls.select("url", F.when(~calibration, F.col("allowed")).alias("allowed")))
+    threshold = best_threshold(score_urls(settled.where(calibration), model).join(settled.where(calibration).distinct(), "url"))
+    scores = score_urls(judged.where("settled IS NULL"), model).withColumnRenamed("url", "scored_url")
     unsettled = judged.where("settled IS NULL").join(scores, F.col("url") == F.col("scored_url"))
     by_model = F.when(F.col("score") >= threshold, "allow").otherwise("block")
     return (judged.where("settled IS NOT NULL").select("id", "host", "path", "rule", F.col("settled").alias("verdict"), F.lit(None).cast("double").alias("score"))

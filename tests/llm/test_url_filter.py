@@ -34,5 +34,16 @@ def test_models_tell_accepted_from_rejected_urls(spark):
     assert sum(r.verdict == ("allow" if r.id % 2 else "block") for r in judged) >= 38
 
 
+def test_rare_host_families_keep_their_evidence(spark):
+    rules = (("good.org/", "allow"), ("bad.org/", "block"))
+    urls = [f"http://{'news-garden' if i % 2 else 'cheap-pills'}{i}.{'good' if i % 2 else 'bad'}.org/{'page/' * 6}{i}" for i in range(6000)]
+    # Both families have the same letters, so only longer sequences tell them apart.
+    urls += [f"http://{name}{i}.{side}.org/" for name, side in (("zqxv", "good"), ("vxqz", "bad")) for i in range(4)]
+    urls += ["http://zqxv.net/", "http://vxqz.net/"]
+    judged = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules=rules)
+    good, bad = [r.score for r in judged.where("rule IS NULL").orderBy("id").collect()]
+    assert good > bad + 0.1
+
+
 def test_empty_table(spark):
     assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
