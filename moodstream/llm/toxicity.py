@@ -74,7 +74,7 @@ def text_features(text: str | None, insults: frozenset[str], stems: frozenset[st
             if not word.isalpha() and word.strip(PUNCTUATION).translate(LOOKALIKES) in insults and word.strip(PUNCTUATION) not in insults:
                 hidden += 1
     found = sorted({*listed, *learned})
-    near_you = sum(any(w.strip(PUNCTUATION) in SECOND_PERSON for w in words[max(0, i - 4):i + 5]) for i in found[:10_000])
+    near_you = sum(any(w.strip(PUNCTUATION) in SECOND_PERSON for w in words[max(0, i - 4):i + 5]) for i in found)
     n, size = max(len(words), 1), max(len(raw), 1)
     capitals = len(raw) - len(raw.translate(None, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
     marks = len(raw) - len(raw.translate(None, b"!?*#@$%"))

@@ -32,3 +32,8 @@ def test_obfuscated_and_addressed_insults_count():
     hidden = toxicity.text_features("you are an 1d1ot", toxicity.INSULTS, frozenset(), frozenset({"idio"}))
     assert plain[0] > 0 and plain[4] > 0 and hidden[0] == 0 and hidden[8] > 0
     assert toxicity.text_features(None, toxicity.INSULTS, frozenset(), frozenset()) == [0.0] * 10
+
+
+def test_addressed_insults_count_to_the_end_of_long_texts():
+    short, long = (toxicity.text_features("you idiot " * n, toxicity.INSULTS, frozenset(), frozenset({"idio"})) for n in (100, 30_000))
+    assert long[4] == short[4] == 0.5
