@@ -33,6 +33,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def constant_longs(values: list[int]) -> Column:
+    """An array literal, quick to build however many values it has."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>") if values else F.array().cast("array<long>")
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """Repeatable fold of a row: crc32 of its id as text, modulo ``folds`` (a null id counts as empty text)."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds

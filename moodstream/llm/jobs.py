@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodstream.llm import (dimension_scan, metric_tree, mixing, packing, pitman_yor, repeated_passages, secret_spans, simhash, toxicity,
-                            url_filter)
+from moodstream.llm import (clustering, dimension_scan, metric_tree, mixing, packing, pitman_yor, repeated_passages, resampling,
+                            secret_spans, sharding, simhash, toxicity, url_filter)
 from moodstream.sources.tables import table_path
 
 
@@ -72,3 +72,22 @@ def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of each document that other documents hold too."""
     return repeated_passages.repeated_passages(table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def draw_benchmark_like(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's resemblance to the benchmark texts, and the rank of the tenth drawn by it."""
+    drawn = resampling.importance_draw(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), keep=["doc_id"])
+    return drawn.select("row.doc_id", "n_features", "weight", "score", "rank")
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's cluster around 16 centroids."""
+    return clustering.cluster_vectors(table(spark, tables_dir, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 16 shards of near equal size."""
+    text = F.coalesce("row.text", F.lit(""))
+    return sharding.balanced_shards(table(spark, tables_dir, "documents")).select(
+        "row.doc_id", "size", F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
