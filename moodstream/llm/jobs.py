@@ -21,7 +21,7 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     first = F.get("passes", 0)["position"]
     return (mixing.mixing_plan(table(spark, tables_dir, "documents").select("doc_id", "text", "source"))
             .select(F.col("row.doc_id").alias("doc_id"), "size", "source_size", "target", "taken", first.alias("position"))
-            .orderBy(F.col("position").asc_nulls_last()))
+            .orderBy(F.col("position").asc_nulls_last(), F.xxhash64("doc_id")))
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -79,10 +79,10 @@ def mixing_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """Every row of ``docs`` as ``row`` with its size, its source's size and target, the words taken and its passes.
 
     ``passes`` lists (position, words) for each time the document is used, first
-    pass first; a document not used has none, and the document at which a source
-    reaches its target is used in part. A null source is a source of its own,
-    last in order. The layout depends only on ids and texts, so reruns agree.
-    Texts without words are placed but take nothing.
+    pass first; a document not used has none. Documents are used whole: the one at
+    which a source reaches its target is used if at least half of it lies before.
+    A null source is a source of its own, last in order. The layout depends only
+    on ids and texts, so reruns agree. Texts without words are placed but take nothing.
     """
     text, digest = F.col(text_col), F.xxhash64(F.col(id_col), F.col(text_col))
     # 63 hash bits: the top 10 pick the range, the rest the place inside it.
@@ -104,10 +104,10 @@ def mixing_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     if docs.select(source_col).distinct().limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
         lookup = F.broadcast(lookup)
     start, end = F.element_at("starts", F.col("range") + 1), F.element_at("starts", F.col("range") + 2)
-    whole_target = F.round("target").cast("long")
+    reached = lambda n: F.col("begin") + n * F.col("source_size")
     passes = F.array(*[F.struct(
-        training_position(F.col("schedule"), (F.col("begin") + n * F.col("source_size")) / F.col("target")).alias("position"),
-        F.greatest(F.lit(0), F.least("size", whole_target - F.col("begin") - n * F.col("source_size"))).cast("long").alias("words"))
+        training_position(F.col("schedule"), reached(n) / F.col("target")).alias("position"),
+        F.when(reached(n) + F.col("size") / 2 <= F.col("target"), F.col("size")).otherwise(0).alias("words"))
         for n in range(max_repeats)])
     return (rows.join(lookup, F.col("source").eqNullSafe(F.col("s")))
             .withColumn("begin", (start + F.floor(F.col("inside") * F.greatest(end - start - F.col("size"), F.lit(0)))).cast("long"))
@@ -120,12 +120,7 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     **settings) -> DataFrame:
     """The training sequence: the used documents of ``docs`` in order of position, once per pass, columns unchanged.
 
-    A document used in part keeps its first words. Texts without words are left out, as they add none.
+    Texts without words are left out, as they add none.
     """
-    used = (mixing_plan(docs, id_col, text_col, source_col, **settings)
-            .select("row", "size", F.explode("passes").alias("p")))
-    cut = F.when(F.col("p.words") == F.col("size"), F.col(f"row.{text_col}")).otherwise(
-        F.array_join(F.slice(F.regexp_extract_all(F.col(f"row.{text_col}"), F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0)),
-                             F.lit(1), F.col("p.words").cast("int")), ""))
-    columns = [cut.alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c) for c in docs.columns]
-    return used.orderBy("p.position").select(*columns)
+    used = mixing_plan(docs, id_col, text_col, source_col, **settings).select("row", F.explode("passes").alias("p"))
+    return used.orderBy("p.position").select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns])

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from bisect import bisect_right, insort
 from collections.abc import Iterator
@@ -37,6 +38,8 @@ HELD_TOKENS = 1 << 20
 # The vocabulary's rule for splitting text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL_TEXT = "<|endoftext|>"
+# The splitting rule recurses over white space; a run of about a million characters exhausts its stack.
+LONGEST_BLANK = 100_000
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, context_size int, step_group long")
 
@@ -47,15 +50,20 @@ def load_tokenizer(folder: str):
 
     Ids are those of the vocabulary's ``tokenizers`` file. Texts are encoded from
     the same vocabulary's rank file, which gives equal ids several times faster;
-    texts that spell out the special token go through the ``tokenizers`` file.
+    texts that spell out the special token or hold very long white space go
+    through the ``tokenizers`` file.
     """
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     fast = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     full = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
 
+    def blank(text: str) -> int:
+        return max(map(len, re.findall(r"\s+", text)), default=0) if len(text) > LONGEST_BLANK else 0
+
     def encode(text: str) -> np.ndarray:
-        ids = full.encode(text, add_special_tokens=False).ids if SPECIAL_TEXT in text else fast.encode_ordinary(text)
+        slow = SPECIAL_TEXT in text or blank(text) > LONGEST_BLANK
+        ids = full.encode(text, add_special_tokens=False).ids if slow else fast.encode_ordinary(text)
         return np.array([*ids, END_ID], dtype="<u4")
 
     return encode

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +64,9 @@ def test_documents_follow_the_curriculum(odd_docs, spark, small_dir):
     assert mixing.mixed_documents(docs).columns == docs.columns
     plan = mixing.mixing_plan(docs)
     assert sum(len((r.text or "").encode().split()) for r in mixed) == plan.agg(F.sum("taken")).first()[0]
+    # Every document used arrives whole, at most twice.
+    given = set(map(tuple, docs.collect()))
+    assert all(tuple(r) in given for r in mixed) and max(Counter(map(tuple, mixed)).values()) <= 2
     # The heaviest source fades: more of it in the first half than in the second.
     heavy = [r.source == "src0" for r in mixed]
     assert sum(heavy[:len(heavy) // 2]) > sum(heavy[len(heavy) // 2:])

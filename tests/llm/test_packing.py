@@ -73,3 +73,9 @@ def test_steps_hold_equally_many_tokens(spark, monkeypatch):
 
 def test_empty_table(no_docs):
     assert packing.pack_documents(no_docs, FOLDER).count() == 0
+
+
+def test_very_long_white_space(spark):
+    # Made-up texts: two million spaces, line feeds and both, before and after words.
+    texts = [" " * 2_000_000 + "a", "b" + "\n" * 2_000_000 + "c d", "e " + " \n" * 1_000_000]
+    check_round_trip(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
