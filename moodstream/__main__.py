@@ -12,9 +12,9 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from moodstream.plans import labelled, messages, models, posts, streams
+from moodstream.plans import labelled, messages, models, posts, reports, streams
 
-MODULES = (posts, labelled, messages, streams, models)
+MODULES = (posts, labelled, messages, reports, streams, models)
 
 
 def jobs() -> dict:

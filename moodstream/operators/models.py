@@ -142,11 +142,26 @@ def tune(name: str, train: DataFrame, num_labels: int, fold_col: str = "fold",
             attempt += 1
 
 
+def tune_on(name: str, rows: DataFrame, key_col: str, label_col: str = "airline_sentiment") -> Tuned:
+    """Tune a named model on ``rows`` (text and a label), with folds keyed by ``key_col``."""
+    train = rows.select("text", F.col(label_col).alias("airline_sentiment"), fold_column(key_col).alias("fold"))
+    stats = train.agg(F.count("*"), F.count_distinct("airline_sentiment")).first()
+    train = sized(train, stats[0]).persist()
+    try:
+        return tune(name, train, stats[1])
+    finally:
+        train.unpersist()
+
+
+def name_predictions(model: PipelineModel, df: DataFrame, out: str = "prediction_name") -> DataFrame:
+    """Score ``df`` with a fitted pipeline and name each predicted class."""
+    labels = F.array(*[F.lit(x) for x in model.stages[3].labels])
+    return model.transform(df).withColumn(out, F.element_at(labels, F.col("prediction").cast("int") + 1))
+
+
 def predicted_names(tuned: Tuned, df: DataFrame, out: str = "prediction_name") -> DataFrame:
     """Score ``df`` with the best pipeline and name each predicted class."""
-    labels = F.array(*[F.lit(x) for x in tuned.labels])
-    scored = tuned.best.transform(df)
-    return scored.withColumn(out, F.element_at(labels, F.col("prediction").cast("int") + 1))
+    return name_predictions(tuned.best, df, out)
 
 
 def grid_scores(tuned: Tuned) -> list[dict]:

@@ -17,12 +17,18 @@ Two physical forms compute the same result:
 * inline - the lexicon becomes a literal map inside higher-order array
   functions; no shuffle at all, usable in append-mode streams. Used when the
   lexicon has at most ``MAX_INLINE_TERMS`` terms (checked by a bounded read).
-* join   - for larger lexicons: distinct texts are exploded to one row per
-  word, joined to the lexicon, re-grouped per text and joined back.
+* join   - for larger lexicons: the words of distinct texts are joined to the
+  lexicon, their weights added up per sentence, and these sums joined back to
+  the rows by a digest of the text.
+
+The join form groups rows, which a stream could only do with unbounded state.
+On a stream, a large lexicon therefore scores each micro-batch by itself into a
+table, and the query goes on from that table (``sinks.through_table``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +36,8 @@ from pyspark.sql import functions as F
 
 from moodstream.functions import text as tx
 from moodstream.functions.labels import sentiment_label
+from moodstream.session import work_path
+from moodstream.streaming import sinks
 
 # Words that flip the sign of the next word's weight.
 NEGATORS = ["not", "no", "never"]
@@ -45,10 +53,15 @@ MAX_CLASS = 4
 
 @dataclass(frozen=True)
 class Lexicon:
-    """A term -> weight table, inlined when small, joined when large."""
+    """A term -> weight table, inlined when small, joined when large.
+
+    ``scored_in`` is where a large lexicon stores the scored rows of a stream; by
+    default each run takes a new folder.
+    """
 
     terms: dict | None
     table: DataFrame | None
+    scored_in: str | None = None
 
     @property
     def inline(self) -> bool:
@@ -147,45 +160,42 @@ def score_columns(arr) -> dict[str, Column]:
 def _sentences_by_join(df: DataFrame, text_col: str, lexicon: Lexicon, pattern: str,
                        negators: list[str]) -> DataFrame:
     """Join form of ``sentence_array``: adds ``_sentences`` to ``df``."""
-    texts = df.select(F.col(text_col).alias("_text")).where(F.col("_text").isNotNull()).distinct()
-    sent = texts.select("_text", F.posexplode(tx.sentences("_text", pattern)).alias("_p0", "sentence"))
-    sent = sent.select("_text", (F.col("_p0") + 1).alias("pos"), "sentence",
-                       tx.utf16_length("sentence").alias("n"), tx.words("sentence").alias("_words"))
-    wrd = sent.select("_text", "pos", "sentence", "n",
-                      F.posexplode_outer("_words").alias("_j", "_word"),
-                      F.col("_words"))
-    wrd = wrd.withColumn("_neg", F.when(F.get(F.col("_words"), F.col("_j") - 1).isin(*negators), -1).otherwise(1)).drop("_words")
-    lex = lexicon.table.withColumnRenamed("term", "_word")
-    scored = wrd.join(lex, "_word", "left")
-    per_sentence = (scored.groupBy("_text", "pos", "sentence", "n")
-                    .agg(F.coalesce(F.sum(F.coalesce(F.col("weight"), F.lit(0)) * F.col("_neg")), F.lit(0)).alias("_total")))
-    per_sentence = per_sentence.withColumn("class", _clamp_class(F.col("_total").cast("int")))
-    per_text = (per_sentence.groupBy("_text")
-                .agg(F.array_sort(F.collect_list(F.struct("pos", "sentence", "n", "class"))).alias("_sentences")))
-    empty = F.array().cast("array<struct<pos:int,sentence:string,n:int,class:int>>")
-    return (df.join(per_text, df[text_col] == per_text["_text"], "left")
-            .withColumn("_sentences", F.coalesce(F.col("_sentences"), empty)).drop("_text"))
+    digest = F.unhex(F.md5(F.col(text_col).cast("binary")))
+    texts = df.select(digest.alias("_text"), F.col(text_col).alias("text")).where("_text is not null").dropDuplicates(["_text"])
+    in_sentences = texts.select("_text", F.posexplode(F.transform(tx.sentences("text", pattern), tx.words)).alias("_pos", "_words"))
+    words = in_sentences.select("_text", "_pos", F.posexplode("_words").alias("_j", "term"),
+                                _negated(F.col("_words"), F.col("_j"), negators).alias("_sign"))
+    # Only words of the lexicon go on from here, so few rows are grouped.
+    totals = (words.join(lexicon.table, "term").groupBy("_text", "_pos").agg(F.sum(F.col("weight") * F.col("_sign")).cast("int").alias("_total"))
+              .groupBy("_text").agg(F.map_from_entries(F.collect_list(F.struct("_pos", "_total"))).alias("_totals")))
+    total = lambda sentence: F.coalesce(F.try_element_at("_totals", sentence["pos"] - 1), F.lit(0))
+    classed = F.transform(split_array(F.col(text_col), pattern), lambda sentence: F.struct(
+        sentence["pos"].alias("pos"), sentence["sentence"].alias("sentence"), sentence["n"].alias("n"), _clamp_class(total(sentence)).alias("class")))
+    return df.withColumn("_text", digest).join(totals, "_text", "left").withColumn("_sentences", classed).drop("_text", "_totals")
+
+
+def _scored(df: DataFrame, lexicon: Lexicon, score: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+    """The result of ``score`` on a stream that it can't score directly; None where it can."""
+    if lexicon.inline or not df.isStreaming:
+        return None
+    return sinks.through_table(df, score, lexicon.scored_in or work_path(df.sparkSession, "scored"))
 
 
 def with_sentences(df: DataFrame, lexicon: Lexicon, text_col: str = "text", out: str = "sentences",
                    pattern: str = tx.SENTENCE_PATTERN, negators: list[str] = NEGATORS) -> DataFrame:
-    """Add the scored sentence array of ``text_col`` as column ``out``.
-
-    The join form groups rows, so on a stream it would hold state; streams
-    with a lexicon too large to inline score each micro-batch in
-    ``foreachBatch`` instead.
-    """
+    """Add the scored sentence array of ``text_col`` as column ``out``."""
     if lexicon.inline:
         return df.withColumn(out, sentence_array(F.col(text_col), lexicon, pattern, negators))
-    if df.isStreaming:
-        raise ValueError("a lexicon too large to inline cannot score a stream directly; "
-                         "score each micro-batch with foreachBatch")
-    return _sentences_by_join(df, text_col, lexicon, pattern, negators).withColumnRenamed("_sentences", out)
+    ahead = _scored(df, lexicon, lambda batch: with_sentences(batch, lexicon, text_col, out, pattern, negators))
+    return ahead or _sentences_by_join(df, text_col, lexicon, pattern, negators).withColumnRenamed("_sentences", out)
 
 
 def score_posts(df: DataFrame, lexicon: Lexicon, text_col: str = "text", keep_sentences: bool = False,
                 pattern: str = tx.SENTENCE_PATTERN, negators: list[str] = NEGATORS) -> DataFrame:
     """Add ``main_class``, ``average``, ``weighted`` and ``label`` to every row."""
+    ahead = _scored(df, lexicon, lambda batch: score_posts(batch, lexicon, text_col, keep_sentences, pattern, negators))
+    if ahead:
+        return ahead
     scored = with_sentences(df, lexicon, text_col, "_sent", pattern, negators)
     cols = score_columns("_sent")
     scored = scored.withColumns(cols).withColumn("label", sentiment_label(F.col("weighted")))
@@ -196,13 +206,17 @@ def score_posts(df: DataFrame, lexicon: Lexicon, text_col: str = "text", keep_se
 
 def label_only(df: DataFrame, lexicon: Lexicon, text_col: str = "text", out: str = "label") -> DataFrame:
     """Add only the sentiment label of ``text_col`` as ``out``."""
+    ahead = _scored(df, lexicon, lambda batch: label_only(batch, lexicon, text_col, out))
+    if ahead:
+        return ahead
     scored = with_sentences(df, lexicon, text_col, "_sent")
     return scored.withColumn(out, sentiment_label(score_columns("_sent")["weighted"])).drop("_sent")
 
 
-def sentence_rows(df: DataFrame, lexicon: Lexicon, keep: list[str], text_col: str = "text") -> DataFrame:
+def sentence_rows(df: DataFrame, lexicon: Lexicon, keep: list[str], text_col: str = "text",
+                  pattern: str = tx.SENTENCE_PATTERN) -> DataFrame:
     """One row per sentence: ``keep`` columns, then pos, sentence, n, class."""
-    scored = with_sentences(df, lexicon, text_col, "_sent")
+    scored = with_sentences(df, lexicon, text_col, "_sent", pattern)
     return scored.select(*keep, F.inline("_sent"))
 
 

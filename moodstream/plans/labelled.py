@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from moodstream.functions.hashing import keyed_bucket
 from moodstream.functions.timeutil import utc_day
-from moodstream.operators import evaluation, features, filters, scoring
+from moodstream.operators import evaluation, features, filters, learned_lexicon, scoring
 from moodstream.plans.common import labelled_posts, labelled_rows, lexicon
 from moodstream.sources import csv_export
 
@@ -102,6 +102,11 @@ def feature_vectors(spark: SparkSession, tables_dir: str,
                       vals.alias("feature_counts"), "label")
 
 
+def lexicon_from_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A lexicon for the sentence scorer, learned from the human labels in place of hand-set weights."""
+    return learned_lexicon.learn_weights(labelled_posts(spark, tables_dir))
+
+
 def labelled_csv(spark: SparkSession, path: str) -> DataFrame:
     """Labelled tweets read from a headered CSV export, every column as text."""
     return csv_export.read_labelled_csv(spark, path)

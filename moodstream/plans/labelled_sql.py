@@ -102,3 +102,15 @@ SELECT airline, CAST(try_strptime(tweet_created, '%Y-%m-%d %H:%M:%S %z') AT TIME
        count(*) FILTER (WHERE airline_sentiment = 'positive') AS positive
 FROM labelled_posts WHERE airline_sentiment IS NOT NULL GROUP BY ALL
 """
+
+LEXICON_FROM_LABELS_SQL = r"""
+WITH r AS (SELECT airline_sentiment AS label, list_distinct(regexp_extract_all(lower(text), '\p{L}+')) AS words
+           FROM labelled_posts WHERE text IS NOT NULL AND airline_sentiment IN ('positive', 'negative')),
+t AS (SELECT count(*) FILTER (WHERE label = 'positive') AS pos, count(*) FILTER (WHERE label = 'negative') AS neg FROM r),
+w AS (SELECT label, unnest(words) AS term FROM r),
+c AS (SELECT term, count(*) FILTER (WHERE label = 'positive') AS positive_rows,
+             count(*) FILTER (WHERE label = 'negative') AS negative_rows FROM w GROUP BY term),
+l AS (SELECT c.*, ((positive_rows + 10.0::DOUBLE * pos / (pos + neg)) / pos) / ((negative_rows + 10.0::DOUBLE * neg / (pos + neg)) / neg) AS lift
+      FROM c, t WHERE pos > 0 AND neg > 0)
+SELECT term, positive_rows, negative_rows, lift, CAST(least(greatest(round(log2(lift)), -3), 3) AS INTEGER) AS weight FROM l
+"""

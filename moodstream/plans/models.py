@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodstream.functions.hashing import keyed_bucket
-from moodstream.operators import evaluation, features, models, sentence_model
-from moodstream.plans.common import labelled_rows, posts
+from moodstream.functions.labels import NEGATIVE
+from moodstream.operators import evaluation, features, filters, models, refresh, scoring, sentence_model
+from moodstream.plans.common import labelled_posts, labelled_rows, lexicon, posts
+from moodstream.plans.labelled import TWEET_CREATED_FORMAT
 from moodstream.session import work_path
 from moodstream.sources.tables import read_table, stream_table
 from moodstream.streaming import sinks
 
+# Local time with its offset from UTC, as in 2026-02-04 11:21:05 -0800.
+TWEET_CREATED_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}$"
+
 COMPARED = ["random_forest", "logistic_regression"]
 
 REPORT_TITLES = {"random_forest": " Random Forest:", "logistic_regression": " Logistic Regression::"}
@@ -163,6 +168,34 @@ def score_stream_with_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def complaint_reason_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negative English posts of the stream, each sent to the output of its likely reason for complaint.
+
+    The model learns from the reasons annotated on negative tweets. Every reason
+    has a folder of its own (``reason=...``); together they are the result.
+    """
+    annotated = labelled_posts(spark, tables_dir).where(
+        (F.col("airline_sentiment") == "negative") & F.col("text").isNotNull() & F.col("negativereason").isNotNull())
+    model = models.tune_on("logistic_regression", annotated, "tweet_id", "negativereason").best
+    english = filters.language_filter(stream_table(spark, tables_dir, "posts").select("post_id", "received_at", "lang", "text"))
+    complaints = scoring.label_only(english, lexicon(spark, tables_dir)).where(F.col("label") == NEGATIVE)
+    # The pipeline makes its own ``label`` column.
+    routed = models.name_predictions(model, complaints.drop("label"), "reason").select("post_id", "received_at", "reason")
+    base = work_path(spark, "complaints")
+    out = f"{base}/by-reason"
+    sinks.run(routed.writeStream.format("parquet").partitionBy("reason").option("path", out).outputMode("append"), f"{base}/_checkpoint")
+    # A folder name cannot hold an empty reason; it reads back as null.
+    return spark.read.schema(routed.schema).parquet(out).na.fill("", ["reason"])
+
+
+def weekly_model_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The classifier retrained every week on all earlier tweets and tested on the week ahead; every model is kept."""
+    written = F.when(F.regexp_like("tweet_created", F.lit(TWEET_CREATED_PATTERN)), F.col("tweet_created"))
+    rows = labelled_rows(spark, tables_dir).select("tweet_id", "text", "airline_sentiment", refresh.utc_week(
+        F.try_to_timestamp(written, F.lit(TWEET_CREATED_FORMAT))).alias("week")).where("week is not null")
+    return refresh.refresh(rows, work_path(spark, "weekly-models")).drop("model")
+
+
 def learned_sentence_scorer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts labelled by a sentence classifier trained on five-level labelled sentences."""
     sentences = read_table(spark, tables_dir, "labelled_sentences")

@@ -12,8 +12,8 @@ _LETTERS = r"\p{L}+"
 _ASTRAL = r"[^\x{10000}-\x{10FFFF}]"
 
 
-def scored_cte(source: str) -> str:
-    """CTEs scoring the ``text`` of every row of ``source``.
+def scored_cte(source: str, lexicon: str = "lexicon") -> str:
+    """CTEs scoring the ``text`` of every row of ``source`` with a lexicon table.
 
     ``p`` is the source with a row id, ``sentences`` one row per sentence with
     its UTF-16 length and class, ``scored`` the source rows with main_class,
@@ -32,7 +32,7 @@ w1 AS (SELECT rid, pos, ws, unnest(ws) AS word, generate_subscripts(ws, 1) AS j
 w2 AS (SELECT rid, pos, word,
               CASE WHEN j > 1 AND ws[j - 1] IN ('not', 'no', 'never') THEN -1 ELSE 1 END AS sign FROM w1),
 sc AS (SELECT rid, pos, sum(coalesce(l.weight, 0) * sign) AS total
-       FROM w2 LEFT JOIN lexicon l ON l.term = w2.word GROUP BY rid, pos),
+       FROM w2 LEFT JOIN {lexicon} l ON l.term = w2.word GROUP BY rid, pos),
 sentences AS (SELECT s3.rid, s3.pos, s3.sentence, s3.n,
                      CAST(least(greatest(2 + coalesce(sc.total, 0), 0), 4) AS INTEGER) AS class
               FROM s3 LEFT JOIN sc ON sc.rid = s3.rid AND sc.pos = s3.pos),

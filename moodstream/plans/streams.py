@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodstream.operators import latest
+from moodstream.operators import corrections, latest
 from moodstream.plans.common import lexicon
 from moodstream.session import work_path
 from moodstream.sources.tables import read_table, stream_table
-from moodstream.streaming import jobs, sinks
+from moodstream.streaming import jobs, sinks, versions
 
 
 def _paths(spark: SparkSession, name: str, *outputs: str) -> tuple[str, ...]:
@@ -61,6 +61,21 @@ def publish_feed_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_batches(spark, msgs)
 
 
+def publish_tracked_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw post records published as sentiment messages on every matching track's topic; returns the audit table."""
+    ckpt, msgs, audit, quarantine = _paths(spark, "publish-tracks", "messages", "audit", "quarantine")
+    jobs.publish_tracks(stream_table(spark, tables_dir, "post_feed"), read_table(spark, tables_dir, "tracks"), lexicon(spark, tables_dir),
+                        sinks.to_folder(msgs, by=["topic"]), audit, quarantine, ckpt)
+    return sinks.read_batches(spark, audit)
+
+
+def sentiment_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edits of English posts that change their sentiment label, so that published labels can be corrected."""
+    ckpt, out = _paths(spark, "corrections", "corrections")
+    corrections.follow(stream_table(spark, tables_dir, "posts"), lexicon(spark, tables_dir), out, ckpt)
+    return corrections.read(spark, out)
+
+
 def posts_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed posts with redelivered copies dropped and edited versions kept."""
     ckpt, out = _paths(spark, "posts-dedup", "posts")
@@ -71,7 +86,7 @@ def posts_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _complete(spark: SparkSession, name: str, aggregated: DataFrame) -> DataFrame:
     ckpt, out = _paths(spark, name, "table")
     jobs.complete_counts(aggregated, out, ckpt)
-    return spark.read.parquet(out)
+    return versions.read_current(spark, out)
 
 
 def sentiment_dashboard_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,6 +97,26 @@ SELECT topic, partition, "offset", text AS key, label AS value FROM scored
 WHERE lang = 'en' AND text IS NOT NULL AND {_HAS_HAPPY}
 """
 
+PUBLISH_TRACKED_TOPICS_SQL = "WITH " + _FEED + ", " + scored_cte(
+    "SELECT topic, partition, \"offset\", lang, text FROM d WHERE j IS NOT NULL") + f""",
+t AS (SELECT track_id, topic, keywords, langs, list_transform(keywords, lambda k: lower(trim(k))) AS kws FROM tracks),
+q AS (SELECT *, coalesce(regexp_extract_all(lower(text), '{_LETTERS}'), []) AS words FROM scored)
+SELECT t.track_id, t.topic, q.topic AS source_topic, q.partition AS source_partition, q."offset" AS source_offset,
+       q.text AS key, q.label AS value
+FROM q, t
+WHERE (t.langs IS NULL OR (q.lang IS NOT NULL AND list_contains(t.langs, q.lang)))
+  AND (len(t.keywords) = 0 OR len(list_intersect(t.kws, q.words)) > 0)
+"""
+
+SENTIMENT_CORRECTIONS_SQL = f"""
+WITH {SCORED_POSTS_CTE},
+v AS (SELECT post_id, received_at, text, label,
+             row_number() OVER (PARTITION BY post_id, received_at ORDER BY encode(text) DESC NULLS LAST, created_at DESC, user_id DESC) AS rn
+      FROM scored WHERE lang = 'en'),
+b AS (SELECT *, lag(label) OVER (PARTITION BY post_id ORDER BY received_at) AS old_label FROM v WHERE rn = 1)
+SELECT post_id, received_at, text, old_label, label AS new_label FROM b WHERE old_label <> label
+"""
+
 SENTIMENT_DASHBOARD_COUNTS_SQL = """
 SELECT topic, decode(value) AS label, count(*) AS messages FROM messages GROUP BY topic, decode(value)
 """

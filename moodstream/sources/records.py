@@ -55,7 +55,8 @@ def _typed(v: Column, path: str, value: Column, types: list[str]) -> Column:
 def decode_post_payload(records: DataFrame) -> DataFrame:
     """Parse each record's value as a JSON post.
 
-    Adds ``is_object`` (the value is valid UTF-8 holding a JSON object),
+    Adds ``is_object`` (the value is valid UTF-8 holding one JSON object and no
+    other text),
     ``post_id``, ``created_at``, ``user_id``, ``lang``, ``text`` (typed, null
     where absent or of another JSON type) and ``reason`` (why the record is
     not a valid post, null when it is).
@@ -63,7 +64,11 @@ def decode_post_payload(records: DataFrame) -> DataFrame:
     raw = utf8("value")
     valid_utf8 = F.coalesce(F.is_valid_utf8(raw), F.lit(False))
     text_json = F.when(valid_utf8, raw)
-    with_v = records.withColumns({"_v": F.try_parse_json(text_json),
+    # The parser stops after the first value it finds. Text that follows the value could close
+    # the object or the array put around it here, but not both.
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text_json, F.lit("}")))
+    in_array = F.try_parse_json(F.concat(F.lit("["), text_json, F.lit("]")))
+    with_v = records.withColumns({"_v": F.when(in_array.isNotNull(), F.try_variant_get(in_object, "$.v", "variant")),
                                   "_p": F.from_json(text_json, POST_PAYLOAD, {"mode": "PERMISSIVE"})})
     vv, pp = F.col("_v"), F.col("_p")
     is_object = F.coalesce(F.startswith(F.schema_of_variant(vv), F.lit("OBJECT")), F.lit(False))

@@ -54,6 +54,11 @@ TRACKS = T.StructType([
     T.StructField("langs", T.ArrayType(T.StringType())),
 ])
 
+TRIP_REPORTS = T.StructType([
+    T.StructField("report_id", T.LongType()),
+    T.StructField("text", T.StringType()),
+])
+
 SCHEMAS = {
     "posts": POSTS,
     "post_feed": TOPIC_RECORDS,
@@ -62,6 +67,8 @@ SCHEMAS = {
     "labelled_sentences": LABELLED_SENTENCES,
     "lexicon": LEXICON,
     "tracks": TRACKS,
+    "trip_reports": TRIP_REPORTS,
+    "lexicon_wide": LEXICON,
 }
 
 
@@ -88,7 +95,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 # Small configuration tables, read whole into the plan; never spread.
-CONFIG_TABLES = {"lexicon", "tracks"}
+CONFIG_TABLES = {"lexicon", "lexicon_wide", "tracks"}
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, balance: bool | None = None) -> DataFrame:

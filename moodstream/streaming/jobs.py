@@ -2,9 +2,12 @@
 
 Each function takes a streaming DataFrame (or a session and table folder),
 output folders and a checkpoint folder, and runs the query. Publishing jobs
-are stateless appends: filter, score with the inline lexicon scorer and
-project, one shuffle-free stage per micro-batch. Dashboard jobs hold their
-aggregates as streaming state and rewrite the full result each batch.
+are stateless appends: filter, score and project, one shuffle-free stage per
+micro-batch unless the lexicon is too large to inline. Dashboard jobs hold their
+aggregates as streaming state and write the full result anew each batch.
+
+With ``keep_running`` a job goes on with whatever arrives until it is stopped.
+Started again with the same checkpoint it goes on where it stopped.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from moodstream.operators import filters, scoring
 from moodstream.operators.scoring import Lexicon
 from moodstream.operators.tracks import match_tracks
 from moodstream.sources.records import decode_messages, decode_post_payload
-from moodstream.streaming import sinks
+from moodstream.streaming import sinks, versions
 
 
 def scored_messages(posts_stream: DataFrame, lexicon: Lexicon, keywords: list[str] | None = None,
@@ -61,19 +64,30 @@ def print_batches(messages: DataFrame, output: str, checkpoint: str, trigger: di
     sinks.run(messages.writeStream.foreachBatch(handle), checkpoint, trigger)
 
 
+def publish_posts(posts_stream: DataFrame, lexicon: Lexicon, publish: sinks.BatchWriter, checkpoint: str,
+                  trigger: dict | None = None, keep_running: bool = False, topic: str | None = None) -> None:
+    """Score each micro-batch and publish its (key, value) messages, with their ``topic`` if one is given."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        messages = scored_messages(batch, lexicon)
+        publish(messages if topic is None else messages.withColumn("topic", F.lit(topic)), batch_id)
+
+    sinks.run(posts_stream.writeStream.foreachBatch(handle), checkpoint, trigger, keep_running=keep_running)
+
+
 def publish_with_audit(posts_stream: DataFrame, lexicon: Lexicon, messages_out: str, audit_out: str,
-                       checkpoint: str, trigger: dict | None = None) -> None:
+                       checkpoint: str, trigger: dict | None = None, keep_running: bool = False) -> None:
     """Score each micro-batch once; write the messages and an audit table."""
     scored = scored_messages(posts_stream, lexicon, keep=["post_id", "received_at"])
     handle = sinks.fan_out([
         (lambda b: b.select("key", "value"), messages_out),
         (lambda b: b.select("post_id", "received_at", "key", "value"), audit_out),
     ])
-    sinks.run(scored.writeStream.foreachBatch(handle), checkpoint, trigger)
+    sinks.run(scored.writeStream.foreachBatch(handle), checkpoint, trigger, keep_running=keep_running)
 
 
 def land_post_feed(records: DataFrame, posts_out: str, quarantine_out: str, checkpoint: str,
-                   trigger: dict | None = None) -> None:
+                   trigger: dict | None = None, keep_running: bool = False) -> None:
     """Validate raw post records; typed posts to one table, invalid records with
     a reason to a quarantine table; each record lands once across restarts."""
     decoded = decode_post_payload(records)
@@ -84,11 +98,16 @@ def land_post_feed(records: DataFrame, posts_out: str, quarantine_out: str, chec
         (lambda b: b.where(F.col("reason").isNotNull()).select(
             "topic", "partition", "offset", "value", "reason"), quarantine_out),
     ])
-    sinks.run(decoded.writeStream.foreachBatch(handle), checkpoint, trigger)
+    sinks.run(decoded.writeStream.foreachBatch(handle), checkpoint, trigger, keep_running=keep_running)
+
+
+def _malformed(decoded: DataFrame) -> DataFrame:
+    return decoded.where(~F.col("is_object")).select("topic", "partition", "offset", "value")
 
 
 def publish_feed(records: DataFrame, lexicon: Lexicon, messages_out: str, quarantine_out: str,
-                 checkpoint: str, trigger: dict | None = None, keywords: list[str] | None = None) -> None:
+                 checkpoint: str, trigger: dict | None = None, keywords: list[str] | None = None,
+                 keep_running: bool = False) -> None:
     """Decode raw post records, quarantine those that are not JSON objects, and
     publish messages for English posts with a keyword, keeping their position."""
     decoded = decode_post_payload(records)
@@ -98,31 +117,69 @@ def publish_feed(records: DataFrame, lexicon: Lexicon, messages_out: str, quaran
         return scoring.label_only(kept, lexicon).select(
             "topic", "partition", "offset", F.col("text").alias("key"), F.col("label").alias("value"))
 
-    def quarantine_of(batch: DataFrame) -> DataFrame:
-        return batch.where(~F.col("is_object")).select("topic", "partition", "offset", "value")
-
     # Both outputs come from the decoded batch, which is computed once.
-    handle = sinks.fan_out([(messages_of, messages_out), (quarantine_of, quarantine_out)])
-    sinks.run(decoded.writeStream.foreachBatch(handle), checkpoint, trigger)
+    handle = sinks.fan_out([(messages_of, messages_out), (_malformed, quarantine_out)])
+    sinks.run(decoded.writeStream.foreachBatch(handle), checkpoint, trigger, keep_running=keep_running)
+
+
+# A published message with its track, its topic and the position of the record it came from.
+TRACK_MESSAGE = ("track_id long, topic string, source_topic string, source_partition int, source_offset long, "
+                 "key string, value string")
+
+
+def track_messages(decoded: DataFrame, tracks: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """One message per (track, matching record): text and label for the track's topic. Each record is scored once."""
+    records = decoded.where(F.col("is_object")).select(
+        F.col("topic").alias("source_topic"), F.col("partition").alias("source_partition"),
+        F.col("offset").alias("source_offset"), "lang", "text")
+    return match_tracks(scoring.label_only(records, lexicon), tracks).select(
+        "track_id", "topic", "source_topic", "source_partition", "source_offset",
+        F.col("text").alias("key"), F.col("label").alias("value"))
+
+
+def publish_tracks(records: DataFrame, tracks: DataFrame, lexicon: Lexicon, publish: sinks.BatchWriter, audit_out: str,
+                   quarantine_out: str, checkpoint: str, trigger: dict | None = None, keep_running: bool = False) -> None:
+    """Publish raw post records as sentiment messages on the topic of every track they match.
+
+    Each micro-batch is decoded and scored once and written to the audit table;
+    what is published is read back from there, so both hold the same messages.
+    Records that are not JSON objects are quarantined with their position.
+    """
+    decoded = decode_post_payload(records)
+    land = sinks.fan_out([(lambda b: track_messages(b, tracks, lexicon), audit_out), (_malformed, quarantine_out)])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        land(batch, batch_id)
+        landed = sinks.batch_folder(batch, audit_out, batch_id)
+        publish(batch.sparkSession.read.schema(TRACK_MESSAGE).parquet(landed), batch_id)
+
+    sinks.run(decoded.writeStream.foreachBatch(handle), checkpoint, trigger, keep_running=keep_running)
 
 
 def distinct_rows(posts_stream: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
                   watermark: str | None = None) -> None:
     """Drop redelivered records (equal in every column); each distinct row is
-    written once. Without a watermark every row seen stays in the state, which
-    keeps the result exact; with one on ``received_at`` state is bounded."""
-    cols = posts_stream.columns
+    written once.
+
+    The state holds a row's arrival time and a 16-byte digest instead of the row,
+    on the executors' disks rather than in their memory. Without a watermark
+    every digest stays, which keeps the result exact; with one on
+    ``received_at`` old digests are dropped.
+    """
     src = posts_stream.withWatermark("received_at", watermark) if watermark else posts_stream
-    dedup = src.dropDuplicates(cols)
+    # As text, all columns keep their full precision, and a null differs from any value.
+    values = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in posts_stream.columns]))
+    dedup = src.withColumn("_digest", F.unhex(F.md5(values))).dropDuplicates(["received_at", "_digest"]).drop("_digest")
     sinks.run(dedup.writeStream.format("parquet").option("path", output).outputMode("append"),
-              checkpoint, trigger)
+              checkpoint, trigger, state_on_disk=True)
 
 
-def complete_counts(aggregated: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> None:
-    """Run a streaming aggregate in complete mode, replacing the output table
-    with the full updated result after every micro-batch."""
-    sinks.run(aggregated.writeStream.outputMode("complete").foreachBatch(sinks.overwrite_table(output)),
-              checkpoint, trigger)
+def complete_counts(aggregated: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
+                    keep_running: bool = False) -> None:
+    """Run a streaming aggregate in complete mode; after every micro-batch the full
+    updated result becomes the table's current version (``versions.read_current``)."""
+    sinks.run(aggregated.writeStream.outputMode("complete").foreachBatch(versions.replacing(output)),
+              checkpoint, trigger, keep_running=keep_running)
 
 
 def message_label_counts(messages_stream: DataFrame) -> DataFrame:

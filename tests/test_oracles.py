@@ -13,7 +13,7 @@ import pytest
 
 from tests.conftest import assert_same_rows, duck
 
-MODULES = ["posts", "labelled", "messages", "streams"]
+MODULES = ["posts", "labelled", "messages", "reports", "streams"]
 
 
 def _cases():

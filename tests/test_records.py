@@ -36,3 +36,14 @@ def test_invalid_utf8_is_rejected(spark):
     df = spark.createDataFrame([("t", 0, 0, None, None, b'{"id":1,"text":"\xff"}')],
                                "topic string, partition int, offset long, timestamp timestamp, key binary, value binary")
     assert decode_post_payload(df).first()["reason"] is not None
+
+
+def test_only_a_single_object_is_accepted(spark):
+    # Made-up values: an object alone, with white space, and with other text around it.
+    good = '{"id":1,"created_at":"2026-03-04T10:11:12.000Z","text":"x"}'
+    alone = [good, f" {good}\n"]
+    others = ["", f"{good} trailing", good * 2, f"{good},{good}", f"{good}]", f"{good}}}", f"{good}],[{good}", f'{good}}},{{"x":{good}', f"x{good}", f"[{good}]"]
+    rows = [("t", 0, i, None, None, v.encode()) for i, v in enumerate(alone + others)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, key binary, value binary")
+    accepted = {r["offset"] for r in decode_post_payload(df).where("is_object").collect()}
+    assert accepted == set(range(len(alone)))

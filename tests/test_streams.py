@@ -6,12 +6,15 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from moodstream.operators import filters, latest, scoring
+from moodstream.operators import corrections, filters, latest, scoring
+from moodstream.plans import streams
 from moodstream.plans.common import lexicon
+from moodstream.sources.records import decode_post_payload
 from moodstream.sources.tables import POSTS, read_table, stream_json_posts, stream_table
-from moodstream.streaming import jobs, sinks
+from moodstream.streaming import jobs, sinks, versions
 
 
 def _post(pid, lang, text, ts="2026-03-01T10:00:00Z"):
@@ -169,14 +172,100 @@ def test_console_prints_every_row(spark, small_dir, capsys):
     assert len(printed) == read_table(spark, small_dir, "posts").count()
 
 
-def test_live_publishing_resumes(spark, small_dir):
-    """New files between two runs are published once, and nothing is published again."""
+@pytest.fixture
+def landed_in_parts(spark, tmp_path):
+    """Runs a live job after each of several parts of a table has landed."""
     from moodstream import live
-    root = tempfile.mkdtemp(prefix="live-")
-    posts = read_table(spark, small_dir, "posts")
-    for part in (0, 1):
-        posts.where(F.pmod("post_id", F.lit(2)) == part).write.mode("append").parquet(f"{root}/posts")
-        live.main([f"{root}/posts", small_dir, f"{root}/_checkpoint", "--out", f"{root}/messages", "--drain"])
-    got = spark.read.parquet(f"{root}/messages").select("key", "value")
-    want = jobs.scored_messages(posts, lexicon(spark, small_dir))
+
+    def run(job, table, tables_dir, parts=2, order=1):
+        rows = read_table(spark, tables_dir, table, balance=False)
+        part = F.pmod(F.xxhash64(*rows.columns), F.lit(parts))
+        folder = tmp_path / f"{job}-{parts}-{order}"
+        for i in range(parts)[::order]:
+            rows.where(part == i).write.mode("append").parquet(f"{folder}/landed")
+            live.main([job, f"{folder}/landed", tables_dir, str(folder), "--drain"])
+        return f"{folder}/{job}"
+
+    return run
+
+
+def assert_same(got, want):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_live_publishing_resumes(spark, small_dir, landed_in_parts):
+    """New files between two runs are published once, and nothing is published again."""
+    out = landed_in_parts("publish_posts", "posts", small_dir)
+    got = spark.read.parquet(f"{out}/messages").select("key", "value")
+    assert_same(got, jobs.scored_messages(read_table(spark, small_dir, "posts"), lexicon(spark, small_dir)))
+
+
+def test_tracks_published_in_two_runs_equal_one(spark, odd_dir, landed_in_parts):
+    out = landed_in_parts("publish_tracks", "post_feed", odd_dir)
+    audit = sinks.read_batches(spark, f"{out}/audit")
+    assert_same(audit, streams.publish_tracked_topics(spark, odd_dir))
+    published = sinks.read_batches(spark, f"{out}/messages", jobs.TRACK_MESSAGE)
+    assert_same(published.select(audit.columns), audit)
+    # Every topic has folders of its own, which hold its messages only.
+    folders = {f.split("topic=")[1].split("/")[0] for f in published.inputFiles()}
+    assert folders == {r["topic"] for r in audit.select("topic").distinct().collect()}
+    feed = read_table(spark, odd_dir, "post_feed")
+    bad = sinks.read_batches(spark, f"{out}/quarantine")
+    assert bad.count() == decode_post_payload(feed).where("not is_object").count() > 0
+
+
+def test_corrections_do_not_depend_on_arrival(spark, odd_dir, landed_in_parts):
+    want = streams.sentiment_corrections(spark, odd_dir)
+    assert want.count() > 0
+    for parts, order in ((2, 1), (3, -1)):
+        out = landed_in_parts("follow_corrections", "posts", odd_dir, parts, order)
+        assert_same(corrections.read(spark, f"{out}/corrections"), want)
+
+
+def test_late_version_withdraws_a_correction(spark, tmp_path):
+    import datetime as dt
+    t = lambda m: dt.datetime(2026, 3, 1, 10, m)
+    words = scoring.load_lexicon(spark.createDataFrame([("bad", -1), ("good", 1)], "term string, weight int"))
+    # Made-up versions of one post; the middle one arrives last.
+    for row in ((1, t(0), t(1), 7, "en", "bad"), (1, t(0), t(5), 7, "en", "good"), (1, t(0), t(3), 7, "en", "so good")):
+        _rows(spark, [row]).write.mode("append").parquet(f"{tmp_path}/posts")
+        corrections.follow(spark.readStream.schema(POSTS).parquet(f"{tmp_path}/posts"), words, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    found = corrections.read(spark, f"{tmp_path}/out").collect()
+    assert [tuple(r) for r in found] == [(1, t(3), "so good", "NEGATIVE", "POSITIVE")]
+
+
+def test_readers_find_a_whole_table_during_a_rewrite(spark, tmp_path):
+    table = f"{tmp_path}/counts"
+    with pytest.raises(FileNotFoundError):
+        versions.read_current(spark, table)
+    write = versions.replacing(table)
+    for size in range(1, 7):
+        before = versions.read_current(spark, table) if size > 1 else None
+        write(spark.range(size), size)
+        # Who opened the table before the rewrite still reads that version; who opens it now reads the new one.
+        assert before is None or before.count() == size - 1
+        assert versions.read_current(spark, table).count() == size
+    # A version that is still being written has files but no success marker.
+    os.makedirs(f"{table}/version=99")
+    assert versions.read_current(spark, table).count() == 6
+    assert len(os.listdir(table)) == versions.KEPT_VERSIONS + 1
+
+
+def test_batches_of_two_streams_stay_apart(spark, small_dir, tmp_path):
+    """A stream with a new checkpoint adds its batches to a table instead of replacing some of another stream's."""
+    for checkpoint in ("first", "second"):
+        jobs.land_post_feed(stream_table(spark, small_dir, "post_feed"), f"{tmp_path}/posts", f"{tmp_path}/bad", f"{tmp_path}/{checkpoint}")
+    once = streams.post_feed_ingest(spark, small_dir)
+    assert_same(sinks.read_batches(spark, f"{tmp_path}/posts"), once.unionAll(once))
+
+
+def test_distinct_rows_keep_nulls_and_microseconds_apart(spark, tmp_path):
+    import datetime as dt
+    t = dt.datetime(2026, 3, 1, 10, 0)
+    # Made-up posts that differ only in a null or by a microsecond.
+    rows = [(1, t, t, 7, "en", None), (1, t, t, 7, None, "en"), (1, t, t, 7, "en", ""), (1, t + dt.timedelta(microseconds=1), t, 7, "en", ""),
+            (1, t, t, None, "7", "en"), (1, t, t, 7, "en", None)]
+    for i in range(2):
+        _rows(spark, rows).write.mode("append").parquet(f"{tmp_path}/posts")
+        jobs.distinct_rows(spark.readStream.schema(POSTS).parquet(f"{tmp_path}/posts"), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    assert_same(spark.read.parquet(f"{tmp_path}/out"), _rows(spark, rows).distinct())
