@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +34,11 @@ def lifted(points: np.ndarray, longest: float) -> np.ndarray:
     return np.column_stack([points, np.sqrt(rest)])
 
 
+def k_best(found: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The k highest scores of each ``query_id``, ties to the smaller id."""
+    return found.sort_values(["score", "id"], ascending=[False, True], kind="stable").groupby("query_id", sort=False).head(k)
+
+
 def best_per_query(found: DataFrame, k: int) -> DataFrame:
     """The k highest scores of each ``query_id`` with their rank, ties to the smaller id."""
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")

@@ -60,3 +60,23 @@ def test_few_and_no_rows(vectors, spark):
         assert {q: len(best) for q, best in grouped(search(few)).items()} == {0: 3}
         assert search(vectors.where("vec_id = 3040")).count() == 0
         assert search(vectors.limit(0)).count() == 0
+
+
+def test_repeated_rows_are_one_query(vectors):
+    """A query's repeated rows neither repeat nor displace its neighbours; repeated candidates count each time."""
+    few = vectors.where("vec_id between 90 and 110")
+    repeated = few.union(few.where("vec_id = 100")).union(few.where("vec_id = 100")).union(few.where("vec_id = 95"))
+    for search in (metric_tree.highest_products, dimension_scan.nearest_neighbours):
+        once, found = grouped(search(few, k=30))[100], grouped(search(repeated, k=30))[100]
+        assert len(once) == 20 and found == sorted([*once, *[f for f in once if f[0] == 95]], key=lambda f: (-f[1], f[0]))
+
+
+def test_recall_where_lists_are_skipped(spark):
+    """Vectors without any clusters, for which skipping lists costs most."""
+    rng = np.random.default_rng(8)
+    points = rng.normal(size=(12_000, 24))
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    got = grouped(dimension_scan.nearest_neighbours(table, every=100))
+    expected = {q: np.argsort(-np.where(np.arange(len(points)) == q, -np.inf, points @ points[q]), kind="stable")[:20] for q in got}
+    recall = np.mean([len({i for i, _ in got[q]} & set(expected[q].tolist())) / 20 for q in got])
+    assert len(got) == 120 and recall >= 0.9, recall
