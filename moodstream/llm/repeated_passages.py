@@ -19,10 +19,14 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodstream.llm.common import stored
+
 GEAR = np.random.default_rng(97).integers(0, 2 ** 32, 256, dtype=np.uint32)
 WORDS_PER_CUT = 4
 # Fewer words in a row recur by chance in a large corpus.
 CHUNK_WORDS = 16
+# Digests that make up at least this share of all chunks, so at most 5,000 of them, are looked up in every task.
+COMMON_SHARE = 1 / 5_000
 # The words before the first and after the last cut of a passage are lost; this many are left of one with over 50.
 LEAST_WORDS = 25
 
@@ -75,19 +79,33 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Stretches under ``least_words`` words are left out; a passage of over 50
     words that repeats keeps more than that of itself between its outer cuts.
+    Chunks that only touch are one stretch if they also follow each other in
+    another document; passages from different documents side by side are two.
     first_id is the smallest id among the documents that hold its chunks. Null
     ids and texts have no passages; a row repeated with its id isn't another
     document.
     """
-    chunks = document_chunks(docs, id_col, text_col)
-    shared = (chunks.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-              .where("first_id < last_id").select("digest", "first_id"))
-    found = chunks.join(shared, "digest").groupBy("id", "first_word", "words").agg(F.min("first_id").alias("first_id"))
+    chunks = stored(document_chunks(docs, id_col, text_col), "chunks")
+    place = F.struct("id", "first_word")
+    shared = (chunks.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("uses"))
+              .where("first.id < last.id"))
+    common = F.col("uses") >= max(chunks.count() * COMMON_SHARE, 1.0)
+    shared = stored(shared.withColumn("common", common).drop("uses"), "shared-chunks")
+    # Chunks with a common digest find it where they are; the rest are joined by shuffle.
+    looked_up = chunks.join(F.broadcast(shared.where("common")), "digest", "left")
+    places = ["id", "first_word", "words", "first", "last"]
+    found = looked_up.where("common").select(places).unionByName(
+        looked_up.where("common is null").select("id", "digest", "first_word", "words").join(shared.where("not common"), "digest").select(places))
+    other = F.when(F.col("first.id") == F.col("id"), F.col("last")).otherwise(F.col("first"))
+    found = (found.withColumn("other", other).groupBy("id", "first_word", "words")
+             .agg(F.min("first.id").alias("first_id"), F.min("other").alias("other")))
+
     in_order = Window.partitionBy("id").orderBy("first_word", "words")
     end = F.col("first_word") + F.col("words")
     reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    starts = F.coalesce(F.col("first_word") > reached, F.lit(True)).cast("int")
-    return (found.withColumn("starts", starts).withColumn("run", F.sum("starts").over(in_order))
+    shift = F.struct(F.col("other.id"), F.col("first_word") - F.col("other.first_word"))
+    follows = (F.col("first_word") < reached) | ((F.col("first_word") == reached) & (shift == F.lag(shift).over(in_order)))
+    return (found.withColumn("starts", (~F.coalesce(follows, F.lit(False))).cast("int")).withColumn("run", F.sum("starts").over(in_order))
             .groupBy("id", "run").agg(F.min("first_word").alias("first_word"), (F.max(end) - F.min("first_word")).alias("words"),
                                       F.min("first_id").alias("first_id"))
             .where(F.col("words") >= least_words).select("id", "first_word", "words", "first_id"))
