@@ -23,7 +23,7 @@ from moodstream.plans.common import lexicon
 from moodstream.session import build_session
 from moodstream.sources.records import topic_stream
 from moodstream.sources.tables import POSTS, TOPIC_RECORDS, read_table
-from moodstream.streaming import jobs, sinks
+from moodstream.streaming import dashboard, jobs, sinks
 
 
 @dataclass(frozen=True)
@@ -84,12 +84,20 @@ def count_messages_hourly(run: Run) -> None:
     jobs.complete_counts(jobs.message_hourly_counts(run.stream), run.out("counts"), run.out("_checkpoint"), **run.settings)
 
 
+def follow_topics(run: Run) -> None:
+    """Keep a dashboard of sentiment per tracked topic and hour."""
+    tracks = read_table(run.stream.sparkSession, run.tables_dir, "tracks")
+    dashboard.follow_topics(run.stream, tracks, run.lexicon, run.out("counts"), run.out("landed"), run.out("quarantine"), run.out("_checkpoint"),
+                            **run.settings)
+
+
 # Each job with the schema of its input.
 JOBS: dict[str, tuple[StructType, Callable[[Run], None]]] = {
     "publish_posts": (POSTS, publish_posts),
     "publish_tracks": (TOPIC_RECORDS, publish_tracks),
     "land_feed": (TOPIC_RECORDS, land_feed),
     "follow_corrections": (POSTS, follow_corrections),
+    "follow_topics": (TOPIC_RECORDS, follow_topics),
     "count_messages": (TOPIC_RECORDS, count_messages),
     "count_messages_hourly": (TOPIC_RECORDS, count_messages_hourly),
 }

@@ -3,7 +3,7 @@ quality, and the classifier features."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodstream.functions.hashing import keyed_bucket
@@ -107,6 +107,35 @@ def lexicon_from_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learned_lexicon.learn_weights(labelled_posts(spark, tables_dir))
 
 
+# Limits between the labels are tried at all multiples of this step.
+LIMIT_STEP, HIGHEST_LIMIT = 0.25, 4.0
+
+
+def label_limit_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weighted F1 of the lexicon scorer under every pair of score limits, and the pair that suits the training rows best.
+
+    ``low`` divides negative from neutral and ``high`` neutral from positive.
+    """
+    rows = labelled_rows(spark, tables_dir).select("tweet_id", "text", F.col("airline_sentiment").alias("truth"))
+    # All scores within one step are labelled alike, so a few dozen counts stand for all rows.
+    step = F.when(F.col("weighted") > 0, F.floor(F.col("weighted") / LIMIT_STEP))
+    counts = (scoring.score_posts(rows, lexicon(spark, tables_dir))
+              .groupBy(features.split_column("tweet_id").alias("split"), "truth", step.alias("step")).agg(F.count("*").alias("rows")))
+    steps = F.sequence(F.lit(1), F.lit(round(HIGHEST_LIMIT / LIMIT_STEP)))
+    pairs = F.flatten(F.transform(steps, lambda low: F.transform(F.filter(steps, lambda high: high > low),
+                                                                lambda high: F.struct(low.alias("low"), high.alias("high")))))
+    limits = spark.range(1).select(F.inline(pairs))
+    label = (F.when(F.col("step").isNull(), "not_understood").when(F.col("step") < F.col("low"), "negative")
+             .when(F.col("step") < F.col("high"), "neutral").otherwise("positive"))
+    cells = (counts.select("*", F.inline(pairs)).groupBy("low", "high", "split", "truth", label.alias("prediction"))
+             .agg(F.sum("rows").alias("rows")))
+    f1 = evaluation.summary(cells, ["low", "high", "split"]).groupBy("low", "high").agg(
+        *[F.max(F.when(F.col("split") == split, F.col("weighted_f1"))).alias(f"{split}_f1") for split in ("train", "test")])
+    best_first = Window.orderBy(F.round("train_f1", 9).desc_nulls_last(), "low", "high")  # one row per pair of limits
+    return limits.join(f1, ["low", "high"], "left").withColumn("chosen", F.row_number().over(best_first) == 1).select(
+        (F.col("low") * LIMIT_STEP).alias("low"), (F.col("high") * LIMIT_STEP).alias("high"), "train_f1", "test_f1", "chosen")
+
+
 def labelled_csv(spark: SparkSession, path: str) -> DataFrame:
     """Labelled tweets read from a headered CSV export, every column as text."""
     return csv_export.read_labelled_csv(spark, path)

@@ -9,12 +9,13 @@ the same checkpoint, the same code resumes where it stopped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from moodstream.operators import corrections, latest
+from moodstream.operators import corrections, latest, scoring
 from moodstream.plans.common import lexicon
 from moodstream.session import work_path
 from moodstream.sources.tables import read_table, stream_table
-from moodstream.streaming import jobs, sinks, versions
+from moodstream.streaming import dashboard, jobs, sinks, versions
 
 
 def _paths(spark: SparkSession, name: str, *outputs: str) -> tuple[str, ...]:
@@ -76,6 +77,22 @@ def sentiment_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corrections.read(spark, out)
 
 
+def live_topic_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentiment per tracked topic and hour, kept up to date from raw post records."""
+    ckpt, table, landed, quarantine = _paths(spark, "topic-dashboard", "counts", "landed", "quarantine")
+    dashboard.follow_topics(stream_table(spark, tables_dir, "post_feed"), read_table(spark, tables_dir, "tracks"), lexicon(spark, tables_dir),
+                            table, landed, quarantine, ckpt)
+    return versions.read_current(spark, table)
+
+
+def lexicon_switch_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the labels of the stream's English posts would change with the large lexicon."""
+    ckpt, counts, changed = _paths(spark, "lexicon-switch", "counts", "changed")
+    wide = scoring.load_lexicon(read_table(spark, tables_dir, "lexicon_wide"))
+    jobs.compare_lexicons(stream_table(spark, tables_dir, "posts"), lexicon(spark, tables_dir), wide, counts, changed, ckpt)
+    return sinks.read_batches(spark, counts).groupBy("old_label", "new_label").agg(F.sum("posts").alias("posts"))
+
+
 def posts_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed posts with redelivered copies dropped and edited versions kept."""
     ckpt, out = _paths(spark, "posts-dedup", "posts")
@@ -158,7 +175,6 @@ def post_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published messages read back from their topics as text records."""
-    from pyspark.sql import functions as F
     ckpt, out = _paths(spark, "topic-source", "messages")
     msgs = jobs.decode_messages(stream_table(spark, tables_dir, "messages")).select(
         "topic", "partition", "offset", "timestamp", F.col("text").alias("key"), F.col("label").alias("value"))

@@ -82,7 +82,7 @@ d AS (SELECT *, json_type(j, '$.id') AS id_type,
       FROM f)
 """
 
-POST_FEED_INGEST_SQL = "WITH " + _FEED + r"""
+POST_FEED_INGEST_SELECT = r"""
 SELECT topic, partition, "offset", TRY_CAST(j ->> '$.id' AS BIGINT) AS post_id,
        strptime(created_raw, '%Y-%m-%dT%H:%M:%S.%gZ') AS created_at, timestamp AS received_at, user_id, lang, text
 FROM d
@@ -91,6 +91,8 @@ WHERE id_type IN ('BIGINT', 'UBIGINT') AND TRY_CAST(j ->> '$.id' AS BIGINT) IS N
   AND try_strptime(created_raw, '%Y-%m-%dT%H:%M:%S.%gZ') IS NOT NULL
 """
 
+POST_FEED_INGEST_SQL = "WITH " + _FEED + POST_FEED_INGEST_SELECT
+
 PUBLISH_FEED_SENTIMENT_SQL = "WITH " + _FEED + ", " + scored_cte(
     "SELECT topic, partition, \"offset\", lang, text FROM d WHERE j IS NOT NULL") + f"""
 SELECT topic, partition, "offset", text AS key, label AS value FROM scored
@@ -108,6 +110,25 @@ WHERE (t.langs IS NULL OR (q.lang IS NOT NULL AND list_contains(t.langs, q.lang)
   AND (len(t.keywords) = 0 OR len(list_intersect(t.kws, q.words)) > 0)
 """
 
+LIVE_TOPIC_DASHBOARD_SQL = "WITH " + _FEED + ", " + scored_cte(f"""
+    SELECT DISTINCT post_id, created_at, lang, text FROM ({POST_FEED_INGEST_SELECT})""") + f""",
+t AS (SELECT topic, keywords, langs, list_transform(keywords, lambda k: lower(trim(k))) AS kws FROM tracks),
+q AS (SELECT *, coalesce(regexp_extract_all(lower(text), '{_LETTERS}'), []) AS words FROM scored),
+m AS (SELECT DISTINCT t.topic, q.rid, date_trunc('hour', q.created_at) AS hour, q.label FROM q, t
+      WHERE (t.langs IS NULL OR (q.lang IS NOT NULL AND list_contains(t.langs, q.lang)))
+        AND (len(t.keywords) = 0 OR len(list_intersect(t.kws, q.words)) > 0))
+SELECT topic, hour, count(*) AS posts, count(*) FILTER (WHERE label = 'NEGATIVE') AS negative,
+       count(*) FILTER (WHERE label = 'NEUTRAL') AS neutral, count(*) FILTER (WHERE label = 'POSITIVE') AS positive,
+       count(*) FILTER (WHERE label = 'NOT_UNDERSTOOD') AS not_understood
+FROM m GROUP BY topic, hour
+"""
+
+LEXICON_SWITCH_PREVIEW_SQL = f"""
+WITH old AS (WITH {scored_cte("SELECT *, row_number() OVER () AS row_id FROM posts")} SELECT row_id, label FROM scored WHERE lang = 'en'),
+new AS (WITH {scored_cte("SELECT *, row_number() OVER () AS row_id FROM posts", "lexicon_wide")} SELECT row_id, label FROM scored WHERE lang = 'en')
+SELECT old.label AS old_label, new.label AS new_label, count(*) AS posts FROM old JOIN new USING (row_id) GROUP BY ALL
+"""
+
 SENTIMENT_CORRECTIONS_SQL = f"""
 WITH {SCORED_POSTS_CTE},
 v AS (SELECT post_id, received_at, text, label,

@@ -156,6 +156,24 @@ def publish_tracks(records: DataFrame, tracks: DataFrame, lexicon: Lexicon, publ
     sinks.run(decoded.writeStream.foreachBatch(handle), checkpoint, trigger, keep_running=keep_running)
 
 
+def compare_lexicons(posts_stream: DataFrame, old: Lexicon, new: Lexicon, counts_out: str, changed_out: str, checkpoint: str,
+                     trigger: dict | None = None, keep_running: bool = False) -> None:
+    """Label English posts with two lexicons: each batch's posts per pair of labels, and every post whose label changes."""
+
+    def label_both(batch: DataFrame) -> DataFrame:
+        return scoring.label_only(scoring.label_only(batch, old, out="old_label"), new, out="new_label")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_both(label_both(batch), batch_id)
+
+    write_both = sinks.fan_out([
+        (lambda b: b.groupBy("old_label", "new_label").agg(F.count("*").alias("posts")), counts_out),
+        (lambda b: b.where(F.col("old_label") != F.col("new_label")), changed_out),
+    ])
+    english = filters.language_filter(posts_stream).select("post_id", "received_at", "text")
+    sinks.run(english.writeStream.foreachBatch(handle), checkpoint, trigger, keep_running=keep_running)
+
+
 def distinct_rows(posts_stream: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
                   watermark: str | None = None) -> None:
     """Drop redelivered records (equal in every column); each distinct row is

@@ -36,6 +36,11 @@ def write_version(df: DataFrame, table: str) -> str:
     return folder
 
 
+def exists(spark: SparkSession, table: str) -> bool:
+    """Whether ``table`` has a complete version."""
+    return bool(_numbers(spark, table, complete=True))
+
+
 def read_current(spark: SparkSession, table: str) -> DataFrame:
     """The last complete version of ``table``."""
     numbers = _numbers(spark, table, complete=True)

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.sql import functions as F
 
-from moodstream.operators import evaluation
+from moodstream.functions.labels import NEGATIVE_BELOW, NEUTRAL_BELOW
+from moodstream.operators import evaluation, features, scoring
+from moodstream.plans import labelled
+from moodstream.plans.common import labelled_rows, lexicon
 
 PAIRS = [(0.0, 0.0), (0.0, 0.0), (0.0, 0.0), (1.0, 0.0), (1.0, 1.0), (0.0, 1.0), (0.0, 2.0), (1.0, 2.0)]
 
@@ -35,3 +39,15 @@ def test_per_class_skips_predicted_only_classes(spark):
     assert set(rows) == {"a", "b"}
     assert rows["a"]["tp"] == 1 and rows["a"]["support"] == 2 and rows["a"]["predicted"] == 1
     assert rows["a"]["precision"] == 1.0 and rows["a"]["recall"] == 0.5
+
+
+def test_limits_are_tuned_on_training_rows(spark, small_dir):
+    """Every pair's F1 equals that of labelling each row; the limits in use give the scorer's own labels."""
+    found = {(r["low"], r["high"]): r for r in labelled.label_limit_tuning(spark, small_dir).collect()}
+    assert len(found) == 120 and sum(r["chosen"] for r in found.values()) == 1
+    best = max(found, key=lambda pair: (round(found[pair]["train_f1"], 9), -pair[0], -pair[1]))
+    assert found[best]["chosen"]
+    scored = scoring.score_posts(labelled_rows(spark, small_dir), lexicon(spark, small_dir)).withColumn("split", features.split_column("tweet_id"))
+    pairs = scored.select("split", F.col("airline_sentiment").alias("truth"), F.lower("label").alias("prediction"))
+    for r in evaluation.summary(evaluation.confusion(pairs, group=["split"]), ["split"]).collect():
+        assert abs(found[NEGATIVE_BELOW, NEUTRAL_BELOW][f"{r['split']}_f1"] - r["weighted_f1"]) < 1e-12

@@ -214,6 +214,13 @@ def test_tracks_published_in_two_runs_equal_one(spark, odd_dir, landed_in_parts)
     assert bad.count() == decode_post_payload(feed).where("not is_object").count() > 0
 
 
+def test_topic_dashboard_in_three_runs_equals_one(spark, odd_dir, landed_in_parts):
+    out = landed_in_parts("follow_topics", "post_feed", odd_dir, parts=3)
+    found = versions.read_current(spark, f"{out}/counts")
+    assert_same(found, streams.live_topic_dashboard(spark, odd_dir))
+    assert found.where("posts != negative + neutral + positive + not_understood").count() == 0 < found.count()
+
+
 def test_corrections_do_not_depend_on_arrival(spark, odd_dir, landed_in_parts):
     want = streams.sentiment_corrections(spark, odd_dir)
     assert want.count() > 0
