@@ -23,7 +23,7 @@ from moodstream.plans.common import lexicon
 from moodstream.session import build_session
 from moodstream.sources.records import topic_stream
 from moodstream.sources.tables import POSTS, TOPIC_RECORDS, read_table
-from moodstream.streaming import dashboard, jobs, sinks
+from moodstream.streaming import dashboard, jobs, search, sinks
 
 
 @dataclass(frozen=True)
@@ -91,6 +91,11 @@ def follow_topics(run: Run) -> None:
                             **run.settings)
 
 
+def index_messages(run: Run) -> None:
+    """Keep published messages searchable by word."""
+    search.index_messages(run.stream, run.out("texts"), run.out("words"), run.out("_checkpoint"), **run.settings)
+
+
 # Each job with the schema of its input.
 JOBS: dict[str, tuple[StructType, Callable[[Run], None]]] = {
     "publish_posts": (POSTS, publish_posts),
@@ -100,6 +105,7 @@ JOBS: dict[str, tuple[StructType, Callable[[Run], None]]] = {
     "follow_topics": (TOPIC_RECORDS, follow_topics),
     "count_messages": (TOPIC_RECORDS, count_messages),
     "count_messages_hourly": (TOPIC_RECORDS, count_messages_hourly),
+    "index_messages": (TOPIC_RECORDS, index_messages),
 }
 
 

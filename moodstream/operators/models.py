@@ -80,7 +80,8 @@ def _rounding_stage(num_labels: int) -> SQLTransformer:
 def build(name: str, num_labels: int) -> tuple[Pipeline, list, list[str]]:
     """Pipeline, parameter grid and grid column names of a named model."""
     hashing = features.hashing_tf(20)
-    stages = [features.tokenizer(), features.stop_words_remover(), hashing, features.label_indexer()]
+    # A rare label may be missing from a fold's training rows; its rows then don't count in that fold.
+    stages = [features.tokenizer(), features.stop_words_remover(), hashing, features.label_indexer().setHandleInvalid("skip")]
     grid = ParamGridBuilder().addGrid(hashing.numFeatures, NUM_FEATURES_GRID)
     if name == "random_forest":
         # Deep trees: caching each row's node id avoids shipping the growing
@@ -135,7 +136,10 @@ def tune(name: str, train: DataFrame, num_labels: int, fold_col: str = "fold",
     attempt = 1
     while True:
         try:
-            return Tuned(name, cv.fit(train), cols)
+            fitted = cv.fit(train)
+            # Rows with a label that was never trained on are predicted like any other.
+            fitted.bestModel.stages[3].setHandleInvalid("keep")
+            return Tuned(name, fitted, cols)
         except Exception as error:
             if _SHARED_PROPERTIES_RACE not in str(error) or attempt >= TUNING_ATTEMPTS:
                 raise

@@ -8,12 +8,12 @@ from pyspark.sql import types as T
 
 from moodstream.functions.hashing import keyed_bucket
 from moodstream.functions.labels import NEGATIVE
-from moodstream.operators import evaluation, features, filters, models, refresh, scoring, sentence_model
+from moodstream.operators import evaluation, features, filters, label_review, models, refresh, scoring, sentence_model
 from moodstream.plans.common import labelled_posts, labelled_rows, lexicon, posts
 from moodstream.plans.labelled import TWEET_CREATED_FORMAT
 from moodstream.session import work_path
 from moodstream.sources.tables import read_table, stream_table
-from moodstream.streaming import sinks
+from moodstream.streaming import drift, sinks
 
 # Local time with its offset from UTC, as in 2026-02-04 11:21:05 -0800.
 TWEET_CREATED_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}$"
@@ -196,6 +196,26 @@ def weekly_model_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.refresh(rows, work_path(spark, "weekly-models")).drop("model")
 
 
+def class_drift_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each day's English posts and their predicted classes have moved from the classifier's training tweets."""
+    train, test, num_labels = training_split(spark, tables_dir)
+    base = work_path(spark, "class-drift")
+    drift.training_words(train).write.parquet(f"{base}/training-words")
+    model = models.tune("logistic_regression", train, num_labels).best
+    train.unpersist()
+    english = filters.language_filter(stream_table(spark, tables_dir, "posts")).where(F.col("text").isNotNull())
+    classes, words = f"{base}/classes", f"{base}/words"
+    drift.follow_classes(english.select("created_at", "text"), model, spark.read.parquet(f"{base}/training-words"), classes, words,
+                         f"{base}/_checkpoint")
+    return drift.report(spark, classes, words, drift.predicted_shares(model, test))
+
+
+def suspect_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled tweets with the label that classifiers which never saw them suggest, to find wrong labels."""
+    tweets = labelled_rows(spark, tables_dir).dropDuplicates(["tweet_id"])
+    return label_review.suspect_labels(tweets.select("tweet_id", "text", F.col("airline_sentiment").alias("label")))
+
+
 def learned_sentence_scorer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts labelled by a sentence classifier trained on five-level labelled sentences."""
     sentences = read_table(spark, tables_dir, "labelled_sentences")

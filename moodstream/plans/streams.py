@@ -15,7 +15,7 @@ from moodstream.operators import corrections, latest, scoring
 from moodstream.plans.common import lexicon
 from moodstream.session import work_path
 from moodstream.sources.tables import read_table, stream_table
-from moodstream.streaming import dashboard, jobs, sinks, versions
+from moodstream.streaming import dashboard, jobs, search, sinks, versions
 
 
 def _paths(spark: SparkSession, name: str, *outputs: str) -> tuple[str, ...]:
@@ -93,6 +93,13 @@ def lexicon_switch_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_batches(spark, counts).groupBy("old_label", "new_label").agg(F.sum("posts").alias("posts"))
 
 
+def message_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten published texts that match each track's keywords best, found in search tables that follow the messages."""
+    ckpt, texts, words = _paths(spark, "message-search", "texts", "words")
+    search.index_messages(stream_table(spark, tables_dir, "messages"), texts, words, ckpt)
+    return search.search(spark, texts, words, read_table(spark, tables_dir, "tracks"), "track_id")
+
+
 def posts_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed posts with redelivered copies dropped and edited versions kept."""
     ckpt, out = _paths(spark, "posts-dedup", "posts")

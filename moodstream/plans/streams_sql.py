@@ -162,3 +162,18 @@ POST_STREAM_SQL = "SELECT post_id, created_at, received_at, user_id, lang, text
 TOPIC_SOURCE_SQL = """
 SELECT topic, partition, "offset", timestamp, decode(key) AS key, decode(value) AS value FROM messages
 """
+
+MESSAGE_SEARCH_SQL = f"""
+WITH m AS (SELECT decode(key) AS text, count(*) AS records FROM messages WHERE key IS NOT NULL GROUP BY ALL),
+d AS (SELECT *, len(words) AS length FROM (SELECT *, regexp_extract_all(lower(text), '{_LETTERS}') AS words FROM m) WHERE len(words) > 0),
+a AS (SELECT count(*) AS number, avg(length) AS mean_length FROM d),
+k AS (SELECT DISTINCT track_id, lower(trim(k)) AS word FROM (SELECT track_id, unnest(keywords) AS k FROM tracks)),
+h AS (SELECT word, text, length, records, len(list_filter(words, lambda w: w = word)) AS times
+      FROM d, (SELECT DISTINCT word FROM k) WHERE list_contains(words, word)),
+r AS (SELECT word, ln(1 + (number - count(*) + 0.5) / (count(*) + 0.5)) AS rarity FROM h, a GROUP BY word, number),
+s AS (SELECT track_id, text, records,
+             round(sum(rarity * times / (times + 0.3 + 0.9 * length / mean_length)), 6) AS score
+      FROM k JOIN h USING (word) JOIN r USING (word), a GROUP BY ALL)
+SELECT track_id, row_number() OVER (PARTITION BY track_id ORDER BY score DESC, text) AS rank, text, score, records
+FROM s QUALIFY rank <= 10
+"""
