@@ -162,7 +162,8 @@ def test_upsert_applied_again_changes_nothing(spark):
     for folder in (table, small):
         got = latest.as_posts(latest.read_state(spark, folder))
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    assert spark.read.parquet(small).count() == 3
+    # Post 1 has two versions; the copies of post 2 are one.
+    assert spark.read.parquet(small).count() == 4
 
 
 def test_console_prints_every_row(spark, small_dir, capsys):
