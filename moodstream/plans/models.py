@@ -118,16 +118,24 @@ def write_report(report: DataFrame, folder: str) -> None:
     report.coalesce(1).write.mode("errorifexists").text(folder)
 
 
+def _written_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The metrics of both tuned classifiers, written once, so that using them again scores no test row again."""
+    metrics, _ = _compare(spark, tables_dir)
+    folder = work_path(spark, "classifier-metrics")
+    metrics.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def train_compare_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tune both classifiers, compare them on the test split and write the report once."""
-    metrics, _ = _compare(spark, tables_dir)
+    metrics = _written_comparison(spark, tables_dir)
     write_report(report_text(metrics), work_path(spark, "classifier-report"))
     return metrics
 
 
 def classifier_report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The comparison report as one text row, also written as one text file."""
-    metrics, _ = _compare(spark, tables_dir)
+    metrics = _written_comparison(spark, tables_dir)
     folder = work_path(spark, "classifier-report")
     write_report(report_text(metrics), folder)
     # The file holds the report and the one line feed the text sink appends.
