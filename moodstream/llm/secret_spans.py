@@ -6,6 +6,7 @@ points, end exclusive.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -20,9 +21,10 @@ KINDS = ("assign", "access", "hex")
 
 # Candidates for the entropy test: long runs of the characters that keys are written in. A string of a
 # known format is a match of its own, so what stands before and after it is tested by itself.
-SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CANDIDATE = rf"{ACCESS_KEY}|{HEX_STRING}|(?=[A-Za-z0-9+/_=-]{{20}})(?:(?!AKIA[A-Z0-9]{{16}}|[0-9a-f]{{24}})[A-Za-z0-9+/_=-]){{20,}}+"
 WINDOW = 20
+# What one more occurrence adds to the sum of n * log2(n) over the characters of a window, by the occurrences so far.
+GROWTH = [(n + 1) * math.log2(n + 1) - (n * math.log2(n) if n else 0.0) for n in range(WINDOW)]
 # Bits per character that a window must reach, by the characters of its candidate.
 # A window of 20 has at most 4.32 bits; random hex digits have about 3.3, random letters of one case 3.7.
 LEAST_BITS = ((r"^[0-9a-fA-F]+$", 3.0), (r"^[A-Za-z+/_=-]+$", 3.2), (r"^[A-Za-z0-9]+$", 3.75), (r"", 3.85))
@@ -77,39 +79,42 @@ def random_part(word: Column) -> Column:
     in which at least half of the pairs of letters are common in words.
     """
     letters = F.split(word, "")
-    codes = F.transform(letters, lambda c: F.instr(F.lit(SYMBOLS), c))
     digits = word.rlike("[0-9]")
     common = [p for pair in WORD_PAIRS for p in (pair, pair.title(), pair.upper())]
     # 1 for each character that makes an uncommon pair with the one before it, -1 for a common pair.
     strange = F.when(digits, F.array_repeat(F.lit(0), F.length(word))).otherwise(F.zip_with(
         F.slice(F.concat(F.array(F.lit("")), letters), F.lit(1), F.length(word)), letters,
         lambda before, c: F.when(F.concat(before, c).isin(common), -1).when(F.concat(before, c).rlike("^[A-Za-z]{2}$"), 1).otherwise(0)))
-    weigh = lambda n: F.when(n > 0, n * F.log2(n.cast("double"))).otherwise(0.0)
+    growth = F.array(*[F.lit(g) for g in GROWTH])
     least = F.coalesce(*[F.when(word.rlike(p), F.lit(bits)) for p, bits in LEAST_BITS])
-    start = F.struct(F.array_repeat(F.lit(0), len(SYMBOLS)).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0).alias("strange"),
+    start = F.struct(F.lit("").alias("window"), F.lit(0.0).alias("sum"), F.lit(0).alias("strange"),
                      # Held in the state, so that they are worked out once for a word and not for each window.
                      digits.alias("digits"), least.alias("least"),
                      F.lit(0).alias("first"), F.lit(0).alias("last"))
 
+    def judged(state: Column, end: Column) -> tuple[Column, Column]:
+        """First and last end of random windows, the one of ``state`` included, which ends at ``end``."""
+        random = ((end >= WINDOW) & (state["digits"] | (state["strange"] > 0))
+                  & (F.log2(F.lit(float(WINDOW))) - state["sum"] / WINDOW >= state["least"]))
+        return F.when(random & (state["first"] == 0), end).otherwise(state["first"]), F.when(random, end).otherwise(state["last"])
+
     def slide(state: Column, move: Column) -> Column:
-        count = lambda code: F.coalesce(F.get(state["counts"], code - 1), F.lit(0))
-        enters, leaves = move["enters"], move["leaves"]
-        moved = enters != leaves
-        total = state["sum"] + F.when(moved, weigh(count(enters) + 1) - weigh(count(enters))
-                                      + weigh(F.greatest(count(leaves) - 1, F.lit(0))) - weigh(count(leaves))).otherwise(0.0)
-        counts = F.transform(state["counts"], lambda n, i: n + (i == enters - 1).cast("int") - (i == leaves - 1).cast("int"))
-        strangeness = state["strange"] + move["strange"] - move["no_longer"]
-        random = (move["at"] >= WINDOW) & (state["digits"] | (strangeness > 0)) & (F.log2(F.lit(float(WINDOW))) - total / WINDOW >= state["least"])
-        return F.struct(counts.alias("counts"), total.alias("sum"), strangeness.alias("strange"), state["digits"].alias("digits"), state["least"].alias("least"),
-                        F.when(random & (state["first"] == 0), move["at"]).otherwise(state["first"]).alias("first"),
-                        F.when(random, move["at"]).otherwise(state["last"]).alias("last"))
-
-    leaving = F.slice(F.concat(F.array_repeat(F.lit(0), WINDOW), codes), F.lit(1), F.length(word))
+        # Candidates are ASCII: a character is a byte.
+        window, enters, leaves = state["window"], move["enters"], move["leaves"]
+        count = lambda letter: F.octet_length(window) - F.octet_length(F.replace(window, letter, F.lit("")))
+        change = F.when(enters == leaves, 0.0).otherwise(
+            F.get(growth, count(enters)) - F.when(leaves == "", 0.0).otherwise(F.get(growth, count(leaves) - 1)))
+        first, last = judged(state, move["before"])
+        return F.struct(F.concat(F.when(leaves == "", window).otherwise(F.substr(window, F.lit(2))), enters).alias("window"),
+                        (state["sum"] + change).alias("sum"), (state["strange"] + move["strange"] - move["no_longer"]).alias("strange"),
+                        state["digits"].alias("digits"), state["least"].alias("least"), first.alias("first"), last.alias("last"))
+
+    leaving = F.slice(F.concat(F.array_repeat(F.lit(""), WINDOW), letters), F.lit(1), F.length(word))
     # A window has one pair less than characters.
     no_longer = F.slice(F.concat(F.array_repeat(F.lit(0), WINDOW - 1), strange), F.lit(1), F.length(word))
-    moves = F.transform(F.arrays_zip(codes.alias("enters"), leaving.alias("leaves"), strange.alias("strange"), no_longer.alias("no_longer")),
-                        lambda m, i: F.struct(*[m[c].alias(c) for c in ("enters", "leaves", "strange", "no_longer")], (i + 1).alias("at")))
-    return F.aggregate(moves, start, slide, lambda s: F.struct(s["first"], s["last"]))
+    moves = F.transform(F.arrays_zip(letters.alias("enters"), leaving.alias("leaves"), strange.alias("strange"), no_longer.alias("no_longer")),
+                        lambda m, i: F.struct(*[m[c].alias(c) for c in ("enters", "leaves", "strange", "no_longer")], i.alias("before")))
+    return F.aggregate(moves, start, slide, lambda s: F.struct(*[c.alias(n) for c, n in zip(judged(s, F.length(word)), ("first", "last"))]))
 
 
 def allowed(word: Column) -> Column:

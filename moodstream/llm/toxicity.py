@@ -32,7 +32,7 @@ LOOKALIKES = str.maketrans("013457@$!*", "oieastasi?")
 TRAINING_ROWS = 12_000
 # A stem is an insult if at least this many toxic texts and this share of them hold it, so that the rare words of a
 # few copied texts don't count, and if the share is this many times that of the clean texts.
-STEM_TEXTS, STEM_SHARE, STEM_RATIO, STEMS = 5, 0.015, 20.0, 5_000
+STEM_TEXTS, STEM_SHARE, STEM_RATIO = 5, 0.015, 20.0
 PUNCTUATION = ".,;:()[]{}<>\"'!?*_-"
 
 
@@ -53,7 +53,8 @@ def learned_stems(labelled: DataFrame) -> list[str]:
     counts = (labelled.select("text", "toxic").mapInPandas(stems, "stem string, toxic int")
               .groupBy("stem").agg(F.count_if(F.col("toxic") == 1).alias("t"), F.count_if(F.col("toxic") == 0).alias("c")))
     ratio = (F.col("t") / max(toxic, 1)) / ((F.col("c") + 0.5) / max(clean, 1))
-    return [r["stem"] for r in counts.where((F.col("t") >= max(STEM_TEXTS, STEM_SHARE * toxic)) & (ratio >= STEM_RATIO)).orderBy(F.desc("t"), "stem").limit(STEMS).collect()]
+    # Few stems are in so many of the at most TRAINING_ROWS texts.
+    return [r["stem"] for r in counts.where((F.col("t") >= max(STEM_TEXTS, STEM_SHARE * toxic)) & (ratio >= STEM_RATIO)).collect()]
 
 
 def text_features(text: str | None, insults: frozenset[str], stems: frozenset[str], heads: frozenset[str]) -> list[float]:
@@ -100,7 +101,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """``docs`` as ``row`` with ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from 0.5).
 
     ``labels`` (doc_id, toxic 0 or 1) teaches only through rows outside the
-    held-out fold; null labels are skipped. Only the text enters a score. Null
+    held-out fold; null labels are skipped. Beyond ``TRAINING_ROWS`` labels, those
+    with the smallest hashed ids are used. Only the text enters a score. Null
     and empty texts score like texts without any mark. If the labels lack one of
     the two classes, every score is 0, or 1 if all are toxic.
     """
