@@ -12,6 +12,10 @@ Started again with the same checkpoint it goes on where it stopped.
 
 from __future__ import annotations
 
+import bz2
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +51,19 @@ def publish_to_topic(messages: DataFrame, topic: str, bootstrap_servers: str, ch
     sinks.run(writer, checkpoint, trigger, keep_running=keep_running)
 
 
+def _packed_lines(rows: DataFrame) -> DataFrame:
+    """The rows as tab-separated lines, in compressed blocks of many lines."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = zip(*(column.to_pylist() for column in batch.columns))
+            lines = "".join("\t".join(map(str, row)) + "\n" for row in values)
+            yield pa.RecordBatch.from_pydict({"lines": [bz2.compress(lines.encode())]})
+
+    texts = rows.select(*[F.make_valid_utf8(F.col(c).cast("string")).alias(c) for c in rows.columns])
+    return texts.mapInArrow(pack, "lines binary")
+
+
 def print_batches(messages: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> None:
     """Print every row of each micro-batch to the console and keep a copy of what was scored."""
 
@@ -54,9 +71,9 @@ def print_batches(messages: DataFrame, output: str, checkpoint: str, trigger: di
         batch.persist()
         try:
             print(f"Batch {batch_id}: {', '.join(batch.columns)}")
-            # One partition at a time is held here.
-            for row in batch.toLocalIterator():
-                print(*row, sep="\t")
+            # One partition at a time is held here, and its rows travel compressed.
+            for block in _packed_lines(batch).toLocalIterator():
+                print(bz2.decompress(block["lines"]).decode(), end="")
             sinks.write_batch(batch, output, batch_id)
         finally:
             batch.unpersist()

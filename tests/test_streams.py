@@ -173,6 +173,17 @@ def test_console_prints_every_row(spark, small_dir, capsys):
     assert len(printed) == read_table(spark, small_dir, "posts").count()
 
 
+def test_printed_rows_travel_compressed(spark, tmp_path, capsys):
+    # Made-up texts for the test.
+    rows = [(f"so happy with flight {i}", None if i % 7 == 0 else "POSITIVE") for i in range(3000)] + [("tab\there é", "NEUTRAL")]
+    messages = spark.createDataFrame(rows, "key string, value string")
+    want = sorted(f"{key}\t{value}" for key, value in rows)
+    assert sum(len(block["lines"]) for block in jobs._packed_lines(messages).collect()) < sum(map(len, want)) / 3
+    messages.write.parquet(f"{tmp_path}/in")
+    jobs.print_batches(spark.readStream.schema(messages.schema).parquet(f"{tmp_path}/in"), f"{tmp_path}/out", f"{tmp_path}/_checkpoint")
+    assert sorted(line for line in capsys.readouterr().out.splitlines() if not line.startswith("Batch ")) == want
+
+
 @pytest.fixture
 def landed_in_parts(spark, tmp_path):
     """Runs a live job after each of several parts of a table has landed."""
