@@ -186,9 +186,8 @@ def complaint_reason_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("airline_sentiment") == "negative") & F.col("text").isNotNull() & F.col("negativereason").isNotNull())
     model = models.tune_on("logistic_regression", annotated, "tweet_id", "negativereason").best
     english = filters.language_filter(stream_table(spark, tables_dir, "posts").select("post_id", "received_at", "lang", "text"))
-    complaints = scoring.label_only(english, lexicon(spark, tables_dir)).where(F.col("label") == NEGATIVE)
-    # The pipeline makes its own ``label`` column.
-    routed = models.name_predictions(model, complaints.drop("label"), "reason").select("post_id", "received_at", "reason")
+    complaints = scoring.labelled_as(english, lexicon(spark, tables_dir), NEGATIVE)
+    routed = models.name_predictions(model, complaints, "reason").select("post_id", "received_at", "reason")
     base = work_path(spark, "complaints")
     out = f"{base}/by-reason"
     sinks.run(routed.writeStream.format("parquet").partitionBy("reason").option("path", out).outputMode("append"), f"{base}/_checkpoint")

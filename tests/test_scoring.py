@@ -125,3 +125,13 @@ def test_lexicon_bound_is_checked_with_bounded_read(spark):
     many = {f"w{i:04d}": 1 for i in range(30)}
     lex = _lex(spark, many, max_inline=10)
     assert not lex.inline and lex.table is not None
+
+
+def test_rows_of_one_label_are_scored_once(spark):
+    texts = ["What a delay.", "Happy and great!", "The gate is open.", None, "", "What a delay."]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    negative = scoring.labelled_as(df, _lex(spark), "NEGATIVE")
+    assert negative.columns == ["id", "text"]
+    assert sorted(r["id"] for r in negative.collect()) == [0, 5]
+    # Sentences and words are each found by one expression.
+    assert negative._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 2
