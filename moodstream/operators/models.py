@@ -62,8 +62,15 @@ ROWS_PER_PARTITION = 50_000
 
 
 def sized(df: DataFrame, rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Repartition a training set to one partition per ``rows_per_partition`` rows."""
-    return df.repartition(max(1, -(-rows // rows_per_partition)))
+    """Repartition a training set to one partition per ``rows_per_partition`` rows, up to what the tuner can use.
+
+    At every level of a forest each partition sends statistics of all open nodes. Deep trees have more nodes the more
+    rows they learn from, so partitions must not grow in number with the rows as well. As the grid points are fitted
+    at the same time, twice a point's share of the task slots keeps all slots busy.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    most = -(-2 * slots // TUNING_PARALLELISM)
+    return df.repartition(max(1, min(most, -(-rows // rows_per_partition))))
 
 
 def fold_column(key_col: str, num_folds: int = NUM_FOLDS) -> Column:

@@ -54,6 +54,13 @@ def test_forest_is_repeatable(spark, split):
     assert a.exceptAll(b).count() == 0
 
 
+def test_training_partitions_stop_growing_with_the_rows(spark):
+    rows = spark.range(10)
+    partitions = [models.sized(rows, n).rdd.getNumPartitions() for n in (10, 60_000, 10**7, 10**9)]
+    assert partitions[:2] == [1, 2]
+    assert partitions[2] == partitions[3] <= spark.sparkContext.defaultParallelism
+
+
 def test_grid_scores_flag_one_choice(spark, split):
     train, _ = split
     rows = models.grid_scores(models.tune("logistic_regression", train, 3))
