@@ -5,6 +5,9 @@ a whole forest. Nodes with many rows are split on counts summed over all tasks.
 Below them, the rows of each smaller node are grouped, and one task grows the
 subtree. Subtrees stay in a table; rows to score are sent to the subtrees they
 reach, and the votes are summed per row.
+
+Rows are handled in blocks of arrays. A block keeps its rows' nodes from level to
+level, and reads only the features that a level asks for.
 """
 
 from __future__ import annotations
@@ -14,12 +17,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.ml import Estimator, Model
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol, HasSeed
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,17 +55,6 @@ class Nodes:
     depth: np.ndarray
     counts: np.ndarray  # nodes x classes
 
-    def descend(self, x: np.ndarray, at: np.ndarray, steps: int) -> np.ndarray:
-        """Where rows ``x`` at nodes ``at`` are after at most ``steps`` steps down."""
-        at, moving = at.copy(), np.arange(len(at))
-        for _ in range(steps):
-            moving = moving[self.left[at[moving]] > 0]
-            if not len(moving):
-                break
-            node = at[moving]
-            at[moving] = self.left[node] + (x[moving, self.feature[node]] > self.cut[node])
-        return at
-
     def mixed(self) -> np.ndarray:
         return (self.counts > 0).sum(axis=1) > 1
 
@@ -81,35 +73,87 @@ def draw_features(rng: np.random.Generator, nodes: int, features: int) -> np.nda
     return drawn
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places in ranges of these starts and sizes, one range after another."""
+    return np.repeat(starts + sizes - sizes.cumsum(), sizes) + np.arange(sizes.sum())
+
+
 @dataclass
 class Cells:
-    """The non-zero bins of a batch of rows, one entry each."""
+    """The non-zero bins of a block of rows, one entry each, ordered by feature."""
 
     row: np.ndarray
-    feature: np.ndarray
-    bin: np.ndarray
+    cell: np.ndarray  # see ``binned``
 
     @staticmethod
-    def of(cells: pa.ListArray) -> Cells:
-        found = cells.flatten().to_numpy()
-        return Cells(np.repeat(np.arange(len(cells)), np.diff(cells.offsets.to_numpy())), found // BINS, found % BINS)
-
-    def dense(self, rows: int, features: int) -> np.ndarray:
-        """Rows x features of bins."""
-        out = np.zeros((rows, features), dtype=np.uint8)
-        out[self.row, self.feature] = self.bin
-        return out
+    def of(sizes: np.ndarray, cells: np.ndarray) -> Cells:
+        """From the ``cells`` of all rows, one row after another; ``sizes`` is how many each row has."""
+        order = np.argsort(cells, kind="stable")
+        return Cells(np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[order], cells[order])
+
+    def by_row(self, rows: int) -> tuple[np.ndarray, np.ndarray]:
+        """What ``of`` takes."""
+        return np.bincount(self.row, minlength=rows).astype(np.int32), self.cell[np.argsort(self.row, kind="stable")]
+
+    def having(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and cells of ``features`` (a mask)."""
+        wanted = np.flatnonzero(features).astype(np.int32)
+        starts, ends = np.searchsorted(self.cell, wanted * BINS), np.searchsorted(self.cell, (wanted + 1) * BINS)
+        places = ranges(starts, ends - starts)
+        return self.row[places], self.cell[places]
+
+    def descend(self, nodes: Nodes, at: np.ndarray, steps: int) -> np.ndarray:
+        """Where the rows at nodes ``at`` are after at most ``steps`` steps down."""
+        for _ in range(steps):
+            split = np.zeros(len(nodes.left), dtype=bool)
+            split[at] = True
+            split &= nodes.left > 0
+            if not split.any():
+                break
+            features = np.zeros(nodes.feature.max() + 1, dtype=bool)
+            features[nodes.feature[split]] = True
+            row, cell = self.having(features)
+            node = at[row]
+            first = nodes.feature[node] * BINS
+            right = row[(cell > first + nodes.cut[node]) & (cell < first + BINS) & split[node]]
+            at = np.where(split, nodes.left, np.arange(len(split))).astype(np.int32)[at]
+            at[right] += 1
+        return at
 
-    def keys(self, slot: np.ndarray, label: np.ndarray, places: np.ndarray, number: int, bins: int, classes: int) -> tuple[np.ndarray, np.ndarray]:
-        """Entries of drawn features, and where each counts in an array of nodes x drawn features x bins x classes.
+    def keys(self, slot: np.ndarray, label: np.ndarray, drawn: np.ndarray, places: np.ndarray, bins: int, classes: int) -> tuple[np.ndarray, np.ndarray]:
+        """Rows with drawn features, once for each, and where they count in an array of nodes x drawn features x bins x classes.
 
         ``slot`` is every row's node, or -1; ``places`` is from ``drawn_places``.
         """
-        node = slot[self.row]
-        place = places[node, self.feature]
+        features, reached = np.zeros(places.shape[1], dtype=bool), np.zeros(len(drawn) + 1, dtype=bool)
+        reached[slot] = True  # -1 marks the last one, which is no node
+        features[drawn[reached[:-1]]] = True
+        row, cell = self.having(features)
+        node = slot[row]
+        place = places[node, cell // BINS]
         hits = np.flatnonzero((node >= 0) & (place >= 0))
-        row = self.row[hits]
-        return hits, ((node[hits] * number + place[hits]) * bins + self.bin[hits]) * classes + label[row]
+        row = row[hits]
+        return row, ((node[hits].astype(np.int64) * drawn.shape[1] + place[hits]) * bins + cell[hits] % BINS) * classes + label[row]
+
+
+def arrays(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """``values`` cut at ``ends`` (from 0 on) into binary values."""
+    offsets = (ends * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def joined(column: pa.ChunkedArray, dtype: type = np.int32) -> np.ndarray:
+    """The arrays in a binary column, one after another."""
+    return np.frombuffer(b"".join(column.drop_null().to_pylist()), dtype=dtype)
+
+
+def by_node(at: np.ndarray, inside: np.ndarray, sizes: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[pa.Array]]:
+    """The nodes of rows ``inside``, these rows ordered by node, where each node's end, and their sizes and cells (see ``Cells.of``) by node."""
+    rows = inside[np.argsort(at[inside], kind="stable")]
+    nodes, starts = np.unique(at[rows], return_index=True)
+    ends, taken = np.append(starts, len(rows)), sizes[rows]
+    cells = cells[ranges((sizes.cumsum() - sizes)[rows], taken)]
+    return nodes, rows, ends, [arrays(taken, ends), arrays(cells, np.append(0, taken.cumsum())[ends])]
 
 
 def drawn_places(drawn: np.ndarray, features: int) -> np.ndarray:
@@ -163,19 +207,19 @@ def grow(roots: np.ndarray, features: int, depth: int, rng: np.random.Generator,
 def grow_subtree(cells: Cells, label: np.ndarray, weight: np.ndarray, features: int, classes: int, depth: int,
                  rng: np.random.Generator) -> Nodes:
     """The whole tree of rows that one task holds."""
-    x, at = cells.dense(len(label), features), np.zeros(len(label), dtype=np.int64)
-    bins = max(2, int(x.max()) + 1)
+    at = np.zeros(len(label), dtype=np.int32)
+    bins = max(2, int((cells.cell % BINS).max(initial=0)) + 1)
 
     def count(nodes: Nodes, todo: np.ndarray, drawn: np.ndarray) -> Iterator[np.ndarray]:
-        at[:] = nodes.descend(x, at, 1)
+        at[:] = cells.descend(nodes, at, 1)
         number = drawn.shape[1]
         step = max(1, COUNTS_HELD // max(number * bins * classes, features))
         for start in range(0, len(todo), step):
-            some = todo[start:start + step]
-            slots = np.full(len(nodes.left), -1)
+            some, part = todo[start:start + step], drawn[start:start + step]
+            slots = np.full(len(nodes.left), -1, dtype=np.int32)
             slots[some] = np.arange(len(some))
-            hits, keys = cells.keys(slots[at], label, drawn_places(drawn[start:start + step], features), number, bins, classes)
-            counts = np.bincount(keys, weight[cells.row[hits]], len(some) * number * bins * classes)
+            row, keys = cells.keys(slots[at], label, part, drawn_places(part, features), bins, classes)
+            counts = np.bincount(keys, weight[row], len(some) * number * bins * classes)
             yield with_zeros(counts.reshape(-1, number, bins, classes), nodes.counts[some])
 
     return grow(np.bincount(label, weight, classes)[None], features, depth, rng, 1, count)
@@ -191,46 +235,82 @@ class Forest:
     features: int
 
 
+@dataclass
+class Block:
+    """Training rows, with each row's repeats in every tree's sample and its node there (trees x rows)."""
+
+    label: np.ndarray
+    repeats: np.ndarray
+    at: np.ndarray
+    cells: Cells
+
+
+# Places and values of the non-zero sums in an array.
+Sums = tuple[np.ndarray, np.ndarray]
+
+
+def added(a: Sums, b: Sums) -> Sums:
+    keys, places = np.unique(np.concatenate([a[0], b[0]]), return_inverse=True)
+    return keys, np.bincount(places, np.concatenate([a[1], b[1]]), len(keys)).astype(np.int64)
+
+
 def learn(rows: DataFrame, trees: int, depth: int, seed: int) -> Forest:
     """Grow ``trees`` trees on ``rows`` (label int, cells; see ``binned``; features: the vectors' size), each on a bootstrap sample."""
     spark = rows.sparkSession
     slots = spark.sparkContext.defaultParallelism
-    # The samples are drawn anew in every pass, so rows must keep their places.
-    rows = rows.select("label", "cells", "features").repartition(slots).persist()
-    classes, features = rows.agg(F.max("label") + 1, F.max("features")).first()
 
-    def samples(batches: Iterator[pa.RecordBatch], nodes: Nodes) -> Iterator[tuple]:
-        """Per batch and tree: the batch, its cells, each row's repeats in the tree's sample, and its node (-1: not in the sample)."""
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rng = np.random.default_rng([seed, TaskContext.get().partitionId()])
         for batch in batches:
-            cells = Cells.of(batch.column(1))
-            x = cells.dense(batch.num_rows, features)
-            for tree, repeats in enumerate(rng.poisson(1.0, (len(x), trees)).T):
-                yield batch, cells, repeats, np.where(repeats > 0, nodes.descend(x, np.full(len(x), tree), depth), -1)
-
-    def summed(count: Callable[[Iterator[pa.RecordBatch], np.ndarray], None], size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and values of the non-zero sums over all tasks of the array that ``count`` adds to."""
-        def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts = np.zeros(size, dtype=np.int64)
-            count(batches, counts)
-            found = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["key", "n"])
-        sums = rows.mapInArrow(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow().sort_by("key")
-        return sums["key"].to_numpy(), sums["n"].to_numpy()
+            if batch.num_rows:
+                label, found = batch.column(0).to_numpy(), batch.column(1)
+                cells = Cells.of(np.diff(found.offsets.to_numpy()), found.flatten().to_numpy())
+                repeats = rng.poisson(1.0, (len(label), trees)).T.astype(np.uint8)
+                yield pa.RecordBatch.from_arrays([*[pa.array([a.tobytes()], pa.binary()) for a in (label, repeats, cells.row, cells.cell)],
+                                                  batch.column(2).slice(0, 1)], ["label", "repeats", "row", "cell", "features"])
+
+    def unpacked(row: Row) -> Block:
+        label, row_of, cell = (np.frombuffer(row[c], dtype=np.int32) for c in ("label", "row", "cell"))
+        at = np.repeat(np.arange(trees, dtype=np.int32)[:, None], len(label), axis=1)
+        return Block(label, np.frombuffer(row["repeats"], dtype=np.uint8).reshape(trees, -1), at, Cells(row_of, cell))
+
+    def root_sums(block: Block) -> Sums:
+        keys = block.label * trees + np.arange(trees)[:, None]
+        return np.arange(keys.max() + 1), np.bincount(keys.ravel(), block.repeats.ravel()).astype(np.int64)
+
+    stored = (rows.select("label", "cells", "features").repartition(slots)
+              .mapInArrow(packed, "label binary, repeats binary, row binary, cell binary, features int").persist())
+    features = stored.agg(F.max("features")).first()[0]
+    # After every level, the blocks of each task are followed by the sums over them.
+    blocks = stored.rdd.map(unpacked)
+    keys, n = blocks.map(root_sums).treeReduce(added)
+    classes = int(keys.max()) // trees + 1
+    roots = np.bincount(keys, n, trees * classes).reshape(classes, trees).T
 
     def count(nodes: Nodes, todo: np.ndarray, drawn: np.ndarray) -> Iterator[np.ndarray]:
-        slots = np.full(len(nodes.left) + 1, -1)  # the last one is for rows outside the sample
-        slots[todo] = np.arange(len(todo))
+        nonlocal blocks
         number = drawn.shape[1]
         size = number * BINS * classes
-
-        def add(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> None:
-            places = drawn_places(drawn, features)
-            for batch, cells, repeats, at in samples(batches, nodes):
-                hits, keys = cells.keys(slots[at], batch.column(0).to_numpy(), places, number, BINS, classes)
-                np.add.at(counts, keys, repeats[cells.row[hits]])
-
-        keys, n = summed(add, len(todo) * size)
+        level = spark.sparkContext.broadcast((nodes, todo, drawn))
+
+        def counted(found: Iterator[Block | Sums]) -> Iterator[Block | Sums]:
+            nodes, todo, drawn = level.value
+            slot = np.full(len(nodes.left), -1, dtype=np.int32)
+            slot[todo] = np.arange(len(todo))
+            places, counts = drawn_places(drawn, features), np.zeros(len(todo) * size, dtype=np.int64)
+            for block in found:
+                if isinstance(block, Block):
+                    at = np.stack([block.cells.descend(nodes, a, 1) for a in block.at])
+                    for tree in range(trees):
+                        row, keys = block.cells.keys(slot[at[tree]], block.label, drawn, places, BINS, classes)
+                        np.add.at(counts, keys, block.repeats[tree, row].astype(np.int64))
+                    yield Block(block.label, block.repeats, at, block.cells)
+            keys = np.flatnonzero(counts)
+            yield keys, counts[keys]
+
+        before, blocks = blocks, blocks.mapPartitions(counted).persist(StorageLevel.MEMORY_AND_DISK)
+        keys, n = blocks.filter(lambda found: isinstance(found, tuple)).treeReduce(added)
+        before.unpersist()
         step = max(1, COUNTS_HELD // size)
         for start in range(0, len(todo), step):
             some = slice(*np.searchsorted(keys, [start * size, (start + step) * size]))
@@ -238,91 +318,95 @@ def learn(rows: DataFrame, trees: int, depth: int, seed: int) -> Forest:
             counts = np.bincount(keys[some] - start * size, n[some], len(totals) * size)
             yield with_zeros(counts.reshape(-1, number, BINS, classes), totals)
 
-    zeros = np.zeros(trees, dtype=np.int32)
-    bare = Nodes(zeros, zeros, zeros, zeros, np.zeros((trees, classes)))
-
-    def add_roots(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> None:
-        for batch, _, repeats, at in samples(batches, bare):
-            np.add.at(counts, at * classes * (at >= 0) + batch.column(0).to_numpy(), repeats)
-
-    keys, n = summed(add_roots, trees * classes)
-    roots = np.bincount(keys, n, trees * classes).reshape(trees, classes)
     top = grow(roots, features, depth, np.random.default_rng(seed), NODE_ROWS, count)
     continued = (top.left == 0) & top.mixed() & (top.counts.sum(axis=1) <= NODE_ROWS) & (top.depth < depth)
 
-    def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, _, repeats, at in samples(batches, top):
-            inside = np.flatnonzero((at >= 0) & continued[at])
-            part = batch.take(pa.array(inside))
-            yield pa.RecordBatch.from_arrays([pa.array(at[inside], pa.int64()), pa.array(repeats[inside], pa.int64()), *part.columns[:2]],
-                                             ["node", "repeats", "label", "cells"])
+    def sent(block: Block | Sums) -> Iterator[tuple]:
+        if isinstance(block, Block):
+            by_row = block.cells.by_row(len(block.label))
+            for at, repeats in zip(block.at, block.repeats):
+                at = block.cells.descend(top, at, 1)
+                node, row, ends, parts = by_node(at, np.flatnonzero((repeats > 0) & continued[at]), *by_row)
+                parts = [arrays(repeats[row].astype(np.int32), ends), arrays(block.label[row], ends), *parts]
+                yield from zip(node.tolist(), *[part.to_pylist() for part in parts])
 
     def subtree(group: pa.Table) -> pa.Table:
         node = group["node"][0].as_py()
-        nodes = grow_subtree(Cells.of(group["cells"].combine_chunks()), group["label"].to_numpy(), group["repeats"].to_numpy(), features,
-                             classes, depth - int(top.depth[node]), np.random.default_rng([seed, node]))
-        arrays = [nodes.feature, nodes.cut, nodes.left, nodes.counts.ravel().astype(np.int32)]
-        return pa.table([pa.array([node]), *[pa.array([a], pa.list_(pa.int32())) for a in arrays]],
+        repeats, label, sizes, cells = (joined(group[c]) for c in ("repeats", "label", "sizes", "cells"))
+        nodes = grow_subtree(Cells.of(sizes, cells), label, repeats, features, classes, depth - int(top.depth[node]),
+                             np.random.default_rng([seed, node]))
+        found = [nodes.feature, nodes.cut, nodes.left, nodes.counts.ravel().astype(np.int32)]
+        return pa.table([pa.array([node]), *[pa.array([a], pa.list_(pa.int32())) for a in found]],
                         names=["node", "feature", "cut", "left", "counts"])
 
     schema = "node long, feature array<int>, cut array<int>, left array<int>, counts array<int>"
     folder = work_path(spark, "subtrees")
-    (rows.mapInArrow(sent, "node long, repeats long, label int, cells array<int>").repartition(4 * slots, "node")
-     .groupBy("node").applyInArrow(subtree, schema).write.parquet(folder))
-    rows.unpersist()
+    (spark.createDataFrame(blocks.flatMap(sent), "node long, repeats binary, label binary, sizes binary, cells binary", verifySchema=False)
+     .repartition(4 * slots, "node").groupBy("node").applyInArrow(subtree, schema).write.parquet(folder))
+    blocks.unpersist()
+    stored.unpersist()
     return Forest(top, continued, spark.read.schema(schema).parquet(folder), features)
 
 
 def predict(forest: Forest, df: DataFrame, features_col: str, depths: list[int]) -> DataFrame:
     """``df`` without its vectors and arrays, with ``predictions``: the class index by the trees cut at each of ``depths`` (ascending)."""
-    top, continued, features, classes = forest.top, forest.continued, forest.features, forest.top.counts.shape[1]
+    top, continued, classes = forest.top, forest.continued, forest.top.counts.shape[1]
     kept = T.StructType([f for f in df.schema if not isinstance(f.dataType, (VectorUDT, T.ArrayType))])
-    schema = T.StructType().add("row", "long").add("kept", kept).add("votes", T.ArrayType(T.LongType()))
-    lists = lambda votes: pa.array(list(votes.reshape(len(votes), -1)), pa.list_(pa.int64()))
+    # The rows of a block, or the votes of one subtree for some of them.
+    schema = T.StructType().add("block", "long").add("kept", T.ArrayType(kept)).add("rows", "binary").add("votes", "binary")
+    names = ["block", "kept", "rows", "votes", "node", "sizes", "cells"]
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            x, ids = Cells.of(batch.column(1)).dense(batch.num_rows, features), np.arange(row, row + batch.num_rows)
-            row += batch.num_rows
-            votes = np.zeros((len(x), len(depths), classes), dtype=np.int64)
+        for number, batch in enumerate(batches, TaskContext.get().partitionId() << 32):
+            if not batch.num_rows:
+                continue
+            found, everyone = batch.column(1), np.arange(batch.num_rows, dtype=np.int32)
+            by_row = np.diff(found.offsets.to_numpy()), found.flatten().to_numpy()
+            cells, votes = Cells.of(*by_row), np.zeros((len(everyone), len(depths), classes), dtype=np.int64)
+            rows = pa.ListArray.from_arrays(pa.array([0, len(everyone)], pa.int32()), batch.column(0))
             for tree in range(int((top.depth == 0).sum())):
-                at, passed = np.full(len(x), tree), 0
+                at, passed = np.full(len(everyone), tree, dtype=np.int32), 0
                 for i, depth in enumerate(depths):
-                    at, passed = top.descend(x, at, depth - passed), depth
+                    at, passed = cells.descend(top, at, depth - passed), depth
                     waits = continued[at] & (top.depth[at] < depth)
                     votes[~waits, i] += top.votes(at[~waits])
-                on = np.flatnonzero(waits)
+                node, on, ends, parts = by_node(at, np.flatnonzero(waits), *by_row)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[on]), pa.nulls(len(on), batch.column(0).type), pa.nulls(len(on), pa.list_(pa.int64())),
-                     pa.array(at[on], pa.int64()), batch.column(1).take(pa.array(on))], ["row", "kept", "votes", "node", "cells"])
-            # The row itself goes to no subtree; negative numbers spread such rows.
-            yield pa.RecordBatch.from_arrays([pa.array(ids), batch.column(0), lists(votes), pa.array(-1 - ids // NODE_ROWS), batch.column(1)],
-                                             ["row", "kept", "votes", "node", "cells"])
+                    [pa.array(np.full(len(node), number)), pa.nulls(len(node), rows.type), arrays(everyone[on], ends),
+                     pa.nulls(len(node), pa.binary()), pa.array(node, pa.int64()), *parts], names)
+            # The block itself goes to no subtree; negative numbers spread the blocks.
+            yield pa.RecordBatch.from_arrays([pa.array([number]), rows, *[pa.array([a.tobytes()], pa.binary()) for a in (everyone, votes)],
+                                              pa.array([-1 - number]), *[pa.nulls(1, pa.binary())] * 2], names)
 
     def vote(rows: pa.Table, subtree: pa.Table) -> pa.Table:
         if rows.num_rows and subtree.num_rows:
             feature, cut, left, counts = (subtree[c].combine_chunks().flatten().to_numpy() for c in ("feature", "cut", "left", "counts"))
             nodes = Nodes(feature, cut, left, left, counts.reshape(-1, classes))
-            x, above = Cells.of(rows["cells"].combine_chunks()).dense(rows.num_rows, features), int(top.depth[subtree["node"][0].as_py()])
-            votes = np.zeros((len(x), len(depths), classes), dtype=np.int64)
-            at, passed = np.zeros(len(x), dtype=np.int64), above
+            sizes, above = joined(rows["sizes"]), int(top.depth[subtree["node"][0].as_py()])
+            cells, votes = Cells.of(sizes, joined(rows["cells"])), np.zeros((len(sizes), len(depths), classes), dtype=np.int64)
+            at, passed = np.zeros(len(sizes), dtype=np.int32), above
             for i, depth in enumerate(depths):
                 if depth > above:
-                    at, passed = nodes.descend(x, at, depth - passed), depth
+                    at, passed = cells.descend(nodes, at, depth - passed), depth
                     votes[:, i] = nodes.votes(at)
-            rows = rows.set_column(2, "votes", lists(votes))
-        return rows.select(["row", "kept", "votes"])
+            ends = np.append(0, np.cumsum([len(r) // 4 for r in rows["rows"].to_pylist()]))
+            rows = rows.set_column(3, "votes", arrays(votes.ravel(), ends * len(depths) * classes))
+        return rows.select(names[:4])
+
+    def decide(block: pa.Table) -> pa.Table:
+        rows = joined(block["rows"])
+        votes = np.zeros((rows.max() + 1, len(depths), classes), dtype=np.int64)
+        np.add.at(votes, rows, joined(block["votes"], np.int64).reshape(-1, len(depths), classes))
+        out = block["kept"].drop_null().combine_chunks().flatten()
+        predictions = pa.array(list(votes.argmax(axis=2).astype(np.float64)), pa.list_(pa.float64()))
+        return pa.table([*out.flatten(), predictions], names=[*kept.names, "predictions"])
 
     slots = 4 * df.sparkSession.sparkContext.defaultParallelism
     rows = (df.select(F.struct(*kept.names).alias("kept"), binned(features_col).alias("cells"))
-            .mapInArrow(route, T.StructType([*schema, T.StructField("node", T.LongType()), T.StructField("cells", T.ArrayType(T.IntegerType()))])))
+            .mapInArrow(route, T.StructType([*schema, *T.StructType().add("node", "long").add("sizes", "binary").add("cells", "binary")])))
     votes = (rows.repartition(slots, "node").groupBy("node").cogroup(forest.subtrees.repartition(slots, "node").groupBy("node"))
              .applyInArrow(vote, schema))
-    sums = votes.groupBy("row").agg(F.first("kept", ignorenulls=True).alias("kept"),
-                                    F.array(*[F.sum(F.get("votes", F.lit(i))) for i in range(len(depths) * classes)]).alias("votes"))
-    best = lambda v: (F.array_position(v, F.array_max(v)) - 1).cast("double")
-    return sums.select("kept.*", F.array(*[best(F.slice("votes", i * classes + 1, classes)) for i in range(len(depths))]).alias("predictions"))
+    return votes.groupBy("block").applyInArrow(decide, T.StructType([*kept, T.StructField("predictions", T.ArrayType(T.DoubleType()))]))
 
 
 class _ForestParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasSeed):

@@ -56,6 +56,28 @@ def test_cut_trees_equal_trees_grown_less_deep(words, node_rows, monkeypatch):
         assert {r["id"]: r["prediction"] for r in fitted(words, depth).transform(words).collect()} == {k: v[i] for k, v in both.items()}
 
 
+def test_a_level_reads_only_the_features_it_asks_for():
+    # Three rows with features 1 and 3, none, and 3 and 7.
+    cells = forest.Cells.of(np.array([2, 0, 2], dtype=np.int32), np.array([1, 3, 3, 7], dtype=np.int32) * forest.BINS + 2)
+    row, cell = cells.having(np.isin(np.arange(8), [3, 5]))
+    assert row.tolist() == [0, 2] and (cell // forest.BINS).tolist() == [3, 3]
+
+
+def test_rows_go_on_from_the_node_they_are_at():
+    rng = np.random.default_rng(4)
+    dense = rng.integers(0, 3, (200, 6)) * rng.integers(0, 2, (200, 6))
+    row, feature = np.nonzero(dense)
+    cells = forest.Cells.of(np.bincount(row, minlength=200), (feature * forest.BINS + dense[row, feature]).astype(np.int32))
+    # The root and both its children are split.
+    left = np.array([1, 3, 5, 0, 0, 0, 0], dtype=np.int32)
+    nodes = forest.Nodes(np.array([2, 0, 5, 0, 0, 0, 0], dtype=np.int32), np.array([0, 1, 0, 0, 0, 0, 0], dtype=np.int32), left, left, left)
+    root = np.zeros(200, dtype=np.int32)
+    one = [1 + int(x[2] > 0) for x in dense]
+    two = [3 + int(x[0] > 1) if at == 1 else 5 + int(x[5] > 0) for x, at in zip(dense, one)]
+    assert cells.descend(nodes, root, 1).tolist() == one
+    assert cells.descend(nodes, np.array(one, dtype=np.int32), 1).tolist() == two == cells.descend(nodes, root, 9).tolist()
+
+
 def test_best_split_equals_plain_gini():
     counts = np.random.default_rng(3).integers(0, 9, (20, 1, 5, 3)).astype(float)
     gini = lambda c: c.sum() - (c ** 2).sum() / max(c.sum(), 1)
