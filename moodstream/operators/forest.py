@@ -113,9 +113,10 @@ class Cells:
             features = np.zeros(nodes.feature.max() + 1, dtype=bool)
             features[nodes.feature[split]] = True
             row, cell = self.having(features)
-            node = at[row]
-            first = nodes.feature[node] * BINS
-            right = row[(cell > first + nodes.cut[node]) & (cell < first + BINS) & split[node]]
+            # Few entries are of the one feature that their row's node asks for.
+            hits = np.flatnonzero(cell // BINS == np.where(split, nodes.feature, -1).astype(np.int32)[at][row])
+            row = row[hits]
+            right = row[cell[hits] % BINS > nodes.cut[at[row]]]
             at = np.where(split, nodes.left, np.arange(len(split))).astype(np.int32)[at]
             at[right] += 1
         return at
@@ -129,11 +130,11 @@ class Cells:
         reached[slot] = True  # -1 marks the last one, which is no node
         features[drawn[reached[:-1]]] = True
         row, cell = self.having(features)
-        node = slot[row]
-        place = places[node, cell // BINS]
-        hits = np.flatnonzero((node >= 0) & (place >= 0))
+        # The last row of ``places``, where slot -1 leads, holds no drawn feature.
+        place = places.ravel()[(slot % len(places) * places.shape[1])[row] + cell // BINS]
+        hits = np.flatnonzero(place >= 0)
         row = row[hits]
-        return row, ((node[hits].astype(np.int64) * drawn.shape[1] + place[hits]) * bins + cell[hits] % BINS) * classes + label[row]
+        return row, ((slot[row].astype(np.int64) * drawn.shape[1] + place[hits]) * bins + cell[hits] % BINS) * classes + label[row]
 
 
 def arrays(values: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -157,8 +158,8 @@ def by_node(at: np.ndarray, inside: np.ndarray, sizes: np.ndarray, cells: np.nda
 
 
 def drawn_places(drawn: np.ndarray, features: int) -> np.ndarray:
-    """Nodes x features: the place of each feature among the node's drawn ones, or -1."""
-    places = np.full((len(drawn), features), -1, dtype=np.int16)
+    """Nodes x features: the place of each feature among the node's drawn ones, or -1; a last row is for rows at no node."""
+    places = np.full((len(drawn) + 1, features), -1, dtype=np.int16)
     places[np.arange(len(drawn))[:, None], drawn] = np.arange(drawn.shape[1])
     return places
 

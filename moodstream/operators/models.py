@@ -168,24 +168,34 @@ TUNING_ATTEMPTS = 3
 
 def tune(name: str, train: DataFrame, num_labels: int, fold_col: str = "fold",
          parallelism: int = TUNING_PARALLELISM) -> Tuned:
-    """Cross-validate every grid point on ``train`` and refit the best on all of it."""
+    """Cross-validate every grid point on ``train`` and refit the best on all of it.
+
+    No grid changes how texts become words, so that is done once for all fits.
+    """
     pipeline, grid, cols = build(name, num_labels)
+    to_words, pipeline = pipeline.getStages()[:2], Pipeline(stages=pipeline.getStages()[2:])
+    words = PipelineModel(to_words).transform(train).select("without_stopwords", "airline_sentiment", fold_col).persist()
     if name == "random_forest":
         cv = ForestValidator(pipeline, grid, fold_col, parallelism)
     else:
         cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=selection_metric(),
                             numFolds=NUM_FOLDS, foldCol=fold_col, parallelism=parallelism, seed=SEED)
     attempt = 1
-    while True:
-        try:
-            fitted = cv.fit(train)
-            # Rows with a label that was never trained on are predicted like any other.
-            fitted.bestModel.stages[3].setHandleInvalid("keep")
-            return Tuned(name, fitted, cols)
-        except Exception as error:
-            if _SHARED_PROPERTIES_RACE not in str(error) or attempt >= TUNING_ATTEMPTS:
-                raise
-            attempt += 1
+    try:
+        while True:
+            try:
+                fitted = cv.fit(words)
+                break
+            except Exception as error:
+                if _SHARED_PROPERTIES_RACE not in str(error) or attempt >= TUNING_ATTEMPTS:
+                    raise
+                attempt += 1
+    finally:
+        words.unpersist()
+    fitted.bestModel = PipelineModel([*to_words, *fitted.bestModel.stages])
+    # Rows with a label that was never trained on are predicted like any other.
+    fitted.bestModel.stages[3].setHandleInvalid("keep")
+    return Tuned(name, fitted, cols)
 
 
 def tune_on(name: str, rows: DataFrame, key_col: str, label_col: str = "airline_sentiment") -> Tuned:

@@ -6,6 +6,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.ml.feature import Tokenizer
 from pyspark.sql import functions as F
 
 from moodstream.operators import models, sentence_model
@@ -47,6 +48,15 @@ def test_tuned_model_predicts_every_test_row(spark, split, name):
     assert len(tuned.cv_model.avgMetrics) == 6
 
 
+@pytest.mark.parametrize("name", ["logistic_regression", "random_forest"])
+def test_texts_are_split_into_words_once_for_all_fits(split, name, monkeypatch):
+    calls, transform = [], Tokenizer._transform
+    monkeypatch.setattr(Tokenizer, "_transform", lambda self, df: calls.append(1) or transform(self, df))
+    tuned = models.tune(name, split[0], 3)
+    assert len(calls) == 1
+    assert [type(s).__name__ for s in tuned.best.stages[:3]] == ["Tokenizer", "StopWordsRemover", "HashingTF"]
+
+
 def test_forest_is_repeatable(spark, split):
     train, test = split
     a = models.predicted_names(models.tune("random_forest", train, 3), test).select("tweet_id", "prediction_name")
